@@ -28,3 +28,16 @@ def number(value: Column) -> Column:
 def is_clean_number(value: Column) -> Column:
     """True when the whole text is one number with optional surrounding white space."""
     return F.coalesce(value.rlike(CLEAN_NUMBER_RE), F.lit(False))
+
+
+def number_sql(expr: str) -> str:
+    """The same reading of value text as a DuckDB SQL expression."""
+    return (
+        f"(CASE WHEN {expr} IS NULL THEN NULL ELSE COALESCE(TRY_CAST(NULLIF(regexp_extract({expr}, "
+        f"'^{WS}*({NUMBER})', 1), '') AS DOUBLE), 0.0) END)"
+    )
+
+
+def clean_number_sql(expr: str) -> str:
+    """DuckDB SQL: the whole text is one number with optional surrounding white space."""
+    return f"COALESCE(regexp_matches({expr}, '^{WS}*{NUMBER}{WS}*$'), false)"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickledger.functions.numbers import is_clean_number, number
+from tickledger.functions.numbers import clean_number_sql, is_clean_number, number, number_sql
 from tickledger.functions.vocabulary import FLOW_FAMILIES, FLOW_SUBTYPES
 from tickledger.operators.ordered import TICK_BLOCK, floor_div, running_sum
 from tickledger.operators.views import in_latest_load
@@ -171,3 +171,89 @@ def first_seen_items(facts: DataFrame) -> DataFrame:
             "loads",
         )
     )
+
+
+# Reference SQL (DuckDB, over a table named fact_archive).
+
+_FLOWS_SQL = (
+    "(SELECT * FROM fact_archive WHERE data_type IN ('SOLID','FLUID','KILLS','BUILD') "
+    "AND data_subtype IN ('INPUT','OUTPUT'))"
+)
+_N = number_sql("value")
+_IN_TOTAL_SQL = f"COALESCE(SUM(CASE WHEN data_subtype = 'INPUT' THEN {_N} END), 0.0)"
+_OUT_TOTAL_SQL = f"COALESCE(SUM(CASE WHEN data_subtype = 'OUTPUT' THEN {_N} END), 0.0)"
+
+NET_FLOW_BY_TICK_SQL = f"""
+SELECT date, game_name, force, data_type, data_name, ig_tick,
+       COUNT(*) FILTER (WHERE data_subtype = 'INPUT') AS n_input,
+       COUNT(*) FILTER (WHERE data_subtype = 'OUTPUT') AS n_output,
+       {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total,
+       {_IN_TOTAL_SQL} - {_OUT_TOTAL_SQL} AS net
+FROM {_FLOWS_SQL} GROUP BY date, game_name, force, data_type, data_name, ig_tick
+"""
+
+RUNNING_NET_FLOW_SQL = f"""
+SELECT date, game_name, force, data_type, data_name, ig_tick, net,
+       SUM(net) OVER (PARTITION BY date, game_name, force, data_type, data_name ORDER BY ig_tick
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_net
+FROM ({NET_FLOW_BY_TICK_SQL})
+"""
+
+UNMATCHED_FLOW_FACTS_SQL = f"""
+SELECT date, game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value
+FROM {_FLOWS_SQL} a
+WHERE NOT EXISTS (
+  SELECT 1 FROM {_FLOWS_SQL} b
+  WHERE b.date = a.date AND b.game_name = a.game_name AND b.force = a.force AND b.ig_tick = a.ig_tick
+    AND b.data_type = a.data_type AND b.data_name = a.data_name AND b.data_subtype <> a.data_subtype)
+"""
+
+ITEM_TOTALS_PER_LOAD_SQL = f"""
+SELECT game_name, date, force, data_type, data_name, {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total,
+       {_IN_TOTAL_SQL} - {_OUT_TOTAL_SQL} AS net_total,
+       COUNT(DISTINCT ig_tick) AS ticks, MIN(ig_tick) AS first_tick, MAX(ig_tick) AS last_tick
+FROM {_FLOWS_SQL} GROUP BY game_name, date, force, data_type, data_name
+"""
+
+TOP_OUTPUT_ITEMS_SQL = f"""
+SELECT game_name, data_type, rank, data_name, output_total FROM (
+  SELECT game_name, data_type, data_name, output_total,
+         CAST(row_number() OVER (PARTITION BY game_name, data_type ORDER BY output_total DESC, data_name ASC) AS INTEGER) AS rank
+  FROM (
+    SELECT f.game_name, f.data_type, f.data_name, COALESCE(SUM({number_sql('f.value')}), 0.0) AS output_total
+    FROM fact_archive f JOIN (SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name) l
+      ON f.game_name = l.game_name AND f.date = l.date
+    WHERE f.data_type IN ('SOLID','FLUID','KILLS','BUILD') AND f.data_subtype = 'OUTPUT'
+    GROUP BY f.game_name, f.data_type, f.data_name))
+WHERE rank <= 10
+"""
+
+CROSS_GAME_ITEM_STATS_SQL = f"""
+SELECT data_type, data_name, COUNT(DISTINCT game_name) AS games, {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total
+FROM (SELECT f.* FROM {_FLOWS_SQL} f JOIN (SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name) l
+        ON f.game_name = l.game_name AND f.date = l.date)
+GROUP BY data_type, data_name
+"""
+
+NON_NUMERIC_FLOW_VALUES_SQL = f"""
+SELECT date, game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value, {_N} AS counted_as
+FROM {_FLOWS_SQL} WHERE NOT {clean_number_sql('value')}
+"""
+
+FLOW_BY_GAME_HOUR_SQL = f"""
+SELECT game_name, date, force, data_type, data_name, CAST(floor(ig_tick / 216000) AS BIGINT) AS game_hour,
+       {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total, {_IN_TOTAL_SQL} - {_OUT_TOTAL_SQL} AS net
+FROM {_FLOWS_SQL} GROUP BY game_name, date, force, data_type, data_name, CAST(floor(ig_tick / 216000) AS BIGINT)
+"""
+
+EVOLUTION_BY_TICK_SQL = f"""
+SELECT game_name, date, force, ig_tick, COUNT(*) AS samples, MAX({_N}) AS evolution
+FROM fact_archive WHERE data_type = 'EVOLUTION' GROUP BY game_name, date, force, ig_tick
+"""
+
+FIRST_SEEN_ITEMS_SQL = f"""
+SELECT game_name, data_type, data_name, MIN(date) AS first_date,
+       MIN(ig_tick) FILTER (WHERE date = first_load) AS first_tick, COUNT(DISTINCT date) AS loads
+FROM (SELECT *, MIN(date) OVER (PARTITION BY game_name, data_type, data_name) AS first_load FROM {_FLOWS_SQL})
+GROUP BY game_name, data_type, data_name
+"""

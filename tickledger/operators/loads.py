@@ -100,3 +100,46 @@ def force_activity(facts: DataFrame) -> DataFrame:
         F.min("ig_tick").alias("first_tick"),
         F.max("ig_tick").alias("last_tick"),
     )
+
+
+# Reference SQL (DuckDB, over a table named fact_archive).
+
+SECTION_ROLLUP_SQL = """
+SELECT CAST(grouping(game_name) + grouping(data_type) + grouping(data_subtype) AS INTEGER) AS level,
+       game_name, data_type, data_subtype, COUNT(*) AS facts
+FROM fact_archive GROUP BY ROLLUP (game_name, data_type, data_subtype)
+"""
+
+LOAD_HISTORY_SQL = """
+SELECT game_name, date, facts, forces, max_tick, load_rank = 1 AS is_latest, load_rank FROM (
+  SELECT game_name, date, COUNT(*) AS facts, COUNT(DISTINCT force) AS forces, MAX(ig_tick) AS max_tick,
+         CAST(rank() OVER (PARTITION BY game_name ORDER BY date DESC) AS INTEGER) AS load_rank
+  FROM fact_archive GROUP BY game_name, date)
+"""
+
+_TUPLE_SQL = "force, ig_date, ig_tick, data_type, data_subtype, data_name, value"
+
+LOAD_FACT_DIFF_SQL = f"""
+WITH d AS (SELECT game_name, date, dense_rank() OVER (PARTITION BY game_name ORDER BY date DESC) AS r
+           FROM (SELECT DISTINCT game_name, date FROM fact_archive)),
+two AS (SELECT game_name FROM d WHERE r = 2),
+c AS (
+  SELECT f.game_name, {", ".join("f." + c for c in FACT_TUPLE)},
+         COUNT(*) FILTER (WHERE d.r = 1) AS a, COUNT(*) FILTER (WHERE d.r = 2) AS b
+  FROM fact_archive f JOIN d ON f.game_name = d.game_name AND f.date = d.date
+  WHERE d.r <= 2 AND f.game_name IN (SELECT game_name FROM two)
+  GROUP BY f.game_name, {", ".join("f." + c for c in FACT_TUPLE)})
+SELECT game_name, CASE WHEN a > b THEN 'added' ELSE 'removed' END AS change, {_TUPLE_SQL}, abs(a - b) AS copies
+FROM c WHERE a <> b
+"""
+
+DISTINCT_FACTS_ACROSS_LOADS_SQL = f"""
+SELECT game_name, {_TUPLE_SQL}, COUNT(DISTINCT date) AS loads, MIN(date) AS first_date, MAX(date) AS last_date
+FROM fact_archive GROUP BY game_name, {_TUPLE_SQL}
+"""
+
+FORCE_ACTIVITY_SQL = """
+SELECT game_name, date, force, COUNT(*) AS facts, COUNT(DISTINCT data_name) AS names,
+       COUNT(DISTINCT (data_type, data_subtype)) AS sections, MIN(ig_tick) AS first_tick, MAX(ig_tick) AS last_tick
+FROM fact_archive GROUP BY game_name, date, force
+"""

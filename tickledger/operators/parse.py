@@ -287,3 +287,142 @@ def last_valid_records(lines: DataFrame) -> DataFrame:
         .agg(last.alias("last"))
         .select("file", "last.force", "last.ig_date", "last.ig_tick")
     )
+
+
+# Reference SQL (DuckDB, over tables named log_lines and tech_lines) stating
+# the same parsing rules the other way round: tokens unnested, then the
+# section carried forward by last_value(... IGNORE NULLS) windows.
+
+_WS_SQL = "[\\t\\n\\x0B\\f\\r ]"
+_PART_SQL = f"{_WS_SQL}*([+-]?[0-9]+){_WS_SQL}*"
+CLOCK_PATTERN_SQL = f"^{_PART_SQL}:{_PART_SQL}:{_PART_SQL}[.]{_PART_SQL}$"
+
+LOG_HEADERS_SQL = f"""
+SELECT file, line_no, f, nf,
+       CASE WHEN ok THEN h END AS h, CASE WHEN ok THEN m END AS m, CASE WHEN ok THEN s END AS s
+FROM (
+  SELECT file, line_no, f, len(f) AS nf,
+         regexp_matches(body, '{CLOCK_PATTERN_SQL}') AS ok,
+         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 1) AS BIGINT) AS h,
+         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 2) AS BIGINT) AS m,
+         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 3) AS BIGINT) AS s
+  FROM (
+    SELECT file, line_no, f,
+           CASE WHEN length(f[1]) >= 2 THEN substr(f[1], 1, length(f[1]) - 2) ELSE '' END AS body
+    FROM (SELECT file, line_no, string_split(line, ';') AS f FROM (SELECT DISTINCT file, line_no, line FROM log_lines))
+  )
+)
+"""
+
+GAME_CLOCK_SQL = f"""
+SELECT file, line_no,
+       CASE WHEN h IS NOT NULL AND m IS NOT NULL AND s IS NOT NULL
+            THEN CAST(h AS VARCHAR) || ':' || CAST(m AS VARCHAR) || ':' || CAST(s AS VARCHAR) END AS ig_date,
+       h * 216000 + m * 3600 + s * 60 AS ig_tick
+FROM ({LOG_HEADERS_SQL})
+"""
+
+LOG_RECORDS_SQL = f"""
+SELECT file, line_no, f[3] AS force,
+       CAST(h AS VARCHAR) || ':' || CAST(m AS VARCHAR) || ':' || CAST(s AS VARCHAR) AS ig_date,
+       h * 216000 + m * 3600 + s * 60 AS ig_tick,
+       f[4:] AS tokens
+FROM ({LOG_HEADERS_SQL})
+WHERE h IS NOT NULL AND m IS NOT NULL AND s IS NOT NULL AND nf >= 3
+"""
+
+TECH_NAMED_SQL = """
+SELECT file, line_no, string_split(f[1], ':')[2] AS research, f[2:] AS tokens
+FROM (SELECT file, line_no, string_split(line, ';') AS f FROM (SELECT DISTINCT file, line_no, line FROM tech_lines))
+WHERE strpos(f[1], ':') > 0
+"""
+
+_MARKER_TYPE_SQL = (
+    "CASE token WHEN 'RESEARCHED' THEN 'RESEARCH' WHEN 'unlocked-items' THEN 'UNLOCKED' "
+    "WHEN 'unlocked-fluids' THEN 'UNLOCKED' WHEN 'prerequisites-researches' THEN 'RESEARCH' END"
+)
+_MARKER_SUBTYPE_SQL = (
+    "CASE token WHEN 'RESEARCHED' THEN 'COMPLETED' WHEN 'unlocked-items' THEN 'SOLID' "
+    "WHEN 'unlocked-fluids' THEN 'FLUID' WHEN 'prerequisites-researches' THEN 'PREREQUISITE' END"
+)
+_TYPES_SQL = "('SOLID','FLUID','KILLS','BUILD','LAUNCHED','ROCKETS','EVOLUTION','RESEARCH','UNLOCKED')"
+_IS_SUBTYPE_SQL = (
+    "((data_type IN ('SOLID','FLUID','KILLS','BUILD') AND token IN ('INPUT','OUTPUT'))"
+    " OR (data_type = 'RESEARCH' AND token IN ('COMPLETED','PREREQUISITE'))"
+    " OR (data_type = 'UNLOCKED' AND token IN ('RECIPE','SOLID','FLUID','GIVEN_ITEM','TURRET_ATTACK','GUN_SPEED','OTHERS')))"
+)
+
+
+def _tagged_tokens_sql(lines_sql: str, cols: str) -> str:
+    """Every token of the given lines with kind, data_type and data_subtype (DuckDB)."""
+    w = "OVER (PARTITION BY file, line_no ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return f"""
+SELECT {cols}, pos, token, data_type, data_subtype,
+       CASE WHEN m_type IS NOT NULL THEN 'marker' WHEN token = '' THEN 'empty' WHEN is_type THEN 'type'
+            WHEN data_type IS NULL THEN 'no_type' WHEN sets_sub IS NOT NULL THEN 'subtype' ELSE 'payload' END AS kind
+FROM (
+  SELECT *, last_value(sets_sub IGNORE NULLS) {w} AS data_subtype
+  FROM (
+    SELECT *, CASE WHEN m_type IS NOT NULL THEN m_sub
+                   WHEN sets_type IS NULL AND token <> '' AND data_type IS NOT NULL AND {_IS_SUBTYPE_SQL} THEN token END AS sets_sub
+    FROM (
+      SELECT *, last_value(sets_type IGNORE NULLS) {w} AS data_type
+      FROM (
+        SELECT *, COALESCE(m_type, CASE WHEN is_type THEN token END) AS sets_type
+        FROM (
+          SELECT {cols}, pos, token, {_MARKER_TYPE_SQL} AS m_type, {_MARKER_SUBTYPE_SQL} AS m_sub, token IN {_TYPES_SQL} AS is_type
+          FROM (SELECT {cols}, unnest(tokens) AS token, unnest(generate_series(0, len(tokens) - 1)) AS pos FROM ({lines_sql}))
+        )
+      )
+    )
+  )
+)
+"""
+
+
+LOG_TOKENS_SQL = _tagged_tokens_sql(LOG_RECORDS_SQL, "file, line_no, force, ig_date, ig_tick")
+TECH_TOKENS_SQL = _tagged_tokens_sql(TECH_NAMED_SQL, "file, line_no, research")
+
+MIGRATE_LEGACY_SECTIONS_SQL = f"""
+SELECT 'log' AS source, file, line_no, pos, token, {_MARKER_TYPE_SQL} AS alias_type, {_MARKER_SUBTYPE_SQL} AS alias_subtype
+FROM (SELECT file, line_no, unnest(tokens) AS token, unnest(generate_series(0, len(tokens) - 1)) AS pos FROM ({LOG_RECORDS_SQL}))
+UNION ALL
+SELECT 'tech', file, line_no, pos, token, {_MARKER_TYPE_SQL}, {_MARKER_SUBTYPE_SQL}
+FROM (SELECT file, line_no, unnest(tokens) AS token, unnest(generate_series(0, len(tokens) - 1)) AS pos FROM ({TECH_NAMED_SQL}))
+"""
+
+TAG_SECTIONS_SQL = f"""
+SELECT 'log' AS source, file, line_no, pos, token, data_type, data_subtype FROM ({LOG_TOKENS_SQL}) WHERE kind = 'payload'
+UNION ALL
+SELECT 'tech', file, line_no, pos, token, data_type, data_subtype FROM ({TECH_TOKENS_SQL}) WHERE kind = 'payload'
+"""
+
+LOG_FACTS_SQL = f"""
+SELECT file, line_no, pos, force, ig_date, ig_tick, data_type, data_subtype,
+       CASE WHEN nc = 0 THEN data_type ELSE split_part(token, ':', 1) END AS data_name,
+       CASE WHEN nc = 0 THEN token ELSE split_part(token, ':', 2) END AS value
+FROM (SELECT *, length(token) - length(replace(token, ':', '')) AS nc FROM ({LOG_TOKENS_SQL})
+      WHERE kind = 'payload' AND data_subtype IS NOT NULL)
+WHERE nc <= 1
+"""
+
+TECH_FACTS_SQL = f"""
+SELECT file, line_no, pos, data_type, COALESCE(data_subtype, 'None') AS data_subtype, research AS data_name, token AS value
+FROM ({TECH_TOKENS_SQL}) WHERE kind = 'payload'
+"""
+
+REJECTED_RECORDS_SQL = f"""
+SELECT 'log' AS source, file, line_no, CAST(NULL AS INTEGER) AS pos, CAST(NULL AS VARCHAR) AS token,
+       CASE WHEN h IS NULL OR m IS NULL OR s IS NULL THEN 'bad_clock' ELSE 'no_force' END AS reason
+FROM ({LOG_HEADERS_SQL}) WHERE h IS NULL OR m IS NULL OR s IS NULL OR nf < 3
+UNION ALL
+SELECT 'log', file, line_no, pos, token,
+       CASE WHEN kind = 'no_type' THEN 'no_type' WHEN data_subtype IS NULL THEN 'no_subtype' ELSE 'too_many_colons' END
+FROM ({LOG_TOKENS_SQL})
+WHERE kind = 'no_type' OR (kind = 'payload' AND (data_subtype IS NULL OR length(token) - length(replace(token, ':', '')) >= 2))
+UNION ALL
+SELECT 'tech', file, line_no, NULL, NULL, 'no_research_name'
+FROM (SELECT DISTINCT file, line_no, line FROM tech_lines) WHERE strpos(split_part(line, ';', 1), ':') = 0
+UNION ALL
+SELECT 'tech', file, line_no, pos, token, 'no_type' FROM ({TECH_TOKENS_SQL}) WHERE kind = 'no_type'
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickledger.functions.numbers import number
+from tickledger.functions.numbers import number, number_sql
 from tickledger.functions.vocabulary import GIFT_SUBTYPES
 from tickledger.operators.views import in_latest_load
 
@@ -149,3 +149,76 @@ def bonus_values(facts: DataFrame) -> DataFrame:
         F.substring_index("value", ":", 1).alias("target"),
         F.when(colon > 0, number(F.expr("substring(value, instr(value, ':') + 1)"))).alias("bonus"),
     ).distinct()
+
+
+# Reference SQL (DuckDB, over a table named fact_archive).
+
+_LATEST_SQL = """(SELECT f.* FROM fact_archive f
+  JOIN (SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name) l
+  ON f.game_name = l.game_name AND f.date = l.date)"""
+
+_COMPLETIONS_SQL = f"""(SELECT game_name, force, research, ig_tick FROM (
+  SELECT game_name, force, CASE WHEN data_name = 'RESEARCH' THEN value ELSE data_name END AS research, ig_tick
+  FROM {_LATEST_SQL} WHERE data_type = 'RESEARCH' AND data_subtype = 'COMPLETED') WHERE research IS NOT NULL)"""
+
+RESEARCH_TIMELINE_SQL = f"""
+WITH r AS (SELECT game_name, force, research, MIN(ig_tick) AS first_tick, COUNT(*) AS completions
+           FROM {_COMPLETIONS_SQL} GROUP BY game_name, force, research),
+t AS (SELECT DISTINCT game_name, force, first_tick FROM r),
+g AS (SELECT game_name, force, first_tick,
+             CAST(row_number() OVER (PARTITION BY game_name, force ORDER BY first_tick) AS INTEGER) AS step,
+             first_tick - lag(first_tick) OVER (PARTITION BY game_name, force ORDER BY first_tick) AS gap_ticks FROM t)
+SELECT r.game_name, r.force, r.research, r.first_tick, r.completions, g.step, g.gap_ticks
+FROM r JOIN g ON r.game_name = g.game_name AND r.force = g.force AND r.first_tick = g.first_tick
+"""
+
+UNLOCKED_BY_COMPLETED_SQL = f"""
+SELECT DISTINCT c.game_name, c.force, c.research, u.data_subtype AS unlock_subtype, u.value AS unlocked
+FROM {_COMPLETIONS_SQL} c JOIN {_LATEST_SQL} u ON u.game_name = c.game_name AND u.data_name = c.research
+WHERE u.data_type = 'UNLOCKED'
+"""
+
+UNLOCK_SOURCES_SQL = f"""
+SELECT game_name, data_subtype AS unlock_subtype, value AS unlocked,
+       list_sort(list(DISTINCT data_name)) AS researches, CAST(COUNT(DISTINCT data_name) AS INTEGER) AS n_researches
+FROM {_LATEST_SQL} WHERE data_type = 'UNLOCKED' AND value IS NOT NULL
+GROUP BY game_name, data_subtype, value
+"""
+
+UNLOCK_COUNTS_SQL = f"""
+SELECT game_name, data_name AS research,
+       COUNT(*) FILTER (WHERE data_subtype = 'RECIPE') AS recipes,
+       COUNT(*) FILTER (WHERE data_subtype = 'SOLID') AS items,
+       COUNT(*) FILTER (WHERE data_subtype = 'FLUID') AS fluids,
+       COUNT(*) FILTER (WHERE data_subtype IN ('GIVEN_ITEM', 'ITEM_GIVEN')) AS gifts,
+       COUNT(*) FILTER (WHERE data_subtype = 'TURRET_ATTACK') AS turret_attack,
+       COUNT(*) FILTER (WHERE data_subtype = 'GUN_SPEED') AS gun_speed,
+       COUNT(*) FILTER (WHERE data_subtype = 'OTHERS') AS others,
+       COUNT(*) FILTER (WHERE data_subtype NOT IN ('RECIPE','SOLID','FLUID','GIVEN_ITEM','ITEM_GIVEN','TURRET_ATTACK','GUN_SPEED','OTHERS')) AS other_kinds,
+       COUNT(*) AS total
+FROM (SELECT DISTINCT game_name, data_name, data_subtype, value FROM {_LATEST_SQL}
+      WHERE data_type = 'UNLOCKED' AND value IS NOT NULL)
+GROUP BY game_name, data_name
+"""
+
+RESEARCH_ROOTS_SQL = f"""
+SELECT DISTINCT game_name, data_name AS research FROM {_LATEST_SQL} a
+WHERE (data_type = 'UNLOCKED' OR (data_type = 'RESEARCH' AND data_subtype = 'PREREQUISITE'))
+  AND NOT EXISTS (SELECT 1 FROM {_LATEST_SQL} b WHERE b.game_name = a.game_name AND b.data_name = a.data_name
+                  AND b.data_type = 'RESEARCH' AND b.data_subtype = 'PREREQUISITE')
+"""
+
+MISSING_PREREQUISITES_SQL = f"""
+SELECT DISTINCT c.game_name, c.force, c.research, p.value AS prerequisite
+FROM {_COMPLETIONS_SQL} c JOIN {_LATEST_SQL} p
+  ON p.game_name = c.game_name AND p.data_name = c.research AND p.data_type = 'RESEARCH' AND p.data_subtype = 'PREREQUISITE'
+WHERE NOT EXISTS (SELECT 1 FROM {_COMPLETIONS_SQL} d
+                  WHERE d.game_name = c.game_name AND d.force = c.force AND d.research = p.value)
+"""
+
+BONUS_VALUES_SQL = f"""
+SELECT DISTINCT game_name, data_name AS research, data_subtype AS kind,
+       CASE WHEN strpos(value, ':') > 0 THEN substr(value, 1, strpos(value, ':') - 1) ELSE value END AS target,
+       CASE WHEN strpos(value, ':') > 0 THEN {number_sql("substr(value, strpos(value, ':') + 1)")} END AS bonus
+FROM {_LATEST_SQL} WHERE data_type = 'UNLOCKED' AND data_subtype IN ('TURRET_ATTACK', 'GUN_SPEED') AND value IS NOT NULL
+"""

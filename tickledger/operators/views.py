@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.functions.numbers import number
+from tickledger.functions.numbers import number, number_sql
 from tickledger.functions.vocabulary import FLOW_FAMILIES, GIFT_SUBTYPES
 from tickledger.schema import FACT_COLUMNS
 from tickledger.session import broadcast_if_small
@@ -176,3 +176,57 @@ VIEWS = {
     "KILLS": kills_balance,
     "BUILD": build_balance,
 }
+
+
+# Reference SQL (DuckDB, over a table named fact_archive).
+
+LATEST_LOADS_SQL = "(SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name)"
+
+LAST_UPDATE_SQL = "SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name"
+
+LAST_DATA_SQL = f"""
+SELECT f.date, f.game_name, f.force, f.ig_date, f.ig_tick, f.data_type, f.data_subtype, f.data_name, f.value
+FROM fact_archive f JOIN {LATEST_LOADS_SQL} l ON f.game_name = l.game_name AND f.date = l.date
+"""
+
+FORCES_SQL = f"""
+SELECT game_name, force, ig_tick, max(ig_date) AS ig_date
+FROM (SELECT *, max(ig_tick) OVER (PARTITION BY game_name, force) AS top FROM ({LAST_DATA_SQL}))
+WHERE ig_tick = top
+GROUP BY game_name, force, ig_tick
+"""
+
+
+def _section_list_sql(cond: str) -> str:
+    return f"SELECT game_name, force, ig_tick, ig_date, data_name, value FROM ({LAST_DATA_SQL}) WHERE {cond}"
+
+
+COMPLETED_RESEARCHES_SQL = _section_list_sql("data_type = 'RESEARCH' AND data_subtype = 'COMPLETED'")
+RESEARCHES_PREREQUISITES_SQL = _section_list_sql("data_type = 'RESEARCH' AND data_subtype = 'PREREQUISITE'")
+UNLOCKED_ITEMS_SQL = _section_list_sql("data_type = 'UNLOCKED' AND data_subtype = 'SOLID'")
+UNLOCKED_FLUIDS_SQL = _section_list_sql("data_type = 'UNLOCKED' AND data_subtype = 'FLUID'")
+UNLOCKED_RECIPES_SQL = _section_list_sql("data_type = 'UNLOCKED' AND data_subtype = 'RECIPE'")
+UNLOCKED_GIFTS_SQL = _section_list_sql("data_type = 'UNLOCKED' AND data_subtype IN ('GIVEN_ITEM', 'ITEM_GIVEN')")
+UNLOCKED_TURRET_ATTACK_SQL = _section_list_sql("data_type = 'UNLOCKED' AND data_subtype = 'TURRET_ATTACK'")
+UNLOCKED_GUN_SPEED_SQL = _section_list_sql("data_type = 'UNLOCKED' AND data_subtype = 'GUN_SPEED'")
+UNLOCKED_OTHERS_SQL = _section_list_sql("data_type = 'UNLOCKED' AND data_subtype = 'OTHERS'")
+UNLOCKED_ALL_SQL = _section_list_sql("data_type = 'UNLOCKED'")
+
+
+def _balance_sql(family: str, source: str = "fact_archive", tag: bool = False) -> str:
+    fam = f"'{family}' AS family, " if tag else ""
+    return f"""
+SELECT {fam}i.date, i.game_name, i.force, i.ig_tick, i.ig_date, i.data_name, i.value AS input, o.value AS output,
+       {number_sql('i.value')} - {number_sql('o.value')} AS stock
+FROM {source} i JOIN {source} o
+  ON i.date = o.date AND i.game_name = o.game_name AND i.force = o.force AND i.ig_tick = o.ig_tick AND i.data_name = o.data_name
+WHERE i.data_type = '{family}' AND i.data_subtype = 'INPUT' AND o.data_type = '{family}' AND o.data_subtype = 'OUTPUT'
+"""
+
+
+SOLID_BALANCE_SQL = _balance_sql("SOLID")
+FLUID_BALANCE_SQL = _balance_sql("FLUID")
+KILLS_BALANCE_SQL = _balance_sql("KILLS")
+BUILD_BALANCE_SQL = _balance_sql("BUILD")
+ALL_FLOW_BALANCES_SQL = " UNION ALL ".join(_balance_sql(f, tag=True) for f in FLOW_FAMILIES)
+LATEST_FLOW_BALANCES_SQL = " UNION ALL ".join(_balance_sql(f, source=f"({LAST_DATA_SQL})", tag=True) for f in FLOW_FAMILIES)
