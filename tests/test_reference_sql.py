@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
-from tickledger.operators import flows, loads, parse, research, views
-from tickledger.plans import jobs
+from tickledger.operators import flows, loads, parse, quality, research, techgraph, views
+from tickledger.plans import ingest, jobs, publish
 
 CASES = {
     "last_update": (jobs.last_update, views.LAST_UPDATE_SQL),
@@ -57,6 +57,26 @@ CASES = {
     "log_facts": (jobs.log_facts, parse.LOG_FACTS_SQL),
     "tech_facts": (jobs.tech_facts, parse.TECH_FACTS_SQL),
     "rejected_records": (jobs.rejected_records, parse.REJECTED_RECORDS_SQL),
+    "scan_history_log": (jobs.scan_history_log, quality.SCAN_HISTORY_LOG_SQL),
+    "scan_tech_tree": (jobs.scan_tech_tree, quality.SCAN_TECH_TREE_SQL),
+    "reject_summary": (jobs.reject_summary, quality.REJECT_SUMMARY_SQL),
+    "load_quality_report": (jobs.load_quality_report, quality.LOAD_QUALITY_REPORT_SQL),
+    "clock_resets": (jobs.clock_resets, quality.CLOCK_RESETS_SQL),
+    "clock_gaps": (jobs.clock_gaps, quality.CLOCK_GAPS_SQL),
+    "duplicate_deliveries": (jobs.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
+    "late_arrivals": (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    "validate_load_requests": (jobs.validate_load_requests, ingest.VALIDATE_LOAD_REQUESTS_SQL),
+    "ingest_run": (jobs.ingest_run, ingest.INGEST_RUN_SQL),
+    "ingest_requests": (jobs.ingest_requests, ingest.INGEST_REQUESTS_SQL),
+    "resume_ingest": (jobs.resume_ingest, ingest.RESUME_INGEST_SQL),
+    "append_facts": (jobs.append_facts, ingest.APPEND_FACTS_SQL),
+    "merge_latest_snapshot": (jobs.merge_latest_snapshot, ingest.MERGE_LATEST_SNAPSHOT_SQL),
+    "stamp_tech_facts": (jobs.stamp_tech_facts, ingest.STAMP_TECH_FACTS_SQL),
+    "publish_views": (jobs.publish_views, publish.VIEW_ROW_COUNTS_SQL),
+    "prerequisite_closure": (jobs.prerequisite_closure, techgraph.PREREQUISITE_CLOSURE_SQL),
+    "prerequisite_cycles": (jobs.prerequisite_cycles, techgraph.PREREQUISITE_CYCLES_SQL),
+    "research_depth": (jobs.research_depth, techgraph.RESEARCH_DEPTH_SQL),
+    "cumulative_unlocks": (jobs.cumulative_unlocks, techgraph.CUMULATIVE_UNLOCKS_SQL),
 }
 
 

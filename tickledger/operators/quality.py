@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tickledger.operators.ordered import LINE_BLOCK, min_after_in_order, position_in_order, previous_in_order
 from tickledger.operators.parse import (
+    LOG_FACTS_SQL,
+    LOG_RECORDS_SQL,
     NO_TYPE,
     PAYLOAD,
+    REJECTED_RECORDS_SQL,
+    TECH_FACTS_SQL,
     colon_count,
     log_headers,
     log_records,
@@ -150,3 +154,71 @@ def load_quality_report(requests: DataFrame, log_lines: DataFrame, tech_lines: D
             F.coalesce("tech_rejects", F.lit(0)).cast("long").alias("tech_rejects"),
         )
     )
+
+
+# Reference SQL (DuckDB, over tables named load_requests, log_lines and tech_lines).
+
+
+def _scan_sql(table: str) -> str:
+    return f"""
+SELECT file, line_no, line, row_number() OVER (PARTITION BY file ORDER BY line_no) - 1 AS line_index
+FROM (SELECT DISTINCT file, line_no, line FROM {table})
+"""
+
+
+SCAN_HISTORY_LOG_SQL = _scan_sql("log_lines")
+SCAN_TECH_TREE_SQL = _scan_sql("tech_lines")
+
+REJECT_SUMMARY_SQL = f"""
+SELECT source, file, reason, COUNT(*) AS rejects FROM ({REJECTED_RECORDS_SQL}) GROUP BY source, file, reason
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT file, line_no, COUNT(*) AS copies, MIN(received_at) AS first_received, MAX(received_at) AS last_received
+FROM log_lines GROUP BY file, line_no HAVING COUNT(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT file, line_no, received_at, overtaken_at, (epoch_us(received_at) - epoch_us(overtaken_at)) // 1000000 AS delay_seconds
+FROM (SELECT file, line_no, received_at,
+             MIN(received_at) OVER (PARTITION BY file ORDER BY line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS overtaken_at
+      FROM (SELECT file, line_no, MIN(received_at) AS received_at FROM log_lines GROUP BY file, line_no))
+WHERE received_at > overtaken_at
+"""
+
+_PREVIOUS_TICK_SQL = f"""
+SELECT file, line_no, ig_tick, lag(ig_tick) OVER (PARTITION BY file ORDER BY line_no) AS previous_tick FROM ({LOG_RECORDS_SQL})
+"""
+
+CLOCK_RESETS_SQL = f"""
+SELECT file, line_no, ig_tick, previous_tick, previous_tick - ig_tick AS drop_ticks
+FROM ({_PREVIOUS_TICK_SQL}) WHERE ig_tick < previous_tick
+"""
+
+CLOCK_GAPS_SQL = f"""
+SELECT file, line_no, previous_tick, ig_tick, ig_tick - previous_tick AS gap_ticks
+FROM ({_PREVIOUS_TICK_SQL}) WHERE ig_tick - previous_tick > 216000
+"""
+
+LOAD_QUALITY_REPORT_SQL = f"""
+WITH lf AS (SELECT file, COUNT(DISTINCT line_no) AS log_lines, COUNT(*) - COUNT(DISTINCT line_no) AS redelivered
+            FROM log_lines GROUP BY file),
+vr AS (SELECT file, COUNT(*) AS valid_records FROM ({LOG_RECORDS_SQL}) GROUP BY file),
+fa AS (SELECT file, COUNT(*) AS log_facts FROM ({LOG_FACTS_SQL}) GROUP BY file),
+rj AS (SELECT source, file, COUNT(*) FILTER (WHERE pos IS NULL) AS line_rejects,
+              COUNT(*) FILTER (WHERE pos IS NOT NULL) AS token_rejects, COUNT(*) AS rejects
+       FROM ({REJECTED_RECORDS_SQL}) GROUP BY source, file),
+te AS (SELECT file, COUNT(*) AS tech_entries FROM ({TECH_FACTS_SQL}) GROUP BY file)
+SELECT r.request_id,
+       COALESCE(lf.log_lines, 0) AS log_lines, COALESCE(lf.redelivered, 0) AS redelivered,
+       COALESCE(vr.valid_records, 0) AS valid_records, COALESCE(fa.log_facts, 0) AS log_facts,
+       COALESCE(lr.line_rejects, 0) AS line_rejects, COALESCE(lr.token_rejects, 0) AS token_rejects,
+       COALESCE(te.tech_entries, 0) AS tech_entries, COALESCE(tr.rejects, 0) AS tech_rejects
+FROM load_requests r
+LEFT JOIN lf ON lf.file = r.log_file
+LEFT JOIN vr ON vr.file = r.log_file
+LEFT JOIN fa ON fa.file = r.log_file
+LEFT JOIN rj lr ON lr.file = r.log_file AND lr.source = 'log'
+LEFT JOIN te ON te.file = r.tech_file
+LEFT JOIN rj tr ON tr.file = r.tech_file AND tr.source = 'tech'
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.operators.parse import tech_facts
+from tickledger.operators.parse import TECH_FACTS_SQL, tech_facts
 
 MAX_ROUNDS = 64
 
@@ -138,3 +138,60 @@ def cumulative_unlocks(tech_lines: DataFrame) -> DataFrame:
         F.col("value").alias("unlocked"),
     )
     return reach.join(grants, ["file", "via"], "inner").select("file", "research", "unlock_subtype", "unlocked").distinct()
+
+
+# Reference SQL (DuckDB, over a table named tech_lines): every walk up to the
+# number of names of its file, by a recursive query, instead of path doubling.
+
+_EDGES_SQL = f"""(SELECT DISTINCT file, data_name AS src, value AS dst FROM ({TECH_FACTS_SQL})
+  WHERE data_type = 'RESEARCH' AND data_subtype = 'PREREQUISITE')"""
+
+_WALKS_SQL = f"""
+WITH RECURSIVE e AS {_EDGES_SQL},
+k AS (SELECT file, COUNT(*) AS n FROM (SELECT file, src AS x FROM e UNION SELECT file, dst FROM e) GROUP BY file),
+walk(file, src, dst, d) AS (
+  SELECT file, src, dst, 1 FROM e
+  UNION
+  SELECT w.file, w.src, e.dst, w.d + 1 FROM walk w
+  JOIN e ON e.file = w.file AND e.src = w.dst JOIN k ON k.file = w.file WHERE w.d < k.n)
+SELECT * FROM walk
+"""
+
+PREREQUISITE_CLOSURE_SQL = f"""
+SELECT file, src AS research, dst AS prerequisite, CAST(MIN(d) AS INTEGER) AS depth FROM ({_WALKS_SQL}) GROUP BY file, src, dst
+"""
+
+PREREQUISITE_CYCLES_SQL = f"""
+WITH c AS (SELECT DISTINCT file, src, dst FROM ({_WALKS_SQL}))
+SELECT a.file, a.src AS research, COUNT(*) AS loop_size
+FROM c a JOIN c b ON a.file = b.file AND a.src = b.dst AND a.dst = b.src
+GROUP BY a.file, a.src
+"""
+
+RESEARCH_DEPTH_SQL = f"""
+WITH w AS ({_WALKS_SQL}),
+c AS (SELECT DISTINCT file, src, dst FROM w),
+loops AS (SELECT file, src AS name FROM c WHERE src = dst),
+near AS (SELECT DISTINCT c.file, c.src AS name FROM c JOIN loops l ON l.file = c.file AND l.name = c.dst
+         UNION SELECT file, name FROM loops),
+names AS (SELECT DISTINCT file, data_name AS name FROM ({TECH_FACTS_SQL})
+          UNION SELECT file, dst FROM {_EDGES_SQL}),
+needed AS (SELECT file, src AS name, COUNT(*) AS needed FROM c GROUP BY file, src),
+longest AS (SELECT file, src AS name, MAX(d) AS longest FROM w GROUP BY file, src)
+SELECT n.file, n.name AS research,
+       CASE WHEN near.name IS NULL THEN CAST(COALESCE(longest.longest, 0) AS INTEGER) END AS depth,
+       COALESCE(needed.needed, 0) AS needed
+FROM names n
+LEFT JOIN near ON near.file = n.file AND near.name = n.name
+LEFT JOIN needed ON needed.file = n.file AND needed.name = n.name
+LEFT JOIN longest ON longest.file = n.file AND longest.name = n.name
+"""
+
+CUMULATIVE_UNLOCKS_SQL = f"""
+WITH t AS ({TECH_FACTS_SQL}),
+r AS (SELECT DISTINCT file, data_name AS research FROM t),
+reach AS (SELECT file, research, research AS via FROM r
+          UNION SELECT DISTINCT w.file, w.src, w.dst FROM ({_WALKS_SQL}) w JOIN r ON r.file = w.file AND r.research = w.src)
+SELECT DISTINCT reach.file, reach.research, t.data_subtype AS unlock_subtype, t.value AS unlocked
+FROM reach JOIN t ON t.file = reach.file AND t.data_name = reach.via WHERE t.data_type = 'UNLOCKED'
+"""

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.operators.views import in_latest_load
-from tickledger.operators.parse import last_valid_records, log_facts, log_headers, rejected_records, tech_facts
+from tickledger.operators.parse import (
+    LOG_FACTS_SQL,
+    LOG_RECORDS_SQL,
+    TECH_FACTS_SQL,
+    last_valid_records,
+    log_facts,
+    log_headers,
+    rejected_records,
+    tech_facts,
+)
 from tickledger.schema import FACT_COLUMNS, LOAD_DATE_FORMAT
 from tickledger.session import broadcast_if_small
 
@@ -178,3 +187,72 @@ def strict_check(plan: LoadPlan) -> None:
     failed = plan.failures.first()
     if failed is not None:
         raise IngestError(f"request {failed['request_id']} cannot load: {failed['reason']}")
+
+
+# Reference SQL (DuckDB, over tables named load_requests, log_lines, tech_lines and fact_archive).
+
+_REQUESTS_SQL = (
+    "(SELECT request_id, game_name, strftime(requested_at, '%Y-%m-%d %H:%M:%S') AS date, log_file, tech_file"
+    " FROM load_requests)"
+)
+
+VALIDATE_LOAD_REQUESTS_SQL = f"""
+SELECT r.request_id, r.game_name, r.date,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM log_lines l WHERE l.file = r.log_file) THEN 'missing_log'
+            WHEN NOT EXISTS (SELECT 1 FROM tech_lines t WHERE t.file = r.tech_file) THEN 'missing_tech'
+            WHEN NOT EXISTS (SELECT 1 FROM ({LOG_RECORDS_SQL}) v WHERE v.file = r.log_file) THEN 'no_valid_log_line'
+            ELSE 'ok' END AS status,
+       COUNT(*) OVER (PARTITION BY r.game_name, r.date) > 1 AS merged
+FROM {_REQUESTS_SQL} r
+"""
+
+_LAST_RECORD_SQL = f"""(SELECT file, arg_max(force, line_no) AS force, arg_max(ig_date, line_no) AS ig_date,
+       arg_max(ig_tick, line_no) AS ig_tick FROM ({LOG_RECORDS_SQL}) GROUP BY file)"""
+
+
+def _loadable_sql(requests_sql: str) -> str:
+    return f"""(SELECT * FROM {requests_sql} r
+  WHERE EXISTS (SELECT 1 FROM log_lines l WHERE l.file = r.log_file)
+    AND EXISTS (SELECT 1 FROM tech_lines t WHERE t.file = r.tech_file)
+    AND (EXISTS (SELECT 1 FROM ({LOG_RECORDS_SQL}) v WHERE v.file = r.log_file)
+         OR NOT EXISTS (SELECT 1 FROM ({TECH_FACTS_SQL}) e WHERE e.file = r.tech_file)))"""
+
+
+def _ingest_sql(requests_sql: str) -> str:
+    ok = _loadable_sql(requests_sql)
+    return f"""
+SELECT ok.date, ok.game_name, f.force, f.ig_date, f.ig_tick, f.data_type, f.data_subtype, f.data_name, f.value
+FROM {ok} ok JOIN ({LOG_FACTS_SQL}) f ON f.file = ok.log_file
+UNION ALL
+SELECT ok.date, ok.game_name, s.force, s.ig_date, s.ig_tick, e.data_type, e.data_subtype, e.data_name, e.value
+FROM {ok} ok JOIN {_LAST_RECORD_SQL} s ON s.file = ok.log_file JOIN ({TECH_FACTS_SQL}) e ON e.file = ok.tech_file
+"""
+
+
+INGEST_REQUESTS_SQL = _ingest_sql(_REQUESTS_SQL)
+
+INGEST_RUN_SQL = _ingest_sql(
+    f"""(SELECT * FROM {_REQUESTS_SQL} WHERE request_id = (
+      SELECT MIN(request_id) FROM ({VALIDATE_LOAD_REQUESTS_SQL}) WHERE status = 'ok'))"""
+)
+
+RESUME_INGEST_SQL = _ingest_sql(
+    f"""(SELECT * FROM {_REQUESTS_SQL} r WHERE NOT EXISTS (
+      SELECT 1 FROM fact_archive a WHERE a.game_name = r.game_name AND a.date = r.date))"""
+)
+
+APPEND_FACTS_SQL = f"""
+SELECT date, game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value FROM fact_archive
+UNION ALL ({INGEST_REQUESTS_SQL})
+"""
+
+MERGE_LATEST_SNAPSHOT_SQL = f"""
+WITH c AS ({APPEND_FACTS_SQL})
+SELECT c.* FROM c JOIN (SELECT game_name, max(date) AS date FROM c GROUP BY game_name) l
+  ON c.game_name = l.game_name AND c.date = l.date
+"""
+
+STAMP_TECH_FACTS_SQL = f"""
+SELECT r.request_id, r.date, r.game_name, s.force, s.ig_date, s.ig_tick, e.data_type, e.data_subtype, e.data_name, e.value
+FROM {_REQUESTS_SQL} r JOIN {_LAST_RECORD_SQL} s ON s.file = r.log_file JOIN ({TECH_FACTS_SQL}) e ON e.file = r.tech_file
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.functions.vocabulary import FLOW_FAMILIES, GIFT_SUBTYPES
+from tickledger.operators import views as views_module
 from tickledger.operators.views import VIEWS, in_latest_load
 
 FACT_TABLE_VIEW = "raw_data"
@@ -86,3 +87,31 @@ def publish_views(spark: SparkSession, facts: DataFrame, target_dir: str) -> Dat
         table.createOrReplaceTempView(name)
         sizes.append((name, table.count()))
     return spark.createDataFrame(sizes, "view_name string, row_count bigint")
+
+
+def _view_count_sql() -> str:
+    v = views_module
+    sql = {
+        "last_update": v.LAST_UPDATE_SQL,
+        "last_data": v.LAST_DATA_SQL,
+        "forces": v.FORCES_SQL,
+        "completed_researches": v.COMPLETED_RESEARCHES_SQL,
+        "researches_prerequisites": v.RESEARCHES_PREREQUISITES_SQL,
+        "unlocked_items": v.UNLOCKED_ITEMS_SQL,
+        "unlocked_fluids": v.UNLOCKED_FLUIDS_SQL,
+        "unlocked_recipes": v.UNLOCKED_RECIPES_SQL,
+        "unlocked_gifts": v.UNLOCKED_GIFTS_SQL,
+        "unlocked_turret_attack": v.UNLOCKED_TURRET_ATTACK_SQL,
+        "unlocked_gun_speed": v.UNLOCKED_GUN_SPEED_SQL,
+        "unlocked_others": v.UNLOCKED_OTHERS_SQL,
+        "unlocked_all": v.UNLOCKED_ALL_SQL,
+        "SOLID": v.SOLID_BALANCE_SQL,
+        "FLUID": v.FLUID_BALANCE_SQL,
+        "KILLS": v.KILLS_BALANCE_SQL,
+        "BUILD": v.BUILD_BALANCE_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM ({q})" for n, q in sql.items())
+
+
+# Reference SQL (DuckDB, over a table named fact_archive): each view counted on its own.
+VIEW_ROW_COUNTS_SQL = _view_count_sql()
