@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
-from tickledger.operators import flows, loads, parse, quality, research, techgraph, views
+from tickledger.operators import flows, loads, parse, quality, research, sketches, techgraph, views
 from tickledger.plans import ingest, jobs, publish
+from tickledger.streaming import log_stream
 
 CASES = {
     "last_update": (jobs.last_update, views.LAST_UPDATE_SQL),
@@ -86,3 +87,20 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
     job, sql = CASES[name]
     assert_same(rows_of_spark(job(spark, tables)), rows_of_sql(duck(tables), sql), name)
+
+
+STREAM_CASES = {
+    "streaming_log_ingest": (jobs.streaming_log_ingest, log_stream.STREAMING_LOG_INGEST_SQL),
+    "streaming_flow_balance": (jobs.streaming_flow_balance, log_stream.STREAMING_FLOW_BALANCE_SQL),
+    "streaming_reject_counts": (jobs.streaming_reject_counts, log_stream.STREAMING_REJECT_COUNTS_SQL),
+    "streaming_force_clock": (jobs.streaming_force_clock, log_stream.STREAMING_FORCE_CLOCK_SQL),
+    "streaming_arrival_counts": (jobs.streaming_arrival_counts, log_stream.STREAMING_ARRIVAL_COUNTS_SQL),
+    "approx_frequent_items": (jobs.approx_frequent_items, sketches.APPROX_FREQUENT_ITEMS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_result_matches_reference_sql(spark, data_root, name):
+    tables = f"{data_root}/odd"
+    job, sql = STREAM_CASES[name]
+    assert_same(rows_of_spark(job(spark, tables)), rows_of_sql(duck(tables), sql), name)

@@ -43,12 +43,20 @@ def _tail(fields: Column, start: int) -> Column:
     return F.slice(fields, F.lit(start), F.greatest(F.size(fields) - F.lit(start - 1), F.lit(0)))
 
 
-def log_headers(lines: DataFrame) -> DataFrame:
-    """Every distinct log line with its clock, force, tokens and whole-line reject reason."""
+def _once(lines: DataFrame, distinct: bool) -> DataFrame:
+    return distinct_lines(lines) if distinct else lines
+
+
+def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Every distinct log line with its clock, force, tokens and whole-line reject reason.
+
+    With ``distinct=False`` the lines are taken as already de-duplicated (a
+    stream after its own de-duplication, or one micro-batch of it).
+    """
     fields = _fields(F.col("line"))
     clock = parse_clock(F.get(fields, 0))
     n_fields = F.size(fields)
-    return distinct_lines(lines).select(
+    return _once(lines, distinct).select(
         "file",
         "line_no",
         F.get(fields, 2).alias("force"),
@@ -61,10 +69,10 @@ def log_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def log_records(lines: DataFrame) -> DataFrame:
+def log_records(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Valid log lines split into clock, force and their ordered tokens."""
     return (
-        log_headers(lines)
+        log_headers(lines, distinct)
         .filter(F.col("line_reject").isNull())
         .select("file", "line_no", "force", "ig_date", "ig_tick", "tokens")
     )
@@ -155,10 +163,12 @@ def migrate_legacy_sections(
     return per_token(logs, LOG).unionByName(per_token(techs, TECH))
 
 
-def tagged_log_tokens(lines: DataFrame, kinds: list[str] | None = None, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+def tagged_log_tokens(
+    lines: DataFrame, kinds: list[str] | None = None, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True
+) -> DataFrame:
     """Tokens of valid log records with kind and section; optionally only some kinds."""
     return _explode_tagged(
-        log_records(lines), ["file", "line_no", "force", "ig_date", "ig_tick"], kinds, vocab
+        log_records(lines, distinct), ["file", "line_no", "force", "ig_date", "ig_tick"], kinds, vocab
     )
 
 
@@ -197,9 +207,9 @@ def facts_from_log_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
     """One fact per log payload that has a subtype: ``name:value``, or a bare value named by its type."""
-    return facts_from_log_payloads(tagged_log_tokens(lines, [PAYLOAD], vocab))
+    return facts_from_log_payloads(tagged_log_tokens(lines, [PAYLOAD], vocab, distinct))
 
 
 def entries_from_tech_payloads(payloads: DataFrame) -> DataFrame:
@@ -236,8 +246,9 @@ def log_token_rejects(tokens: DataFrame) -> DataFrame:
     )
 
 
-def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    headers = log_headers(lines)
+def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
+    """Whole-line and token rejects of log lines."""
+    headers = log_headers(lines, distinct)
     whole = headers.filter(F.col("line_reject").isNotNull()).select(
         F.lit(LOG).alias("source"),
         "file",

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.operators import flows, loads, parse, quality, research, techgraph, views
+from tickledger.operators import flows, loads, parse, quality, research, sketches, techgraph, views
 from tickledger.plans import ingest, publish
-from tickledger.session import broadcast_if_small
+from tickledger.session import broadcast_if_small, scratch_dir
+from tickledger.streaming import log_stream
 from tickledger.sources.tables import read_table
 
 
@@ -350,3 +351,63 @@ def publish_views(spark: SparkSession, d: str) -> DataFrame:
 
 def sql_over_views(spark: SparkSession, d: str) -> DataFrame:
     return publish.sql_over_views(spark, _facts(spark, d))
+
+
+# Fleet-wide sketches.
+
+
+def approx_distinct_items(spark: SparkSession, d: str) -> DataFrame:
+    return sketches.approx_distinct_items(_facts(spark, d))
+
+
+def approx_value_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    return sketches.approx_value_quantiles(_facts(spark, d))
+
+
+def approx_frequent_items(spark: SparkSession, d: str) -> DataFrame:
+    return sketches.approx_frequent_items(_facts(spark, d))
+
+
+# Streaming: each job tails the log_lines table until it has read all of it
+# (an available-now trigger), with its state and output in a fresh folder under
+# the session's checkpoint folder, and returns the result as the sink holds it.
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = scratch_dir(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _log_source(d: str) -> str:
+    return f"{d.rstrip('/')}/log_lines.parquet"
+
+
+def streaming_log_ingest(spark: SparkSession, d: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "log-ingest")
+    log_stream.start_log_ingest(spark, _log_source(d), out, chk, once=True).awaitTermination()
+    return log_stream.read_batches(spark, out, "facts")
+
+
+def streaming_flow_balance(spark: SparkSession, d: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "flow-balance")
+    log_stream.start_flow_balance(spark, _log_source(d), out, chk, once=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def streaming_reject_counts(spark: SparkSession, d: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "reject-counts")
+    log_stream.start_reject_counts(spark, _log_source(d), out, chk, once=True).awaitTermination()
+    return log_stream.reject_counts(spark, out)
+
+
+def streaming_force_clock(spark: SparkSession, d: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "force-clock")
+    log_stream.start_force_clock(spark, _log_source(d), out, chk, once=True).awaitTermination()
+    return log_stream.force_clock(spark, out)
+
+
+def streaming_arrival_counts(spark: SparkSession, d: str) -> DataFrame:
+    out, chk = _stream_dirs(spark, "arrival-counts")
+    for q in log_stream.start_arrival_counts(spark, _log_source(d), out, chk, once=True):
+        q.awaitTermination()
+    return log_stream.arrival_counts(spark, out)
