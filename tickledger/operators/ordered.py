@@ -69,12 +69,17 @@ def previous_in_order(
 
 
 def min_after_in_order(df: DataFrame, keys: list[str], order: str, value: str, out: str, width: int = LINE_BLOCK) -> DataFrame:
-    """Adds ``out``: the least ``value`` over rows of the same keys with a greater ``order``."""
+    """Adds ``out``: the least ``value`` over rows of the same keys with a greater ``order``.
+
+    Both windows run in descending order with a frame that ends one row
+    before the current one, which Spark evaluates incrementally; a frame
+    reaching to UNBOUNDED FOLLOWING would be re-aggregated for every row.
+    """
     d = _with_block(df, order, width)
-    after = Window.partitionBy(*keys, _BLK).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
-    local = d.withColumn("_la", F.min(value).over(after))
+    later_rows = Window.partitionBy(*keys, _BLK).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = d.withColumn("_la", F.min(value).over(later_rows))
     mins = d.groupBy(*keys, _BLK).agg(F.min(value).alias("_bm"))
-    later = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.col(_BLK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     later_blocks = mins.select(*keys, _BLK, F.min("_bm").over(later).alias("_lb"))
     return (
         local.join(later_blocks, [*keys, _BLK])

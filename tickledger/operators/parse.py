@@ -2,10 +2,11 @@
 
 Every job starts from distinct lines (one row per ``(file, line_no)``) and
 works line by line, so after the one de-duplicating shuffle all parsing runs
-inside the partition that holds the line: no window, no sort, no second
-exchange. The token loop of a line is a single ``aggregate`` over its token
-array that carries the section state ``(type, subtype)`` from left to right,
-which also lets the same code run on a stream.
+inside the partition that holds the line, with no second exchange. The
+section state ``(type, subtype)`` of each token is carried forward along the
+line by ``last(..., ignorenulls)`` windows partitioned by line; on a stream,
+where windows are not available, a single ``aggregate`` over the token array
+carries the same state from left to right.
 
 Token rules, first match wins, with the state empty at the start of a line:
 
@@ -19,10 +20,10 @@ Token rules, first match wins, with the state empty at the start of a line:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickledger.functions.clock import parse_clock
+from tickledger.functions.clock import clock_of_parts, clock_parts
 from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from tickledger.sources.tables import distinct_lines
 
@@ -47,24 +48,45 @@ def _once(lines: DataFrame, distinct: bool) -> DataFrame:
     return distinct_lines(lines) if distinct else lines
 
 
+def _semicolons(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(";"), F.lit("")))
+
+
+def _after(line: Column, n_fields: int) -> Column:
+    """The text after the first n_fields ';'-separated fields (callers check that they exist)."""
+    return F.substr(line, F.length(F.substring_index(line, ";", n_fields)) + F.lit(2))
+
+
 def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Every distinct log line with its clock, force, tokens and whole-line reject reason.
 
-    With ``distinct=False`` the lines are taken as already de-duplicated (a
-    stream after its own de-duplication, or one micro-batch of it).
+    The header fields are cut with ``substring_index`` and the line is split
+    only once, for its tokens, so long lines cost one pass; the clock is read
+    in a projection of its own so that later columns reuse it. With
+    ``distinct=False`` the lines are taken as already de-duplicated (a stream
+    after its own de-duplication, or one micro-batch of it).
     """
-    fields = _fields(F.col("line"))
-    clock = parse_clock(F.get(fields, 0))
-    n_fields = F.size(fields)
-    return _once(lines, distinct).select(
+    line = F.col("line")
+    head = F.substring_index(line, ";", 3)
+    has_force = _semicolons(head) >= 2
+    tokens = F.when(_semicolons(line) >= 3, F.split(_after(line, 3), ";", -1)).otherwise(F.array().cast("array<string>"))
+    staged = _once(lines, distinct).select(
         "file",
         "line_no",
-        F.get(fields, 2).alias("force"),
+        clock_parts(F.substring_index(line, ";", 1)).alias("_clock"),
+        F.when(has_force, F.substring_index(head, ";", -1)).alias("force"),
+        F.when(has_force, tokens).alias("tokens"),
+    )
+    clock = clock_of_parts(F.col("_clock"))
+    return staged.select(
+        "file",
+        "line_no",
+        "force",
         clock["ig_date"].alias("ig_date"),
         clock["ig_tick"].alias("ig_tick"),
-        F.when(n_fields >= 3, _tail(fields, 4)).alias("tokens"),
-        F.when(clock["ig_tick"].isNull(), F.lit("bad_clock"))
-        .when(n_fields < 3, F.lit("no_force"))
+        "tokens",
+        F.when(F.col("_clock").isNull(), F.lit("bad_clock"))
+        .when(F.col("force").isNull(), F.lit("no_force"))
         .alias("line_reject"),
     )
 
@@ -80,22 +102,22 @@ def log_records(lines: DataFrame, distinct: bool = True) -> DataFrame:
 
 def game_clock(lines: DataFrame) -> DataFrame:
     """Clock of every distinct log line, null where it cannot be read."""
-    clock = parse_clock(F.get(_fields(F.col("line")), 0))
-    return distinct_lines(lines).select(
-        "file", "line_no", clock["ig_date"].alias("ig_date"), clock["ig_tick"].alias("ig_tick")
-    )
+    staged = distinct_lines(lines).select("file", "line_no", clock_parts(F.substring_index("line", ";", 1)).alias("_clock"))
+    clock = clock_of_parts(F.col("_clock"))
+    return staged.select("file", "line_no", clock["ig_date"].alias("ig_date"), clock["ig_tick"].alias("ig_tick"))
 
 
-def tech_headers(lines: DataFrame) -> DataFrame:
+def tech_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Every distinct tech line with its research name (null when missing) and tokens."""
-    fields = _fields(F.col("line"))
-    first = F.get(fields, 0)
+    line = F.col("line")
+    first = F.substring_index(line, ";", 1)
     has_name = F.instr(first, ":") > 0
-    return distinct_lines(lines).select(
+    has_tokens = _semicolons(line) >= 1
+    return _once(lines, distinct).select(
         "file",
         "line_no",
-        F.when(has_name, F.get(F.split(first, ":", -1), 1)).alias("research"),
-        _tail(fields, 2).alias("tokens"),
+        F.when(has_name, F.substring_index(F.substring_index(first, ":", 2), ":", -1)).alias("research"),
+        F.when(has_tokens, F.split(_after(line, 1), ";", -1)).otherwise(F.array().cast("array<string>")).alias("tokens"),
         F.when(~has_name, F.lit("no_research_name")).alias("line_reject"),
     )
 
@@ -133,11 +155,53 @@ def tag_tokens(tokens: Column, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Column
     return F.aggregate(tokens, init, step, lambda acc: acc["out"])
 
 
+def _tag_by_windows(df: DataFrame, keep: list[str], vocab: Vocabulary) -> DataFrame:
+    """Tokens exploded one row each, their section carried forward by two windows per line.
+
+    The type in effect is the last type-setting token so far; a subtype
+    keyword is checked against that type, and the subtype in effect is the
+    last subtype-setting token so far. The type never depends on the
+    subtype, so the two windows share one sort. Lines arrive partitioned by
+    (file, line_no) from the de-duplication, so the windows add no exchange,
+    and a window partition is one line.
+    """
+    token = F.col("token")
+    upto = Window.partitionBy("file", "line_no").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exploded = df.select(*keep, F.posexplode("tokens").alias("pos", "token"))
+    typed = exploded.select(
+        "*",
+        vocab.marker_type(token).alias("_mt"),
+        vocab.marker_subtype(token).alias("_ms"),
+    ).withColumn("_st", F.coalesce(F.col("_mt"), F.when(vocab.is_type(token), token)))
+    typed = typed.withColumn("data_type", F.last("_st", ignorenulls=True).over(upto))
+    sets_sub = F.when(F.col("_ms").isNotNull(), F.col("_ms")).when(
+        F.col("_st").isNull() & vocab.is_subtype_of(token, F.col("data_type")), token
+    )
+    subtyped = typed.withColumn("_ss", sets_sub).withColumn("data_subtype", F.last("_ss", ignorenulls=True).over(upto))
+    kind = (
+        F.when(F.col("_mt").isNotNull(), F.lit(MARKER))
+        .when(token == F.lit(""), F.lit(EMPTY))
+        .when(F.col("_st").isNotNull(), F.lit(TYPE))
+        .when(F.col("data_type").isNull(), F.lit(NO_TYPE))
+        .when(F.col("_ss").isNotNull(), F.lit(SUBTYPE))
+        .otherwise(F.lit(PAYLOAD))
+    )
+    return subtyped.select(*keep, F.col("pos").cast("int").alias("pos"), "token", kind.alias("kind"), "data_type", "data_subtype")
+
+
 def _explode_tagged(df: DataFrame, keep: list[str], kinds: list[str] | None, vocab: Vocabulary) -> DataFrame:
-    tagged = tag_tokens(F.col("tokens"), vocab)
+    """One row per token with its kind and section, optionally only some kinds.
+
+    A batch uses the window form; a stream, which has no window functions,
+    uses the per-line ``aggregate`` form. Both give the same rows.
+    """
+    if not df.isStreaming:
+        tagged = _tag_by_windows(df, keep, vocab)
+        return tagged if kinds is None else tagged.filter(F.col("kind").isin(kinds))
+    scanned = tag_tokens(F.col("tokens"), vocab)
     if kinds is not None:
-        tagged = F.filter(tagged, lambda e: e["kind"].isin(kinds))
-    return df.select(*keep, F.inline(tagged))
+        scanned = F.filter(scanned, lambda e: e["kind"].isin(kinds))
+    return df.select(*keep, F.inline(scanned))
 
 
 def migrate_legacy_sections(
@@ -305,7 +369,7 @@ def last_valid_records(lines: DataFrame) -> DataFrame:
 # section carried forward by last_value(... IGNORE NULLS) windows.
 
 _WS_SQL = "[\\t\\n\\x0B\\f\\r ]"
-_PART_SQL = f"{_WS_SQL}*([+-]?[0-9]+){_WS_SQL}*"
+_PART_SQL = f"{_WS_SQL}*([+-]?0*[0-9]{{1,12}}){_WS_SQL}*"
 CLOCK_PATTERN_SQL = f"^{_PART_SQL}:{_PART_SQL}:{_PART_SQL}[.]{_PART_SQL}$"
 
 LOG_HEADERS_SQL = f"""

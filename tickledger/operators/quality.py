@@ -19,7 +19,7 @@ from tickledger.operators.parse import (
     rejected_records,
     tagged_tech_tokens,
     tech_headers,
-    tag_tokens,
+    tagged_log_tokens,
 )
 from tickledger.sources.tables import distinct_lines
 
@@ -101,8 +101,7 @@ def log_file_stats(log_lines: DataFrame) -> DataFrame:
         F.count_if(F.col("line_reject").isNull()).alias("valid_records"),
         F.count_if(F.col("line_reject").isNotNull()).alias("line_rejects"),
     )
-    tagged = F.filter(tag_tokens(F.col("tokens")), lambda e: e["kind"].isin(NO_TYPE, PAYLOAD))
-    tokens = headers.filter(F.col("line_reject").isNull()).select("file", F.inline(tagged))
+    tokens = tagged_log_tokens(log_lines, [NO_TYPE, PAYLOAD])
     is_fact = (F.col("kind") == PAYLOAD) & F.col("data_subtype").isNotNull() & (colon_count(F.col("token")) <= 1)
     per_token = tokens.groupBy("file").agg(
         F.count_if(is_fact).alias("log_facts"), F.count_if(~is_fact).alias("token_rejects")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickledger.schema import FACT_COLUMNS, TABLE_SCHEMAS
 
@@ -18,9 +19,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no): redelivered copies of a line collapse to one.
 
-    Copies of a line share its text, so a distinct over (file, line_no, line)
-    is the same as one over the key; having no aggregate buffer, it runs as a
-    hash aggregation that combines copies map-side before the one shuffle,
-    and line_no spreads even the largest file over every partition.
+    Copies of a line share its text, so any copy will do. The aggregation
+    combines copies map-side before its one shuffle on (file, line_no), which
+    spreads even the largest file over every partition and leaves the lines
+    partitioned by line for the per-line work that follows.
     """
-    return lines.select("file", "line_no", "line").distinct()
+    return lines.groupBy("file", "line_no").agg(F.any_value("line").alias("line"))
