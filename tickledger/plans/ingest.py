@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.operators.views import in_latest_load
@@ -27,7 +27,6 @@ from tickledger.operators.parse import (
     TECH_FACTS_SQL,
     last_valid_records,
     log_facts,
-    log_headers,
     rejected_records,
     tech_facts,
 )
@@ -52,38 +51,71 @@ def with_load_date(requests: DataFrame) -> DataFrame:
     )
 
 
-def validate_load_requests(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
-    """Per request: status (missing_log, missing_tech, no_valid_log_line or ok) and whether it merges with another."""
-    reqs = broadcast_if_small(with_load_date(requests))
-    log_files = log_lines.select(F.col("file").alias("log_file")).distinct().withColumn("_has_log", F.lit(True))
-    tech_files = tech_lines.select(F.col("file").alias("tech_file")).distinct().withColumn("_has_tech", F.lit(True))
-    usable = (
-        log_headers(log_lines)
-        .filter(F.col("line_reject").isNull())
-        .select(F.col("file").alias("log_file"))
-        .distinct()
-        .withColumn("_usable", F.lit(True))
+def requested_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Only the lines of files some request names; nothing else is parsed.
+
+    The file list is one row per requested file and is broadcast after a
+    size check, so this is a map-side filter of the line table.
+    """
+    return lines.join(broadcast_if_small(files.select(F.col(files.columns[0]).alias("file")).distinct()), "file", "left_semi")
+
+
+def file_summary(log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
+    """One row per delivered file: whether it is a log or a dump, whether a dump has entries,
+    and the force and clock of a log's last valid line (null without one).
+
+    It is small (one row per file) and every load decision reads it, so it
+    is checkpointed once instead of being recomputed by each consumer.
+    """
+    logs = log_lines.select("file").distinct().select("file", F.lit(True).alias("is_log"))
+    stamps = last_valid_records(log_lines).select("file", F.struct("force", "ig_date", "ig_tick").alias("last"))
+    dumps = tech_lines.select("file").distinct().select("file", F.lit(True).alias("is_tech"))
+    with_entries = tech_facts(tech_lines).select("file").distinct().select("file", F.lit(True).alias("has_entries"))
+    summary = (
+        logs.join(stamps, "file", "left")
+        .join(dumps, "file", "full")
+        .join(with_entries, "file", "left")
+        .select(
+            "file",
+            F.coalesce("is_log", F.lit(False)).alias("is_log"),
+            F.coalesce("is_tech", F.lit(False)).alias("is_tech"),
+            F.coalesce("has_entries", F.lit(False)).alias("has_entries"),
+            "last",
+        )
     )
+    return summary.checkpoint()
+
+
+def request_status(requests: DataFrame, summary: DataFrame) -> DataFrame:
+    """Requests with their load date, status, merge flag and the stamp of their log."""
+    reqs = with_load_date(requests)
+    log_side = summary.select(F.col("file").alias("log_file"), "is_log", "last")
+    tech_side = summary.select(F.col("file").alias("tech_file"), "is_tech", "has_entries")
     merged = reqs.groupBy("game_name", "date").agg((F.count(F.lit(1)) > 1).alias("merged"))
+    status = (
+        F.when(~F.coalesce("is_log", F.lit(False)), F.lit("missing_log"))
+        .when(~F.coalesce("is_tech", F.lit(False)), F.lit("missing_tech"))
+        .when(F.col("last").isNull(), F.lit("no_valid_log_line"))
+        .otherwise(F.lit("ok"))
+    )
     return (
-        reqs.join(log_files, "log_file", "left")
-        .join(tech_files, "tech_file", "left")
-        .join(usable, "log_file", "left")
+        reqs.join(log_side, "log_file", "left")
+        .join(tech_side, "tech_file", "left")
         .join(merged, ["game_name", "date"], "left")
         .select(
-            "request_id",
-            "game_name",
-            "date",
-            F.when(F.col("_has_log").isNull(), F.lit("missing_log"))
-            .when(F.col("_has_tech").isNull(), F.lit("missing_tech"))
-            .when(F.col("_usable").isNull(), F.lit("no_valid_log_line"))
-            .otherwise(F.lit("ok"))
-            .alias("status"),
-            "merged",
+            "request_id", "game_name", "date", "log_file", "tech_file", status.alias("status"), "merged",
+            F.coalesce("has_entries", F.lit(False)).alias("has_entries"), "last",
         )
     )
 
 
+def validate_load_requests(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
+    """Per request: status (missing_log, missing_tech, no_valid_log_line or ok) and whether it merges with another."""
+    logs = requested_lines(log_lines, requests.select("log_file"))
+    techs = requested_lines(tech_lines, requests.select("tech_file"))
+    return request_status(requests, file_summary(logs, techs)).select("request_id", "game_name", "date", "status", "merged")
+
+
 @dataclass
 class LoadPlan:
     """The lazy outputs of loading a set of requests."""
@@ -93,42 +125,43 @@ class LoadPlan:
     failures: DataFrame
 
 
-def _request_failures(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
-    """(request_id, reason) of requests that cannot be loaded.
-
-    A run fails when either file has no lines, or when the tech dump has
-    entries but the log has no valid line to stamp them with.
-    """
-    status = validate_load_requests(requests, log_lines, tech_lines)
-    with_tech = tech_facts(tech_lines).select(F.col("file").alias("tech_file")).distinct().withColumn("_entries", F.lit(True))
-    return (
-        status.join(with_load_date(requests).select("request_id", "tech_file"), "request_id")
-        .join(with_tech, "tech_file", "left")
-        .filter(
-            F.col("status").isin("missing_log", "missing_tech")
-            | ((F.col("status") == "no_valid_log_line") & F.col("_entries").isNotNull())
-        )
-        .select("request_id", F.col("status").alias("reason"))
+def _fails(status: Column) -> Column:
+    """A run fails when either file has no lines, or when the dump has entries but the log no valid line."""
+    return F.col("status").isin("missing_log", "missing_tech") | (
+        (F.col("status") == "no_valid_log_line") & F.col("has_entries")
     )
 
 
 def plan_loads(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> LoadPlan:
-    """Facts of every loadable request (rejects skipped), their rejects, and the failed requests."""
-    failures = _request_failures(requests, log_lines, tech_lines)
-    ok = broadcast_if_small(with_load_date(requests).join(failures, "request_id", "left_anti"))
+    """Facts of every loadable request (rejects skipped), their rejects, and the failed requests.
 
-    logged = log_facts(log_lines)
+    The lines are read twice: once for the small per-file summary, once for
+    the facts. Requests are joined to facts by file through a broadcast of
+    the loadable requests, so the facts are never shuffled for it.
+    """
+    logs = requested_lines(log_lines, requests.select("log_file"))
+    techs = requested_lines(tech_lines, requests.select("tech_file"))
+    status = request_status(requests, file_summary(logs, techs))
+    failures = status.filter(_fails(F.col("status"))).select("request_id", F.col("status").alias("reason"))
+    ok = broadcast_if_small(status.filter(~_fails(F.col("status"))))
+
+    logged = log_facts(logs)
     log_part = ok.join(logged, ok["log_file"] == logged["file"]).select(*FACT_COLUMNS)
 
-    stamps = last_valid_records(log_lines).withColumnRenamed("file", "log_file")
-    entries = tech_facts(tech_lines).withColumnRenamed("file", "tech_file")
-    stamped = broadcast_if_small(ok.join(stamps, "log_file"))
-    tech_part = stamped.join(entries, "tech_file").select(*FACT_COLUMNS)
+    entries = tech_facts(techs).withColumnRenamed("file", "tech_file")
+    stamped = ok.filter(F.col("last").isNotNull()).select(
+        "date", "game_name", "tech_file", "last.force", "last.ig_date", "last.ig_tick"
+    )
+    tech_part = broadcast_if_small(stamped).join(entries, "tech_file").select(*FACT_COLUMNS)
 
     files = ok.select("request_id", "game_name", "date", "log_file", "tech_file")
-    rejects = rejected_records(log_lines, tech_lines)
-    log_rej = rejects.filter(F.col("source") == "log").join(files.withColumnRenamed("log_file", "file").drop("tech_file"), "file")
-    tech_rej = rejects.filter(F.col("source") == "tech").join(files.withColumnRenamed("tech_file", "file").drop("log_file"), "file")
+    rejects = rejected_records(logs, techs)
+    log_rej = rejects.filter(F.col("source") == "log").join(
+        broadcast_if_small(files.withColumnRenamed("log_file", "file").drop("tech_file")), "file"
+    )
+    tech_rej = rejects.filter(F.col("source") == "tech").join(
+        broadcast_if_small(files.withColumnRenamed("tech_file", "file").drop("log_file")), "file"
+    )
     return LoadPlan(
         facts=log_part.unionByName(tech_part),
         rejects=log_rej.unionByName(tech_rej),
@@ -142,14 +175,25 @@ def ingest_requests(requests: DataFrame, log_lines: DataFrame, tech_lines: DataF
 
 
 def ingest_run(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, request_id: int) -> DataFrame:
-    """Facts of one request; raises IngestError before reading lines when the run cannot load."""
-    one = requests.filter(F.col("request_id") == F.lit(request_id))
-    if one.isEmpty():
+    """Facts of one request; raises IngestError, before any line is parsed, when the run cannot load.
+
+    The request's two file names filter the line tables at the scan, so
+    only those files are read.
+    """
+    one = requests.filter(F.col("request_id") == F.lit(request_id)).select("log_file", "tech_file").first()
+    if one is None:
         raise IngestError(f"no load request {request_id}")
-    failure = _request_failures(one, log_lines, tech_lines).first()
+    logs = log_lines.filter(F.col("file") == F.lit(one["log_file"]))
+    techs = tech_lines.filter(F.col("file") == F.lit(one["tech_file"]))
+    if logs.isEmpty():
+        raise IngestError(f"request {request_id} cannot load: missing_log")
+    if techs.isEmpty():
+        raise IngestError(f"request {request_id} cannot load: missing_tech")
+    plan = plan_loads(requests.filter(F.col("request_id") == F.lit(request_id)), logs, techs)
+    failure = plan.failures.first()
     if failure is not None:
         raise IngestError(f"request {request_id} cannot load: {failure['reason']}")
-    return plan_loads(one, log_lines, tech_lines).facts
+    return plan.facts
 
 
 def committed_loads(facts: DataFrame) -> DataFrame:

@@ -340,7 +340,12 @@ def append_facts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    new = ingest.ingest_requests(_requests(spark, d), _logs(spark, d), _techs(spark, d))
+    """Per game, its latest load among the archive and the newly loaded requests.
+
+    The new facts are checkpointed once: both the latest-load table and the
+    snapshot rows read them.
+    """
+    new = ingest.ingest_requests(_requests(spark, d), _logs(spark, d), _techs(spark, d)).checkpoint()
     return ingest.merge_latest_snapshot(_facts(spark, d), new)
 
 
