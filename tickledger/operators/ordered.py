@@ -89,7 +89,11 @@ def min_after_in_order(df: DataFrame, keys: list[str], order: str, value: str, o
 
 
 def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str, width: int = TICK_BLOCK) -> DataFrame:
-    """Adds ``out``: the sum of ``value`` over rows of the same keys with order at most this row's."""
+    """Adds ``out``: the sum of ``value`` over rows of the same keys with order at most this row's.
+
+    Nulls are skipped as SQL's running sum skips them: the result is null
+    only while every value so far is null.
+    """
     d = _with_block(df, order, width)
     upto = Window.partitionBy(*keys, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.withColumn("_ls", F.sum(value).over(upto))
@@ -98,6 +102,11 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str
     offsets = totals.select(*keys, _BLK, F.sum("_bt").over(before).alias("_off"))
     return (
         local.join(offsets, [*keys, _BLK])
-        .withColumn(out, F.col("_ls") + F.coalesce(F.col("_off"), F.lit(0.0)))
+        .withColumn(
+            out,
+            F.when(F.col("_ls").isNull() & F.col("_off").isNull(), F.lit(None)).otherwise(
+                F.coalesce(F.col("_ls"), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
+            ),
+        )
         .drop(_BLK, "_ls", "_off")
     )
