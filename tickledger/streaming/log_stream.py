@@ -53,8 +53,8 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def log_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of delivered log lines from a landing folder (or one Parquet file)."""
-    reader = spark.readStream.schema(LOG_LINES_SCHEMA)
+    """Stream of delivered log lines from a landing folder (files may sit in subfolders) or one Parquet file."""
+    reader = spark.readStream.schema(LOG_LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, source):
