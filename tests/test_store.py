@@ -76,3 +76,53 @@ def test_text_files_parse_like_tables(spark, scratch):
     assert parse.log_facts(textfiles.scan_history_log(spark, log)).count() == 11
     assert parse.tech_facts(textfiles.scan_tech_tree(spark, tech)).count() == 9
     assert os.path.exists(log)
+
+
+def test_load_and_resume_write_each_load_once(spark, scratch):
+    from tests.test_golden import log_table, request_table, tech_table
+    from tickledger.plans import ingest
+
+    logs, techs = log_table(spark, LOG), tech_table(spark, TECH)
+    reqs = request_table(
+        spark,
+        [
+            (1, "demo", "2024-01-01 00:00:00", "saves/demo/history.log", "tech/demo.txt"),
+            (2, "demo", "2024-01-02 00:00:00", "saves/demo/history.log", "tech/demo.txt"),
+        ],
+    )
+    table, rejects = f"{scratch}/facts", f"{scratch}/rejects"
+    ingest.load_into(reqs.filter("request_id = 1"), logs, techs, table, rejects, on_error="skip")
+    assert store.read_facts(spark, table).count() == 20
+    ingest.resume_into(spark, reqs, logs, techs, table, rejects)
+    assert store.read_facts(spark, table).count() == 40
+    ingest.resume_into(spark, reqs, logs, techs, table, rejects)
+    assert store.read_facts(spark, table).count() == 40
+    assert spark.read.parquet(rejects).count() == 2
+
+
+def test_text_run_like_the_command_line(spark, scratch):
+    from tickledger.plans import ingest
+
+    log, tech = f"{scratch}/h.log", f"{scratch}/t.txt"
+    with open(log, "w", encoding="utf-8") as f:
+        f.write("\n".join(LOG) + "\n")
+    with open(tech, "w", encoding="utf-8") as f:
+        f.write("\n".join(TECH) + "\n")
+    table, rejects = f"{scratch}/facts", f"{scratch}/rejects"
+    failed = ingest.load_text_run(spark, log, tech, "demo", table, rejects, date="2024-01-01 00:00:00", on_error="skip")
+    assert failed.count() == 0
+    facts = store.read_facts(spark, table)
+    assert facts.count() == 20
+    assert {tuple(r) for r in facts.select("game_name", "date").distinct().collect()} == {("demo", "2024-01-01 00:00:00")}
+
+
+def test_refresh_snapshot_keeps_older_games(spark, scratch):
+    from tickledger.plans import ingest
+
+    snap = f"{scratch}/snap"
+    first = spark.createDataFrame(ROWS, FACT_SCHEMA)
+    ingest.refresh_snapshot(spark, first, snap)
+    assert store.read_snapshot(spark, snap).count() == 2
+    older = spark.createDataFrame([("2023-01-01 00:00:00", "007", "p", "0:0:3", 180, "SOLID", "INPUT", "c", "3")], FACT_SCHEMA)
+    ingest.refresh_snapshot(spark, older, snap)
+    assert rows_of_spark(store.read_snapshot(spark, snap)) == rows_of_spark(ingest.merge_latest_snapshot(first, older))

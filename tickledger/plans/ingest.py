@@ -16,8 +16,9 @@ more than its share of tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.operators.views import in_latest_load
@@ -30,8 +31,9 @@ from tickledger.operators.parse import (
     rejected_records,
     tech_facts,
 )
-from tickledger.schema import FACT_COLUMNS, LOAD_DATE_FORMAT
+from tickledger.schema import FACT_COLUMNS, LOAD_DATE_FORMAT, LOAD_REQUESTS_SCHEMA
 from tickledger.session import broadcast_if_small
+from tickledger.sources import store, textfiles
 
 STRICT, SKIP = "fail", "skip"
 
@@ -300,3 +302,90 @@ STAMP_TECH_FACTS_SQL = f"""
 SELECT r.request_id, r.date, r.game_name, s.force, s.ig_date, s.ig_tick, e.data_type, e.data_subtype, e.data_name, e.value
 FROM {_REQUESTS_SQL} r JOIN {_LAST_RECORD_SQL} s ON s.file = r.log_file JOIN ({TECH_FACTS_SQL}) e ON e.file = r.tech_file
 """
+
+
+def load_into(
+    requests: DataFrame,
+    log_lines: DataFrame,
+    tech_lines: DataFrame,
+    fact_table: str,
+    rejects_table: str,
+    on_error: str = STRICT,
+) -> DataFrame:
+    """Load every request into the fact table and write the rejected input; returns the failed requests.
+
+    With ``on_error='fail'`` any rejected line or token other than a lost
+    payload without subtype, or any failed request, raises before anything
+    is written. With ``'skip'`` rejected input is left out and reported.
+    """
+    plan = plan_loads(requests, log_lines, tech_lines)
+    if on_error == STRICT:
+        strict_check(plan)
+    elif on_error != SKIP:
+        raise ValueError(f"on_error must be {STRICT!r} or {SKIP!r}")
+    store.append_facts(plan.facts, fact_table)
+    store.write_rejects(plan.rejects, rejects_table)
+    return plan.failures
+
+
+def resume_into(
+    spark: SparkSession, requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, fact_table: str, rejects_table: str
+) -> DataFrame:
+    """Load the requests whose load the fact table lacks, each load folder written whole; returns failures.
+
+    Run again after a complete run, it writes nothing.
+    """
+    archive = store.read_facts(spark, fact_table) if _exists(spark, fact_table) else store.empty_facts(spark)
+    pending = pending_requests(requests, archive)
+    plan = plan_loads(pending, log_lines, tech_lines)
+    facts = plan.facts.checkpoint()
+    if not facts.isEmpty():
+        store.write_loads_whole(facts, fact_table)
+        store.write_rejects(plan.rejects, rejects_table)
+    return plan.failures
+
+
+def refresh_snapshot(spark: SparkSession, new_facts: DataFrame, snapshot_table: str) -> None:
+    """Upsert per game: replace a game's snapshot rows only when the new facts hold a newer load."""
+    current = store.read_snapshot(spark, snapshot_table) if _exists(spark, snapshot_table) else store.empty_facts(spark)
+    merged = merge_latest_snapshot(current, new_facts)
+    changed = merged.join(
+        broadcast_if_small(last_update_of(current)), ["game_name", "date"], "left_anti"
+    ).select("game_name").distinct()
+    store.upsert_latest_snapshot(spark, merged.join(broadcast_if_small(changed), "game_name", "left_semi").checkpoint(), snapshot_table)
+
+
+def last_update_of(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("game_name").agg(F.max("date").alias("date"))
+
+
+def load_text_run(
+    spark: SparkSession,
+    log_path: str,
+    tech_path: str,
+    game_name: str,
+    fact_table: str,
+    rejects_table: str,
+    date: str | None = None,
+    on_error: str = STRICT,
+) -> DataFrame:
+    """One run of the loader from a history log and a tech dump on storage; returns the failed request, if any.
+
+    date defaults to the current UTC time, taken once on the driver, as the
+    load time of every fact of the run.
+    """
+    if not _exists(spark, log_path) or not _exists(spark, tech_path):
+        raise IngestError(f"missing input file: {log_path if not _exists(spark, log_path) else tech_path}")
+    when = date or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    logs = textfiles.scan_history_log(spark, log_path).withColumn("file", F.lit(log_path))
+    techs = textfiles.scan_tech_tree(spark, tech_path).withColumn("file", F.lit(tech_path))
+    request = spark.createDataFrame(
+        [(1, game_name, datetime.strptime(when, "%Y-%m-%d %H:%M:%S"), log_path, tech_path)], LOAD_REQUESTS_SCHEMA
+    )
+    return load_into(request, logs, techs, fact_table, rejects_table, on_error)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
