@@ -83,9 +83,14 @@ def load_fact_diff(facts: DataFrame) -> DataFrame:
 
 
 def distinct_facts_across_loads(facts: DataFrame) -> DataFrame:
-    """Each distinct fact once per game, with how many loads hold it and the first and last of them."""
-    return facts.groupBy("game_name", *FACT_TUPLE).agg(
-        F.count_distinct("date").alias("loads"),
+    """Each distinct fact once per game, with how many loads hold it and the first and last of them.
+
+    Copies within a load collapse first in a hash aggregation; the second
+    aggregation then counts loads directly instead of a distinct count.
+    """
+    per_load = facts.select("game_name", *FACT_TUPLE, "date").distinct()
+    return per_load.groupBy("game_name", *FACT_TUPLE).agg(
+        F.count(F.lit(1)).alias("loads"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )

@@ -21,8 +21,13 @@ BALANCE_COLUMNS = ["date", "game_name", "force", "ig_tick", "ig_date", "data_nam
 
 
 def last_update(facts: DataFrame) -> DataFrame:
-    """Latest load time of each game."""
-    return facts.groupBy("game_name").agg(F.max("date").alias("date"))
+    """Latest load time of each game.
+
+    The loads are collapsed first by a hash aggregation on (game_name,
+    date), combined map-side, so the text maximum, which Spark computes by
+    sorting, only sees one row per load instead of every fact.
+    """
+    return facts.select("game_name", "date").distinct().groupBy("game_name").agg(F.max("date").alias("date"))
 
 
 def latest_loads(facts: DataFrame) -> DataFrame:
