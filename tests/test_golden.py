@@ -211,3 +211,13 @@ def test_strict_mode_refuses_rejected_input(spark):
     with pytest.raises(ingest.IngestError, match="too_many_colons"):
         ingest.strict_check(ingest.plan_loads(reqs, logs, techs))
     ingest.strict_check(ingest.plan_loads(reqs, log_table(spark, LOG), techs))
+
+
+def test_shared_latest_table_gives_the_same_views(golden):
+    from tests.compare import rows_of_spark
+
+    facts = golden[3]
+    shared = views.all_views(facts)
+    assert set(shared) == set(views.VIEWS)
+    for name, view in views.VIEWS.items():
+        assert rows_of_spark(shared[name]) == rows_of_spark(view(facts)), name

@@ -326,6 +326,31 @@ def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distin
     return whole.unionByName(log_token_rejects(tokens))
 
 
+def log_facts_and_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True):
+    """(facts, rejects) of log lines from one tagged-token table.
+
+    The caller may persist the returned ``tokens`` so that both outputs are
+    derived from a single parse of each line.
+    """
+    headers = log_headers(lines, distinct)
+    tokens = _explode_tagged(
+        headers.filter(F.col("line_reject").isNull()),
+        ["file", "line_no", "force", "ig_date", "ig_tick"],
+        [NO_TYPE, PAYLOAD],
+        vocab,
+    )
+    whole = headers.filter(F.col("line_reject").isNotNull()).select(
+        F.lit(LOG).alias("source"),
+        "file",
+        "line_no",
+        F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("string").alias("token"),
+        F.col("line_reject").alias("reason"),
+    )
+    facts = facts_from_log_payloads(tokens.filter(F.col("kind") == F.lit(PAYLOAD)))
+    return tokens, facts, whole.unionByName(log_token_rejects(tokens))
+
+
 def tech_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     headers = tech_headers(lines)
     whole = headers.filter(F.col("line_reject").isNotNull()).select(

@@ -35,14 +35,16 @@ def latest_loads(facts: DataFrame) -> DataFrame:
     return broadcast_if_small(last_update(facts))
 
 
-def in_latest_load(facts: DataFrame, of: DataFrame | None = None) -> DataFrame:
+def in_latest_load(facts: DataFrame, of: DataFrame | None = None, latest: DataFrame | None = None) -> DataFrame:
     """Rows of facts that belong to their game's latest load in ``of`` (default: facts itself).
 
     A left-semi join on (game_name, date) against one row per game: broadcast
     when the game count is small, else a sort-merge join that AQE splits for a
-    hot game.
+    hot game. ``latest`` passes a latest-load table computed once for many views.
     """
-    return facts.join(latest_loads(facts if of is None else of), ["game_name", "date"], "left_semi")
+    if latest is None:
+        latest = latest_loads(facts if of is None else of)
+    return facts.join(latest, ["game_name", "date"], "left_semi")
 
 
 def last_data(facts: DataFrame) -> DataFrame:
@@ -61,12 +63,14 @@ def forces(facts: DataFrame) -> DataFrame:
     )
 
 
-def section_list(facts: DataFrame, data_type: str, subtypes: tuple[str, ...] | None) -> DataFrame:
+def section_list(
+    facts: DataFrame, data_type: str, subtypes: tuple[str, ...] | None, latest: DataFrame | None = None
+) -> DataFrame:
     """Latest-load rows of one section, projected to the list columns."""
     cond = F.col("data_type") == F.lit(data_type)
     if subtypes is not None:
         cond = cond & F.col("data_subtype").isin(list(subtypes))
-    return in_latest_load(facts.filter(cond), of=facts).select(*LIST_COLUMNS)
+    return in_latest_load(facts.filter(cond), of=facts, latest=latest).select(*LIST_COLUMNS)
 
 
 def completed_researches(facts: DataFrame) -> DataFrame:
@@ -161,6 +165,42 @@ def latest_flow_balances(facts: DataFrame) -> DataFrame:
     return flow_pairs(in_latest_load(facts))
 
 
+# Sections of the list views: (type, subtypes or None for all).
+LIST_SECTIONS = {
+    "completed_researches": ("RESEARCH", ("COMPLETED",)),
+    "researches_prerequisites": ("RESEARCH", ("PREREQUISITE",)),
+    "unlocked_items": ("UNLOCKED", ("SOLID",)),
+    "unlocked_fluids": ("UNLOCKED", ("FLUID",)),
+    "unlocked_recipes": ("UNLOCKED", ("RECIPE",)),
+    "unlocked_gifts": ("UNLOCKED", GIFT_SUBTYPES),
+    "unlocked_turret_attack": ("UNLOCKED", ("TURRET_ATTACK",)),
+    "unlocked_gun_speed": ("UNLOCKED", ("GUN_SPEED",)),
+    "unlocked_others": ("UNLOCKED", ("OTHERS",)),
+    "unlocked_all": ("UNLOCKED", None),
+}
+
+
+def all_views(facts: DataFrame) -> dict[str, DataFrame]:
+    """The seventeen views by name, sharing one latest-load table."""
+    latest = latest_loads(facts)
+    out = {
+        "last_update": latest.select("game_name", "date"),
+        "last_data": in_latest_load(facts, latest=latest).select(*FACT_COLUMNS),
+    }
+    top = F.max(F.struct("ig_tick", "ig_date"))
+    out["forces"] = (
+        in_latest_load(facts.select("game_name", "date", "force", "ig_tick", "ig_date"), latest=latest)
+        .groupBy("game_name", "force")
+        .agg(top.alias("top"))
+        .select("game_name", "force", "top.ig_tick", "top.ig_date")
+    )
+    for name, (data_type, subtypes) in LIST_SECTIONS.items():
+        out[name] = section_list(facts, data_type, subtypes, latest)
+    for family in FLOW_FAMILIES:
+        out[family] = flow_balance(facts, family)
+    return out
+
+
 # The views under the names SQL users query them by.
 VIEWS = {
     "last_update": last_update,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.vocabulary import FLOW_FAMILIES, GIFT_SUBTYPES
 from tickledger.operators import views as views_module
-from tickledger.operators.views import VIEWS, in_latest_load
+from tickledger.operators.views import VIEWS, all_views, in_latest_load
 
 FACT_TABLE_VIEW = "raw_data"
 
@@ -24,8 +24,8 @@ GROUP BY s.game_name, s.force, s.data_name
 def register_views(spark: SparkSession, facts: DataFrame) -> list[str]:
     """Register the fact table as raw_data and every view under its name; returns the names."""
     facts.createOrReplaceTempView(FACT_TABLE_VIEW)
-    for name, view in VIEWS.items():
-        view(facts).createOrReplaceTempView(name)
+    for name, view in all_views(facts).items():
+        view.createOrReplaceTempView(name)
     return [FACT_TABLE_VIEW, *VIEWS]
 
 
@@ -80,9 +80,9 @@ def view_row_counts(spark: SparkSession, facts: DataFrame) -> DataFrame:
 def publish_views(spark: SparkSession, facts: DataFrame, target_dir: str) -> DataFrame:
     """Write every view as a Parquet table under target_dir, register each as a SQL view, and report sizes."""
     sizes = []
-    for name, view in VIEWS.items():
+    for name, view in all_views(facts).items():
         path = f"{target_dir.rstrip('/')}/{name}"
-        view(facts).write.mode("overwrite").parquet(path)
+        view.write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)
         table.createOrReplaceTempView(name)
         sizes.append((name, table.count()))

@@ -37,6 +37,7 @@ from tickledger.operators.parse import (
     LOG_RECORDS_SQL,
     REJECTED_RECORDS_SQL,
     log_facts,
+    log_facts_and_rejects,
     log_records,
     log_rejects,
 )
@@ -92,10 +93,16 @@ def start_log_ingest(
     """Tail the log landing folder; write facts and rejected lines and tokens per micro-batch."""
     lines = distinct_line_stream(log_line_stream(spark, source, max_files_per_trigger))
 
-    def build(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"facts": log_facts(batch, distinct=False), "rejects": log_rejects(batch, distinct=False)}
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tokens, facts, rejects = log_facts_and_rejects(batch, distinct=False)
+        tokens.persist()
+        try:
+            facts.write.mode("overwrite").parquet(f"{out}/facts/batch_id={batch_id}")
+            rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+        finally:
+            tokens.unpersist()
 
-    return _start(lines, checkpoint, once, lambda w: w.foreachBatch(_per_batch(out, build)).start())
+    return _start(lines, checkpoint, once, lambda w: w.foreachBatch(write).start())
 
 
 def read_batches(spark: SparkSession, out: str, name: str) -> DataFrame:
