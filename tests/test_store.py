@@ -33,13 +33,11 @@ def test_append_and_read_back_keeps_text(spark, scratch):
     assert "PartitionFilters: [isnotnull(game_name" in only._jdf.queryExecution().executedPlan().toString()
 
 
-def test_whole_load_writes_replace_only_their_loads(spark, scratch):
+def test_new_loads_are_added_without_touching_others(spark, scratch):
     facts = spark.createDataFrame(ROWS, FACT_SCHEMA)
     table = f"{scratch}/facts"
-    store.append_facts(facts, table)
-    again = facts.filter(F.col("date") == "2024-01-02 00:00:00")
-    store.write_loads_whole(again, table)
-    store.write_loads_whole(again, table)
+    store.append_facts(facts.filter(F.col("date") == "2024-01-01 00:00:00"), table)
+    store.append_new_loads(facts.filter(F.col("date") == "2024-01-02 00:00:00"), table)
     assert rows_of_spark(store.read_facts(spark, table)) == rows_of_spark(facts)
 
 

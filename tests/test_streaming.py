@@ -65,10 +65,10 @@ def test_log_ingest_resumes_without_loss_or_repeats(spark, landed):
     lines, src, root = landed
     out, chk = f"{root}/ingest-out", f"{root}/ingest-chk"
     _run_twice(spark, lambda s, o, c: _as_list(log_stream.start_log_ingest(spark, s, o, c, once=True, max_files_per_trigger=1)), src, out, chk)
-    got = rows_of_spark(log_stream.read_batches(spark, out, "facts").select(*parse.log_facts(lines).columns))
+    got = rows_of_spark(log_stream.read_batches(spark, out, "facts", log_stream.FACTS_SCHEMA).select(*parse.log_facts(lines).columns))
     want = rows_of_spark(parse.log_facts(lines))
     assert got == want
-    rejects = rows_of_spark(log_stream.read_batches(spark, out, "rejects").select(*parse.REJECT_COLUMNS))
+    rejects = rows_of_spark(log_stream.read_batches(spark, out, "rejects", log_stream.REJECTS_SCHEMA).select(*parse.REJECT_COLUMNS))
     assert rejects == rows_of_spark(parse.rejected_records(lines, lines.limit(0).select("file", "line_no", "line")).filter("source = 'log'"))
 
 
@@ -114,3 +114,14 @@ def test_flow_pairs_once_both_sides_arrived(spark, landed):
     )
     assert got == rows_of_spark(want)
     assert sum(got.values()) == sum(Counter(rows_of_spark(want)).values())
+
+
+def test_replayed_batch_is_written_once_and_partial_attempts_are_ignored(spark, scratch):
+    df = spark.createDataFrame([("f", 1)], "file string, line_no bigint")
+    folder = f"{scratch}/out/facts/batch_id=0"
+    os.makedirs(f"{folder}/attempt=0-partial")
+    log_stream._write_batch(spark, df, folder)
+    log_stream._write_batch(spark, df, folder)
+    assert len([d for d in os.listdir(folder) if d.startswith("attempt=")]) == 2
+    back = log_stream.read_batches(spark, f"{scratch}/out", "facts", "file string, line_no bigint")
+    assert [tuple(r) for r in back.collect()] == [("f", 1)]

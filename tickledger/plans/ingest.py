@@ -331,7 +331,7 @@ def load_into(
 def resume_into(
     spark: SparkSession, requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, fact_table: str, rejects_table: str
 ) -> DataFrame:
-    """Load the requests whose load the fact table lacks, each load folder written whole; returns failures.
+    """Load the requests whose load the fact table lacks, in one appending job; returns failures.
 
     Run again after a complete run, it writes nothing.
     """
@@ -340,23 +340,25 @@ def resume_into(
     plan = plan_loads(pending, log_lines, tech_lines)
     facts = plan.facts.checkpoint()
     if not facts.isEmpty():
-        store.write_loads_whole(facts, fact_table)
+        store.append_new_loads(facts, fact_table)
         store.write_rejects(plan.rejects, rejects_table)
     return plan.failures
 
 
 def refresh_snapshot(spark: SparkSession, new_facts: DataFrame, snapshot_table: str) -> None:
-    """Upsert per game: replace a game's snapshot rows only when the new facts hold a newer load."""
+    """Upsert per game: add the new facts of a game only when they belong to its newest load.
+
+    A game whose newest request is older than its snapshot keeps the
+    snapshot; a newer load supersedes it for readers of the snapshot table.
+    """
     current = store.read_snapshot(spark, snapshot_table) if _exists(spark, snapshot_table) else store.empty_facts(spark)
-    merged = merge_latest_snapshot(current, new_facts)
-    changed = merged.join(
-        broadcast_if_small(last_update_of(current)), ["game_name", "date"], "left_anti"
-    ).select("game_name").distinct()
-    store.upsert_latest_snapshot(spark, merged.join(broadcast_if_small(changed), "game_name", "left_semi").checkpoint(), snapshot_table)
+    candidates = current.select(*FACT_COLUMNS).unionByName(new_facts.select(*FACT_COLUMNS))
+    newest = broadcast_if_small(last_update_of(candidates))
+    store.upsert_latest_snapshot(spark, new_facts.join(newest, ["game_name", "date"], "left_semi"), snapshot_table)
 
 
 def last_update_of(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("game_name").agg(F.max("date").alias("date"))
+    return facts.select("game_name", "date").distinct().groupBy("game_name").agg(F.max("date").alias("date"))
 
 
 def load_text_run(

@@ -390,7 +390,7 @@ def _log_source(d: str) -> str:
 def streaming_log_ingest(spark: SparkSession, d: str) -> DataFrame:
     out, chk = _stream_dirs(spark, "log-ingest")
     log_stream.start_log_ingest(spark, _log_source(d), out, chk, once=True).awaitTermination()
-    return log_stream.read_batches(spark, out, "facts")
+    return log_stream.read_batches(spark, out, "facts", log_stream.FACTS_SCHEMA)
 
 
 def streaming_flow_balance(spark: SparkSession, d: str) -> DataFrame:

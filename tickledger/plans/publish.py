@@ -78,11 +78,15 @@ def view_row_counts(spark: SparkSession, facts: DataFrame) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, facts: DataFrame, target_dir: str) -> DataFrame:
-    """Write every view as a Parquet table under target_dir, register each as a SQL view, and report sizes."""
+    """Write every view as a Parquet table under target_dir, register each as a SQL view, and report sizes.
+
+    target_dir must not hold the views yet: each table is written once, so
+    publish a new version into a new folder.
+    """
     sizes = []
     for name, view in all_views(facts).items():
         path = f"{target_dir.rstrip('/')}/{name}"
-        view.write.mode("overwrite").parquet(path)
+        view.write.mode("errorifexists").parquet(path)
         table = spark.read.parquet(path)
         table.createOrReplaceTempView(name)
         sizes.append((name, table.count()))

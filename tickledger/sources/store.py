@@ -6,7 +6,8 @@ declared schema, so a game named ``000012`` stays text and ``date`` keeps its
 timestamp. A query filtering on game or load reads only those folders.
 
 One writer per game at a time: a Parquet append is not a transaction for
-concurrent writers of the same partition.
+concurrent writers of the same partition. Writers only ever add files; no
+function here deletes or replaces what is already stored.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.schema import FACT_COLUMNS, FACT_SCHEMA
+from tickledger.session import broadcast_if_small
 
 PARTITION_COLUMNS = ["game_name", "date"]
 
@@ -35,39 +37,31 @@ def append_facts(facts: DataFrame, path: str) -> None:
     _sorted_for_write(facts).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
-def write_loads_whole(facts: DataFrame, path: str) -> None:
-    """Write new loads so that each (game_name, date) folder appears whole or not at all.
+def append_new_loads(facts: DataFrame, path: str) -> None:
+    """Append loads the table does not hold yet, in one job.
 
-    Dynamic partition overwrite stages every touched load folder and moves
-    it into place at commit, leaving all other loads untouched; re-running
-    the same loads after a failure rewrites them instead of doubling them.
+    Spark's commit protocol moves a job's files into place only when the job
+    commits, so a failed run leaves none of these loads visible and a rerun
+    finds them still pending. Nothing already in the table is touched.
     """
-    (
-        _sorted_for_write(facts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    append_facts(facts, path)
 
 
 def upsert_latest_snapshot(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
-    """Replace, per game, the snapshot rows of games present in ``snapshot``; other games stay.
+    """Add, per game, the rows of a newer latest load; other games and older rows stay on disk.
 
-    The snapshot table is partitioned by game only, so dynamic overwrite
-    swaps exactly the folders of games whose latest load changed.
+    The snapshot table is append-only and partitioned like the fact table;
+    :func:`read_snapshot` keeps only each game's newest load, so adding a
+    game's new load replaces it for readers without deleting anything.
     """
-    (
-        snapshot.select(*FACT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("game_name")
-        .parquet(path)
-    )
+    append_facts(snapshot, path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """Per game, the rows of its newest load in the snapshot table."""
+    rows = read_facts(spark, path)
+    newest = rows.select("game_name", "date").distinct().groupBy("game_name").agg(F.max("date").alias("date"))
+    return rows.join(broadcast_if_small(newest), PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

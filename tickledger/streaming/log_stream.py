@@ -10,9 +10,10 @@ disk rather than on the JVM heap.
 
 Exactly-once output:
 
-* facts and rejects are written by ``foreachBatch`` into a folder per batch
-  id with overwrite, so a batch replayed after a failure replaces its own
-  earlier output instead of adding to it;
+* facts and rejects are written by ``foreachBatch`` into a new attempt
+  folder under their batch id; a batch replayed after a failure writes only
+  if no earlier attempt of it committed, and readers take exactly one
+  committed attempt per batch, so nothing is ever deleted or doubled;
 * running counters are written the same way as per-batch partial
   aggregates and merged when read, which needs no second stateful operator
   and keeps every partial table as small as its keys;
@@ -24,6 +25,7 @@ unchanged on a stream.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,12 +77,45 @@ def _start(stream: DataFrame, checkpoint: str, once: bool, sink: Callable) -> St
     return sink(writer)
 
 
+FACTS_SCHEMA = (
+    "file string, line_no bigint, pos int, force string, ig_date string, ig_tick bigint, "
+    "data_type string, data_subtype string, data_name string, value string"
+)
+REJECTS_SCHEMA = "source string, file string, line_no bigint, pos int, token string, reason string"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching pattern + '/attempt=*' that hold a _SUCCESS marker, one (the first) per parent."""
+    glob, fs = _fs(spark, f"{pattern}/attempt=*/_SUCCESS")
+    found = fs.globStatus(glob) or []
+    first: dict[str, str] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().toString()
+        path = attempt.toString()
+        if batch not in first or path < first[batch]:
+            first[batch] = path
+    return sorted(first.values())
+
+
+def _write_batch(spark: SparkSession, df: DataFrame, folder: str) -> None:
+    if not _committed_attempts(spark, folder):
+        df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
 def _per_batch(out: str, build: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
         try:
             for name, df in build(batch).items():
-                df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+                _write_batch(spark, df, f"{out}/{name}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -97,17 +132,20 @@ def start_log_ingest(
         tokens, facts, rejects = log_facts_and_rejects(batch, distinct=False)
         tokens.persist()
         try:
-            facts.write.mode("overwrite").parquet(f"{out}/facts/batch_id={batch_id}")
-            rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+            _write_batch(batch.sparkSession, facts, f"{out}/facts/batch_id={batch_id}")
+            _write_batch(batch.sparkSession, rejects, f"{out}/rejects/batch_id={batch_id}")
         finally:
             tokens.unpersist()
 
     return _start(lines, checkpoint, once, lambda w: w.foreachBatch(write).start())
 
 
-def read_batches(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """Everything a per-batch writer wrote under ``out/name``, without the batch id."""
-    return spark.read.parquet(f"{out}/{name}").drop("batch_id")
+def read_batches(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """Everything a per-batch writer committed under ``out/name``: one attempt per batch."""
+    paths = _committed_attempts(spark, f"{out}/{name}/batch_id=*")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def start_partial_counts(
@@ -138,7 +176,8 @@ def start_reject_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def reject_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, "partials").groupBy("file", "reason").agg(F.sum("rejects").alias("rejects"))
+    partials = read_batches(spark, out, "partials", "file string, reason string, rejects bigint")
+    return partials.groupBy("file", "reason").agg(F.sum("rejects").alias("rejects"))
 
 
 def start_force_clock(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
@@ -152,7 +191,10 @@ def start_force_clock(spark: SparkSession, source: str, out: str, checkpoint: st
 
 
 def force_clock(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, "partials").groupBy("file", "force").agg(
+    partials = read_batches(
+        spark, out, "partials", "file string, force string, latest_tick bigint, lines bigint, last_line_no bigint"
+    )
+    return partials.groupBy("file", "force").agg(
         F.max("latest_tick").alias("latest_tick"), F.sum("lines").alias("lines"), F.max("last_line_no").alias("last_line_no")
     )
 
@@ -182,8 +224,10 @@ def start_arrival_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
 def arrival_counts(spark: SparkSession, out: str) -> DataFrame:
     keys = ["file", "window_start"]
-    rows = read_batches(spark, f"{out}/rows", "partials").groupBy(*keys).agg(F.sum("rows").alias("rows"))
-    lines = read_batches(spark, f"{out}/lines", "partials").groupBy(*keys).agg(F.sum("lines").alias("lines"))
+    rows = read_batches(spark, f"{out}/rows", "partials", "file string, window_start timestamp_ntz, rows bigint")
+    lines = read_batches(spark, f"{out}/lines", "partials", "file string, window_start timestamp_ntz, lines bigint")
+    rows = rows.groupBy(*keys).agg(F.sum("rows").alias("rows"))
+    lines = lines.groupBy(*keys).agg(F.sum("lines").alias("lines"))
     return rows.join(lines, keys, "full").select(
         "file", "window_start", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("lines", F.lit(0)).alias("lines")
     )
