@@ -73,6 +73,7 @@ CASES = {
     "append_facts": (jobs.append_facts, ingest.APPEND_FACTS_SQL),
     "merge_latest_snapshot": (jobs.merge_latest_snapshot, ingest.MERGE_LATEST_SNAPSHOT_SQL),
     "stamp_tech_facts": (jobs.stamp_tech_facts, ingest.STAMP_TECH_FACTS_SQL),
+    "rejects_by_load": (jobs.rejects_by_load, ingest.REJECTS_BY_LOAD_SQL),
     "publish_views": (jobs.publish_views, publish.VIEW_ROW_COUNTS_SQL),
     "prerequisite_closure": (jobs.prerequisite_closure, techgraph.PREREQUISITE_CLOSURE_SQL),
     "prerequisite_cycles": (jobs.prerequisite_cycles, techgraph.PREREQUISITE_CYCLES_SQL),

@@ -12,6 +12,8 @@ from tickledger.operators import parse
 from tickledger.schema import FACT_SCHEMA
 from tickledger.sources import store, textfiles
 
+# Made-up facts: a numeric-looking game name, a name with an accent and a space,
+# a force with a trailing space, a duplicate row, a null and an empty value.
 ROWS = [
     ("2024-01-01 00:00:00", "007", "player", "0:0:1", 60, "SOLID", "INPUT", "a", "1"),
     ("2024-01-01 00:00:00", "007", "player", "0:0:1", 60, "SOLID", "INPUT", "a", "1"),

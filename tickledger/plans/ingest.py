@@ -25,6 +25,7 @@ from tickledger.operators.views import in_latest_load
 from tickledger.operators.parse import (
     LOG_FACTS_SQL,
     LOG_RECORDS_SQL,
+    REJECTED_RECORDS_SQL,
     TECH_FACTS_SQL,
     last_valid_records,
     log_facts,
@@ -171,6 +172,13 @@ def plan_loads(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame)
     )
 
 
+def rejects_by_load(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
+    """Rejected lines and tokens of every loadable request, tagged with request, game and load date."""
+    return plan_loads(requests, log_lines, tech_lines).rejects.select(
+        "request_id", "game_name", "date", "source", "file", "line_no", "pos", "token", "reason"
+    )
+
+
 def ingest_requests(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
     """Facts of every loadable request, as the command-line loader would write them run by run."""
     return plan_loads(requests, log_lines, tech_lines).facts
@@ -298,6 +306,12 @@ SELECT c.* FROM c JOIN (SELECT game_name, max(date) AS date FROM c GROUP BY game
   ON c.game_name = l.game_name AND c.date = l.date
 """
 
+REJECTS_BY_LOAD_SQL = f"""
+WITH ok AS {_loadable_sql(_REQUESTS_SQL)}, r AS ({REJECTED_RECORDS_SQL})
+SELECT ok.request_id, ok.game_name, ok.date, r.source, r.file, r.line_no, r.pos, r.token, r.reason
+FROM ok JOIN r ON (r.source = 'log' AND r.file = ok.log_file) OR (r.source = 'tech' AND r.file = ok.tech_file)
+"""
+
 STAMP_TECH_FACTS_SQL = f"""
 SELECT r.request_id, r.date, r.game_name, s.force, s.ig_date, s.ig_tick, e.data_type, e.data_subtype, e.data_name, e.value
 FROM {_REQUESTS_SQL} r JOIN {_LAST_RECORD_SQL} s ON s.file = r.log_file JOIN ({TECH_FACTS_SQL}) e ON e.file = r.tech_file

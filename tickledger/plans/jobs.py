@@ -313,6 +313,10 @@ def validate_load_requests(spark: SparkSession, d: str) -> DataFrame:
     return ingest.validate_load_requests(_requests(spark, d), _logs(spark, d), _techs(spark, d))
 
 
+def rejects_by_load(spark: SparkSession, d: str) -> DataFrame:
+    return ingest.rejects_by_load(_requests(spark, d), _logs(spark, d), _techs(spark, d))
+
+
 def ingest_requests(spark: SparkSession, d: str) -> DataFrame:
     return ingest.ingest_requests(_requests(spark, d), _logs(spark, d), _techs(spark, d))
 
