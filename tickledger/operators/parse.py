@@ -166,7 +166,7 @@ def _tag_by_windows(df: DataFrame, keep: list[str], vocab: Vocabulary) -> DataFr
     and a window partition is one line.
     """
     token = F.col("token")
-    upto = Window.partitionBy("file", "line_no").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy("line_no", "file").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exploded = df.select(*keep, F.posexplode("tokens").alias("pos", "token"))
     typed = exploded.select(
         "*",

@@ -24,4 +24,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     spreads even the largest file over every partition and leaves the lines
     partitioned by line for the per-line work that follows.
     """
-    return lines.groupBy("file", "line_no").agg(F.any_value("line").alias("line"))
+    # Copies are rare, so combining them before the shuffle would only add a
+    # sort of every line; the lines are shuffled by key first and collapsed
+    # once. line_no leads the key so that sorts compare a number before file
+    # paths that share long prefixes.
+    return (
+        lines.select("file", "line_no", "line")
+        .repartition("line_no", "file")
+        .groupBy("line_no", "file")
+        .agg(F.any_value("line").alias("line"))
+        .select("file", "line_no", "line")
+    )
