@@ -112,11 +112,20 @@ def request_status(requests: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def validate_load_requests(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
-    """Per request: status (missing_log, missing_tech, no_valid_log_line or ok) and whether it merges with another."""
+def requested_summary(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
+    """The checkpointed file summary of the files the requests name."""
     logs = requested_lines(log_lines, requests.select("log_file"))
     techs = requested_lines(tech_lines, requests.select("tech_file"))
-    return request_status(requests, file_summary(logs, techs)).select("request_id", "game_name", "date", "status", "merged")
+    return file_summary(logs, techs)
+
+
+def validate_load_requests(
+    requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
+    """Per request: status (missing_log, missing_tech, no_valid_log_line or ok) and whether it merges with another."""
+    if summary is None:
+        summary = requested_summary(requests, log_lines, tech_lines)
+    return request_status(requests, summary).select("request_id", "game_name", "date", "status", "merged")
 
 
 @dataclass
@@ -135,16 +144,19 @@ def _fails(status: Column) -> Column:
     )
 
 
-def plan_loads(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> LoadPlan:
+def plan_loads(
+    requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, summary: DataFrame | None = None
+) -> LoadPlan:
     """Facts of every loadable request (rejects skipped), their rejects, and the failed requests.
 
-    The lines are read twice: once for the small per-file summary, once for
-    the facts. Requests are joined to facts by file through a broadcast of
-    the loadable requests, so the facts are never shuffled for it.
+    The lines are read twice: once for the small per-file summary (unless
+    one covering the requested files is passed in), once for the facts.
+    Requests are joined to facts by file through a broadcast of the loadable
+    requests, so the facts are never shuffled for it.
     """
     logs = requested_lines(log_lines, requests.select("log_file"))
     techs = requested_lines(tech_lines, requests.select("tech_file"))
-    status = request_status(requests, file_summary(logs, techs))
+    status = request_status(requests, file_summary(logs, techs) if summary is None else summary)
     failures = status.filter(_fails(F.col("status"))).select("request_id", F.col("status").alias("reason"))
     ok = broadcast_if_small(status.filter(~_fails(F.col("status"))))
 
@@ -184,11 +196,14 @@ def ingest_requests(requests: DataFrame, log_lines: DataFrame, tech_lines: DataF
     return plan_loads(requests, log_lines, tech_lines).facts
 
 
-def ingest_run(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, request_id: int) -> DataFrame:
+def ingest_run(
+    requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, request_id: int, summary: DataFrame | None = None
+) -> DataFrame:
     """Facts of one request; raises IngestError, before any line is parsed, when the run cannot load.
 
     The request's two file names filter the line tables at the scan, so
-    only those files are read.
+    only those files are read. ``summary`` may pass a file summary already
+    computed for these tables.
     """
     one = requests.filter(F.col("request_id") == F.lit(request_id)).select("log_file", "tech_file").first()
     if one is None:
@@ -199,7 +214,7 @@ def ingest_run(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame,
         raise IngestError(f"request {request_id} cannot load: missing_log")
     if techs.isEmpty():
         raise IngestError(f"request {request_id} cannot load: missing_tech")
-    plan = plan_loads(requests.filter(F.col("request_id") == F.lit(request_id)), logs, techs)
+    plan = plan_loads(requests.filter(F.col("request_id") == F.lit(request_id)), logs, techs, summary)
     failure = plan.failures.first()
     if failure is not None:
         raise IngestError(f"request {request_id} cannot load: {failure['reason']}")

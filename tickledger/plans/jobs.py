@@ -324,13 +324,15 @@ def ingest_requests(spark: SparkSession, d: str) -> DataFrame:
 def ingest_run(spark: SparkSession, d: str, request_id: int | None = None) -> DataFrame:
     """One request's facts; without request_id, the lowest-numbered request that can load."""
     reqs, logs, techs = _requests(spark, d), _logs(spark, d), _techs(spark, d)
+    summary = None
     if request_id is None:
-        ok = ingest.validate_load_requests(reqs, logs, techs).filter(F.col("status") == "ok")
+        summary = ingest.requested_summary(reqs, logs, techs)
+        ok = ingest.validate_load_requests(reqs, logs, techs, summary).filter(F.col("status") == "ok")
         first = ok.agg(F.min("request_id").alias("r")).first()
         if first is None or first["r"] is None:
             raise ingest.IngestError("no load request can be loaded")
         request_id = first["r"]
-    return ingest.ingest_run(reqs, logs, techs, request_id)
+    return ingest.ingest_run(reqs, logs, techs, request_id, summary)
 
 
 def resume_ingest(spark: SparkSession, d: str) -> DataFrame:
