@@ -311,19 +311,35 @@ def log_token_rejects(tokens: DataFrame) -> DataFrame:
 
 
 def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
-    """Whole-line and token rejects of log lines."""
+    """Whole-line and token rejects of log lines, in one pass over the tagged tokens.
+
+    A rejected line is given one empty token (which no rule acts on), so it
+    flows through the same tagging as the others and leaves as one row with
+    its line reason and no position.
+    """
     headers = log_headers(lines, distinct)
-    whole = headers.filter(F.col("line_reject").isNotNull()).select(
-        F.lit(LOG).alias("source"),
+    prepared = headers.select(
         "file",
         "line_no",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("token"),
-        F.col("line_reject").alias("reason"),
+        "line_reject",
+        F.when(F.col("line_reject").isNull(), F.col("tokens")).otherwise(F.array(F.lit(""))).alias("tokens"),
     )
-    valid = headers.filter(F.col("line_reject").isNull())
-    tokens = _explode_tagged(valid, ["file", "line_no"], [NO_TYPE, PAYLOAD], vocab)
-    return whole.unionByName(log_token_rejects(tokens))
+    tokens = _explode_tagged(prepared, ["file", "line_no", "line_reject"], None, vocab)
+    n = colon_count(F.col("token"))
+    token_reason = (
+        F.when(F.col("kind") == F.lit(NO_TYPE), F.lit("no_type"))
+        .when((F.col("kind") == F.lit(PAYLOAD)) & F.col("data_subtype").isNull(), F.lit("no_subtype"))
+        .when((F.col("kind") == F.lit(PAYLOAD)) & (n >= 2), F.lit("too_many_colons"))
+    )
+    whole = F.col("line_reject").isNotNull()
+    return tokens.select(
+        F.lit(LOG).alias("source"),
+        "file",
+        "line_no",
+        F.when(~whole, F.col("pos")).alias("pos"),
+        F.when(~whole, F.col("token")).alias("token"),
+        F.when(whole, F.col("line_reject")).otherwise(token_reason).alias("reason"),
+    ).filter(F.col("reason").isNotNull())
 
 
 def log_facts_and_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True):
