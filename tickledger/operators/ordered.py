@@ -29,9 +29,21 @@ def floor_div(name: str, width: int) -> Column:
 
 
 def _with_block(df: DataFrame, order: str, width: int) -> DataFrame:
+    return df if _BLK in df.columns else df.withColumn(_BLK, floor_div(order, width))
+
+
+def with_block(df: DataFrame, order: str, width: int = LINE_BLOCK) -> DataFrame:
+    """Adds the block column the helpers use, so that a caller can partition by (group, block) first.
+
+    A frame that arrives hash-partitioned by (group, block) needs no further
+    exchange for the block windows.
+    """
     return df.withColumn(_BLK, floor_div(order, width))
 
 
+BLOCK = _BLK
+
+
 def position_in_order(df: DataFrame, keys: list[str], order: str, out: str, width: int = LINE_BLOCK) -> DataFrame:
     """Adds ``out``: the 0-based position of each row within ``keys`` ordered by ``order``."""
     d = _with_block(df, order, width)

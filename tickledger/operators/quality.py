@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.operators.ordered import LINE_BLOCK, min_after_in_order, position_in_order, previous_in_order
+from tickledger.operators.ordered import (
+    BLOCK,
+    LINE_BLOCK,
+    min_after_in_order,
+    position_in_order,
+    previous_in_order,
+    with_block,
+)
 from tickledger.operators.parse import (
     LOG_FACTS_SQL,
     LOG_RECORDS_SQL,
@@ -21,14 +28,24 @@ from tickledger.operators.parse import (
     tech_headers,
     tagged_log_tokens,
 )
-from tickledger.sources.tables import distinct_lines
 
 GAME_HOUR_TICKS = 216_000
 
 
 def scan_lines(lines: DataFrame, width: int = LINE_BLOCK) -> DataFrame:
-    """Distinct lines with their 0-based position in file order (by line_no)."""
-    return position_in_order(distinct_lines(lines), ["file"], "line_no", "line_index", width).select(
+    """Distinct lines with their 0-based position in file order (by line_no).
+
+    Lines are shuffled once, by (file, block of line numbers): copies
+    collapse there and the position windows run there, with no second
+    exchange of the lines.
+    """
+    blocked = (
+        with_block(lines.select("file", "line_no", "line"), "line_no", width)
+        .repartition("file", BLOCK)
+        .groupBy("file", BLOCK, "line_no")
+        .agg(F.any_value("line").alias("line"))
+    )
+    return position_in_order(blocked, ["file"], "line_no", "line_index", width).select(
         "file", "line_no", "line", "line_index"
     )
 
