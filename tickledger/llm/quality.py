@@ -22,7 +22,7 @@ from tickledger.llm.samples import sample_by_class
 from tickledger.llm.words import NOT_SPACE, Words, hash_words, split_words, text_slices
 
 #: Labelled documents of each class, and unlabelled ones, used in training at most.
-SAMPLE_SIZE = 3000
+SAMPLE_SIZE = 2000
 CUT = 0.5
 ROUNDS = 4
 #: Share of the unlabelled documents that a classifier may label in one round.
@@ -55,7 +55,7 @@ class Features(NamedTuple):
     def take(self, rows: np.ndarray) -> Features:
         """The given rows, in that order."""
         parts = [self.at[self.first[i] : self.first[i + 1]] for i in rows]
-        return Features(np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(int), np.concatenate([np.zeros(0, int), *parts]).astype(int))
+        return Features(np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(int), np.concatenate([np.zeros(0, np.int32), *parts]))
 
     def mean_of(self, weights: np.ndarray) -> np.ndarray:
         """Mean weight of each row's columns; 0 for an empty row."""
@@ -90,19 +90,19 @@ def _metadata_view(data: np.ndarray, bounds: np.ndarray, words: Words, langs: li
         level = np.searchsorted([0.001, 0.005, 0.01, 0.03, 0.06, 0.12, 0.4], share)
         columns.append(2 * NAME_BUCKETS + 24 + 8 * n + level)
     table = np.stack(columns, 1)
-    return Features(np.arange(len(table) + 1) * table.shape[1], table.ravel())
+    return Features(np.arange(len(table) + 1) * table.shape[1], table.ravel().astype(np.int32))
 
 
 def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> Iterator[tuple[Features, Features]]:
     for lo, hi, data, bounds in text_slices(texts):
         words = split_words(data, bounds, NOT_SPACE, lower=False)
-        own = Features(words.first, (words.hash >> np.uint64(48)).astype(int))
+        own = Features(words.first, (words.hash >> np.uint64(48)).astype(np.int32))
         yield own, _metadata_view(data, bounds, words, langs[lo:hi].to_pylist(), sources[lo:hi].to_pylist())
 
 
 def _joined(parts: list[Features]) -> Features:
     sizes = [np.diff(p.first) for p in parts]
-    return Features(np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, int), *sizes]))]).astype(int), np.concatenate([np.zeros(0, int), *(p.at for p in parts)]).astype(int))
+    return Features(np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, int), *sizes]))]).astype(int), np.concatenate([np.zeros(0, np.int32), *(p.at for p in parts)]))
 
 
 def _train(x: Features, y: np.ndarray, n_columns: int) -> np.ndarray:

@@ -26,6 +26,8 @@ from tickledger.llm.words import NOT_SPACE, Words, look_up, split_words, text_sl
 
 BLANK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
+#: Bytes of text whose distinct words are counted together.
+SLICE_BYTES = 4 << 20
 #: Distinct words whose counts a Python worker remembers; beyond, it begins anew.
 REMEMBERED = 4_000_000
 
@@ -137,7 +139,7 @@ def token_counts(text: Column, path: str) -> Column:
         counter = _counter(path)
         for array in texts:
             parts = [np.zeros((2, 0), np.int64)]
-            for _, _, data, bounds in text_slices(array):
+            for _, _, data, bounds in text_slices(array, SLICE_BYTES):
                 words = split_words(data, bounds, NOT_SPACE, lower=False)
                 sums = np.concatenate([[0], np.cumsum(counter.count(words, data))])
                 parts.append(np.stack([np.diff(words.first), sums[words.first[1:]] - sums[words.first[:-1]]]))

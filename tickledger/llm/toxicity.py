@@ -21,7 +21,7 @@ from tickledger.llm.samples import sample_by_class
 from tickledger.llm.words import LETTER_OR_DIGIT, Words, look_up, split_words, text_slices
 
 #: Labelled texts of each class that the classifier is fitted on, at most.
-SAMPLE_SIZE = 3000
+SAMPLE_SIZE = 2000
 CUT = 0.7
 BUCKET_BITS = 16
 DIMENSIONS = 8
