@@ -5,9 +5,9 @@ frequent a shingle is in the corpus, rarest first, and two sets that are similar
 enough must share one of their first shingles. Texts are joined on these only:
 
 1. Equal sets are one text from the start, however many copies there are.
-2. Within the texts that share a first shingle, each is compared with a few
-   chosen ones. In a group of copies that links nearly all of them, at a cost in
-   proportion to the group.
+2. Of the texts that share a first shingle, each is compared with the first one, and
+   then with the nearest of a few drawn by hash. In a group of copies that links
+   nearly all of them, at a cost in proportion to the group.
 3. What is then still apart though it shares a first shingle is compared pair by
    pair, so no link between components is missed.
 
@@ -17,6 +17,7 @@ and each pair is compared once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ _PARTS = 256
 _HASH = np.uint64((1 << 58) - 1)
 #: Longs of 64 bits in a set's mark, by which the suffix filter bounds how much two sets differ.
 MARKS = 4
+#: Texts drawn for each shingle, of which others are compared with the nearest.
+DRAWN = 4
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -70,9 +73,18 @@ def _set_keys(first: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.where(np.diff(first) > 0, mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)), 0).view(np.int64)
 
 
+def _marks(first: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """For each set the bits on which an odd number of its codes fall."""
+    width = 64 * MARKS
+    place = np.repeat(np.arange(len(first) - 1) * width, np.diff(first)) + ((codes >> np.uint64(COUNTER_BITS)) % np.uint64(width)).astype(np.int64)
+    odd = np.bincount(place, minlength=(len(first) - 1) * width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _count_sets(rows: DataFrame, size: int) -> DataFrame:
-    """For (id, value): rows (id, text, n) with each set's key and size, and rows (part, counts) with the counters."""
-    names = ["id", "text", "n", "part", "counts"]
+    """For (id, value): rows (id, text, n, marks) with each set's key, size and marks, and rows (part, counts) with the counters."""
+    names = ["id", "text", "n", "marks", "part", "counts"]
+    kind = pa.list_(pa.int64())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -80,14 +92,15 @@ def _count_sets(rows: DataFrame, size: int) -> DataFrame:
             for lo, hi, data, bounds in text_slices(batch.column(1)):
                 first, codes = shingle_sets(data, bounds, size)
                 counters += np.bincount((codes & np.uint64(len(counters) - 1)).astype(np.int64), minlength=len(counters))
+                marks = pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1) * MARKS, pa.int32()), pa.array(_marks(first, codes)))
                 none = [pa.nulls(hi - lo, pa.int32()), pa.nulls(hi - lo, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(_set_keys(first, codes)), pa.array(np.diff(first)), *none], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(_set_keys(first, codes)), pa.array(np.diff(first)), marks, *none], names)
         if counters.any():
-            parts = [np.minimum(p, 2**32 - 1).astype("<u4").tobytes() for p in np.split(counters, _PARTS)]
-            none = [pa.nulls(_PARTS, pa.int64())] * 3
+            parts = [zlib.compress(np.minimum(p, 2**32 - 1).astype("<u4").tobytes(), 1) for p in np.split(counters, _PARTS)]
+            none = [*([pa.nulls(_PARTS, pa.int64())] * 3), pa.nulls(_PARTS, kind)]
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
 
-    return rows.mapInArrow(count, "id bigint, text bigint, n bigint, part int, counts binary")
+    return rows.mapInArrow(count, "id bigint, text bigint, n bigint, marks array<bigint>, part int, counts binary")
 
 
 def _shingle_order(counted: DataFrame) -> np.ndarray:
@@ -97,7 +110,7 @@ def _shingle_order(counted: DataFrame) -> np.ndarray:
         total = np.zeros((1 << COUNTER_BITS) // _PARTS, np.int64)
         for batch in parts:
             for part in batch.column("counts"):
-                total += np.frombuffer(part.as_buffer(), "<u4")
+                total += np.frombuffer(zlib.decompress(part.as_buffer()), "<u4")
         power = np.minimum(31, np.log2(np.maximum(total, 1))).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([power.tobytes()], pa.binary())], ["part", "powers"])
 
@@ -136,23 +149,20 @@ def _unseen(keys: np.ndarray, n: np.ndarray, seen: set[int]) -> np.ndarray:
     return new
 
 
-def _sets(texts: DataFrame, size: int, order: np.ndarray, known: np.ndarray) -> DataFrame:
-    """(text, marks, codes) of the texts in a key filter; marks hold how many codes, even or odd, fall on each bit."""
+def _sets(texts: DataFrame, size: int, known: np.ndarray) -> DataFrame:
+    """(text, codes) of the texts in a key filter; copies in a task count once."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for _, _, data, bounds in text_slices(batch.column(0)):
-                first, codes = shingle_sets(data, bounds, size, order)
+                first, codes = shingle_sets(data, bounds, size)
                 keys = _set_keys(first, codes)
                 rows = np.flatnonzero(_unseen(keys, np.diff(first) * may_hold(known, keys), seen))
-                sets = [codes[first[i] : first[i + 1]] for i in rows]
-                bits = [np.bincount(((s >> np.uint64(COUNTER_BITS)) % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1 for s in sets]
-                marks = [np.packbits(b.astype(np.uint8)).view(np.int64) for b in bits]
-                columns = [pa.array(keys[rows]), pa.array(marks, pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["text", "marks", "codes"])
+                sets = [codes[first[i] : first[i + 1]].tobytes() for i in rows]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[rows]), pa.array(sets, pa.binary())], ["text", "codes"])
 
-    return texts.mapInArrow(take, "text bigint, marks array<bigint>, codes binary").dropDuplicates(["text"])
+    return texts.mapInArrow(take, "text bigint, codes binary")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -162,15 +172,20 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= percent * F.greatest(n, m)) & (common * (100 + percent) >= percent * (n + m))
 
 
-def _marks_allow(a: str, b: str, percent: int) -> Column:
-    """Suffix filter: the sets differ in at least as many codes as their marks in bits."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum(F.bit_count(F.col(f"{a}.marks")[k].bitwiseXOR(F.col(f"{b}.marks")[k])) for k in range(MARKS))
-    return apart * (100 + percent) <= (100 - percent) * (n + m)
+def _apart(a: str, b: str) -> Column:
+    """Number of codes in which two sets differ at least: the bits in which their marks differ."""
+    return sum(F.bit_count(F.col(f"{a}.marks")[k].bitwiseXOR(F.col(f"{b}.marks")[k])) for k in range(MARKS))
+
 
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """All filters; the suffix filter bounds how far two similar sets may be apart."""
+    return _may_link(a, b, percent) & (_apart(a, b) * (100 + percent) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")))
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose sets are similar enough."""
+
+def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) whose sets are similar enough; only their sets are shuffled."""
+    pairs = pairs.checkpoint()
+    sets = _sets(texts, size, key_filter(pairs.select(F.explode(F.array("a", "b")).alias("text")), "text"))
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -183,7 +198,41 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("text").alias("a"), F.col("codes").alias("left"))
     right = sets.select(F.col("text").alias("b"), F.col("codes").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b").distinct()
+
+
+def _divided(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows (shingle, root, of) of the shingles whose texts are not all in one component yet."""
+    alike = Window.partitionBy("shingle")
+    rows = shared.join(roots, F.col("of.text") == F.col("node"), "left").select("shingle", F.coalesce("root", "of.text").alias("root"), "of")
+    return rows.withColumn("low", F.min("root").over(alike)).withColumn("high", F.max("root").over(alike)).where("low <> high").select("shingle", "root", "of")
+
+
+def _drawn(n: int) -> Column:
+    """The n-th of several rows drawn by hash from those with the same shingle, as (root, of)."""
+    draw = F.struct(F.xxhash64("shingle", "of.text", F.lit(n)).alias("by"), "root", "of")
+    return F.min(draw).over(Window.partitionBy("shingle"))
+
+
+def _nearest_pairs(divided: DataFrame, percent: int) -> DataFrame:
+    """For each text the nearest by marks of some drawn ones in other components, as pairs (a, b)."""
+    drawn = divided.withColumn("drawn", F.array(*[_drawn(n) for n in range(DRAWN)]))
+    met = drawn.select("root", F.col("of").alias("x"), F.explode("drawn").alias("y")).select("root", "x", F.col("y.root").alias("other"), F.col("y.of").alias("y"))
+    met = met.where((F.col("root") != F.col("other")) & _may_be_similar("x", "y", percent))
+    nearest = met.groupBy(F.col("x.text").alias("x")).agg(F.min(F.struct(_apart("x", "y").alias("apart"), F.col("y.text").alias("y")))["y"].alias("y"))
+    return nearest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _all_pairs(divided: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that share a first shingle, pass the filters and lie in different components.
+
+    Most texts of a shingle are in one component; pairs within that are never formed.
+    """
+    rows = divided.withColumn("main", _drawn(0)["root"]).checkpoint()
+    x, y = (rows.select("shingle", F.col("root").alias(f"{name}_root"), F.col("main").alias(f"{name}_main"), F.col("of").alias(name)) for name in ("x", "y"))
+    pairs = x.where("x_root <> x_main").join(y, "shingle").where("x_root <> y_root and (y_root = y_main or x.text < y.text)")
+    pairs = pairs.where(_may_be_similar("x", "y", percent))
+    return pairs.select(F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b")).distinct()
 
 
 def link_similar(docs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
@@ -198,36 +247,29 @@ def link_similar(docs: DataFrame, id_column: str, text_column: str, size: int, p
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("value"))
     texts = rows.select("value")
     counted = _count_sets(rows, size).checkpoint()
-    order = _shingle_order(counted)
+    own = counted.where(F.col("part").isNull()).select("id", "text", F.col("n").alias("n_shingles"), "marks")
+    marks = own.groupBy("text").agg(F.first("marks").alias("marks"))
 
     alike = Window.partitionBy("shingle")
-    chosen = [F.min(F.struct(key.alias("by"), "text", "n", "place")).over(alike) for key in (F.col("text"), -F.col("text"), F.col("text").bitwiseXOR(F.col("shingle")))]
-    first = _first_shingles(texts, size, percent, order)
-    shared = first.withColumn("chosen", F.array(*chosen)).where(F.col("chosen")[0]["text"] != F.col("chosen")[1]["text"]).checkpoint()
-    sets = _sets(texts, size, order, key_filter(shared, "text")).checkpoint()
-    marked = sets.select("text", "marks")
-
-    stars = shared.select(F.struct("text", "n", "place").alias("x"), F.explode("chosen").alias("y")).where(F.col("x.text") != F.col("y.text"))
-    stars = stars.where(_may_link("x", "y", percent)).select(F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b")).distinct()
-    near = _links(stars, sets, percent).checkpoint()
-
-    roots = connected_components(near)
-    rest = shared.select("shingle", "text", "n", "place").distinct().join(roots, F.col("text") == F.col("node"), "left")
-    rest = rest.withColumn("root", F.coalesce("root", "text")).withColumn("main", F.min(F.struct("text", "root")).over(alike)["root"])
-    apart = rest.withColumn("more", F.min("root").over(alike) != F.max("root").over(alike)).where("more").join(marked, "text")
-    apart = apart.select("shingle", "root", "main", F.struct("text", "n", "place", "marks").alias("of")).checkpoint()
-    x, y = (apart.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in ("root", "main")), F.col("of").alias(name)) for name in ("x", "y"))
-    pairs = x.where("x_root <> x_main").join(y, "shingle").where("x_root <> y_root and (y_root = y_main or x.text < y.text)")
-    pairs = pairs.where(_may_link("x", "y", percent) & _marks_allow("x", "y", percent))
-    pairs = pairs.select(F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b")).distinct()
-    roots = connected_components(near.union(_links(pairs, sets, percent)))
+    first = _first_shingles(texts, size, percent, _shingle_order(counted)).repartition("shingle")
+    several = first.withColumn("low", F.min("text").over(alike)).withColumn("high", F.max("text").over(alike)).where("low <> high")
+    shared = several.select("shingle", "text", "n", "place").distinct().join(marks, "text")
+    shared = shared.select("shingle", F.struct("text", "n", "place", "marks").alias("of")).checkpoint()
+
+    stars = shared.select(F.col("of").alias("x"), F.min("of").over(alike).alias("y")).where(F.col("x.text") != F.col("y.text"))
+    stars = stars.where(_may_be_similar("x", "y", percent)).groupBy(F.col("x.text").alias("b")).agg(F.min("y.text").alias("a"))
+    links = _links(stars, texts, size, percent).checkpoint()
+    for pairs in (_nearest_pairs, _all_pairs):
+        divided = _divided(shared, connected_components(links))
+        links = links.union(_links(pairs(divided, percent), texts, size, percent)).checkpoint()
+    roots = connected_components(links)
 
-    own = counted.where(F.col("part").isNull()).select("id", "text", F.col("n").alias("n_shingles"))
     lowest = own.where("n_shingles > 0").groupBy("text").agg(F.min("id").alias("id"))
     lowest = lowest.join(roots, F.col("text") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text"))
     smallest = lowest.groupBy("root").agg(F.min("id").alias("component"))
     members = lowest.select("text", "root").join(smallest, "root").select("text", "component")
-    return own.join(members, "text", "left").select("id", "text", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component"))
+    linked = own.join(members, "text", "left")
+    return linked.select("id", "text", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component"))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
