@@ -31,7 +31,7 @@ from tickledger.llm.words import NOT_SPACE, mixed, split_words, text_slices
 
 #: Counters of shingle frequency; a shingle is counted by its hash's last bits.
 #: They only set the order of shingles: any order gives the same links.
-COUNTER_BITS = 20
+COUNTER_BITS = 22
 _PARTS = 256
 _HASH = np.uint64((1 << 58) - 1)
 #: Longs of 64 bits in a set's mark, by which the suffix filter bounds how much two sets differ.
@@ -73,34 +73,37 @@ def _set_keys(first: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.where(np.diff(first) > 0, mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)), 0).view(np.int64)
 
 
-def _marks(first: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """For each set the bits on which an odd number of its codes fall."""
-    width = 64 * MARKS
-    place = np.repeat(np.arange(len(first) - 1) * width, np.diff(first)) + ((codes >> np.uint64(COUNTER_BITS)) % np.uint64(width)).astype(np.int64)
-    odd = np.bincount(place, minlength=(len(first) - 1) * width) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _marks(first: np.ndarray, codes: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """For each set its width in bits, set where an odd number of its codes fall; as bytes, one set after the other."""
+    begin = np.cumsum(width) - width
+    n = np.diff(first)
+    place = np.repeat(begin, n) + ((codes >> np.uint64(COUNTER_BITS)).astype(np.int64) & (np.repeat(width, n) - 1))
+    return np.packbits((np.bincount(place, minlength=width.sum()) & 1).astype(np.uint8))
 
 
 def _count_sets(rows: DataFrame, size: int) -> DataFrame:
-    """For (id, value): rows (id, text, n, marks) with each set's key, size and marks, and rows (part, counts) with the counters."""
-    names = ["id", "text", "n", "marks", "part", "counts"]
-    kind = pa.list_(pa.int64())
+    """For (id, value): rows (id, text, n, marks, fine) with each set's key, size and marks of fixed and of its own width, and rows (part, counts) with the counters."""
+    names = ["id", "text", "n", "marks", "fine", "part", "counts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for lo, hi, data, bounds in text_slices(batch.column(1)):
                 first, codes = shingle_sets(data, bounds, size)
-                counters += np.bincount((codes & np.uint64(len(counters) - 1)).astype(np.int64), minlength=len(counters))
-                marks = pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1) * MARKS, pa.int32()), pa.array(_marks(first, codes)))
+                np.add.at(counters, (codes & np.uint64(len(counters) - 1)).astype(np.int64), 1)
+                n = np.diff(first)
+                marks = _marks(first, codes, np.full(len(n), 64 * MARKS)).view(np.int64)
+                width = 2 << np.ceil(np.log2(np.maximum(n, 32 * MARKS))).astype(np.int64)
+                fine, ends = _marks(first, codes, width).tobytes(), np.concatenate([[0], np.cumsum(width // 8)]).astype(np.int32)
+                both = [pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * MARKS, pa.int32()), pa.array(marks)), pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(fine)])]
                 none = [pa.nulls(hi - lo, pa.int32()), pa.nulls(hi - lo, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(_set_keys(first, codes)), pa.array(np.diff(first)), marks, *none], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(_set_keys(first, codes)), pa.array(n), *both, *none], names)
         if counters.any():
             parts = [zlib.compress(np.minimum(p, 2**32 - 1).astype("<u4").tobytes(), 1) for p in np.split(counters, _PARTS)]
-            none = [*([pa.nulls(_PARTS, pa.int64())] * 3), pa.nulls(_PARTS, kind)]
+            none = [*([pa.nulls(_PARTS, pa.int64())] * 3), pa.nulls(_PARTS, pa.list_(pa.int64())), pa.nulls(_PARTS, pa.binary())]
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
 
-    return rows.mapInArrow(count, "id bigint, text bigint, n bigint, marks array<bigint>, part int, counts binary")
+    return rows.mapInArrow(count, "id bigint, text bigint, n bigint, marks array<bigint>, fine binary, part int, counts binary")
 
 
 def _shingle_order(counted: DataFrame) -> np.ndarray:
@@ -182,9 +185,26 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return _may_link(a, b, percent) & (_apart(a, b) * (100 + percent) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose sets are similar enough; only their sets are shuffled."""
-    pairs = pairs.checkpoint()
+def _bits_apart(a: pa.Scalar, b: pa.Scalar) -> int:
+    """Bits in which two sets' fine marks differ; the wider one is folded, which keeps odd and even."""
+    a, b = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _links(pairs: DataFrame, known: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) whose sets are similar enough.
+
+    Fine marks (text, n, fine) sort out most others; only the rest's sets are shuffled.
+    """
+
+    @F.arrow_udf("boolean")
+    def near(n: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([(100 + percent) * _bits_apart(a, b) <= (100 - percent) * m for m, a, b in zip(n.to_pylist(), left, right, strict=True)], pa.bool_())
+
+    left, right = (known.select(F.col("text").alias(c), F.col("n").alias(f"n_{c}"), F.col("fine").alias(f"fine_{c}")) for c in ("a", "b"))
+    pairs = pairs.join(left, "a").join(right, "b").where(near(F.col("n_a") + F.col("n_b"), "fine_a", "fine_b")).select("a", "b").checkpoint()
     sets = _sets(texts, size, key_filter(pairs.select(F.explode(F.array("a", "b")).alias("text")), "text"))
 
     @F.arrow_udf("boolean")
@@ -247,28 +267,28 @@ def link_similar(docs: DataFrame, id_column: str, text_column: str, size: int, p
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("value"))
     texts = rows.select("value")
     counted = _count_sets(rows, size).checkpoint()
-    own = counted.where(F.col("part").isNull()).select("id", "text", F.col("n").alias("n_shingles"), "marks")
-    marks = own.groupBy("text").agg(F.first("marks").alias("marks"))
+    own = counted.where(F.col("part").isNull()).select("id", "text", F.col("n").alias("n_shingles"), "marks", "fine")
+    known = own.groupBy("text").agg(F.first("n_shingles").alias("n"), F.first("marks").alias("marks"), F.first("fine").alias("fine")).checkpoint()
 
     alike = Window.partitionBy("shingle")
     first = _first_shingles(texts, size, percent, _shingle_order(counted)).repartition("shingle")
     several = first.withColumn("low", F.min("text").over(alike)).withColumn("high", F.max("text").over(alike)).where("low <> high")
-    shared = several.select("shingle", "text", "n", "place").distinct().join(marks, "text")
+    shared = several.select("shingle", "text", "n", "place").distinct().join(known.select("text", "marks"), "text")
     shared = shared.select("shingle", F.struct("text", "n", "place", "marks").alias("of")).checkpoint()
 
     stars = shared.select(F.col("of").alias("x"), F.min("of").over(alike).alias("y")).where(F.col("x.text") != F.col("y.text"))
     stars = stars.where(_may_be_similar("x", "y", percent)).groupBy(F.col("x.text").alias("b")).agg(F.min("y.text").alias("a"))
-    links = _links(stars, texts, size, percent).checkpoint()
+    links = _links(stars, known, texts, size, percent).checkpoint()
     for pairs in (_nearest_pairs, _all_pairs):
         divided = _divided(shared, connected_components(links))
-        links = links.union(_links(pairs(divided, percent), texts, size, percent)).checkpoint()
+        links = links.union(_links(pairs(divided, percent), known, texts, size, percent)).checkpoint()
     roots = connected_components(links)
 
     lowest = own.where("n_shingles > 0").groupBy("text").agg(F.min("id").alias("id"))
     lowest = lowest.join(roots, F.col("text") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text"))
     smallest = lowest.groupBy("root").agg(F.min("id").alias("component"))
     members = lowest.select("text", "root").join(smallest, "root").select("text", "component")
-    linked = own.join(members, "text", "left")
+    linked = own.select("id", "text", "n_shingles").join(members, "text", "left")
     return linked.select("id", "text", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component"))
 
 
