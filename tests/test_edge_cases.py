@@ -73,7 +73,9 @@ CLOCKS = [
     ("00:00:01.0.0: ", None, None),
     ("", None, None),
     ("٣:00:00.00: ", None, None),
-    ("1234567890123:0:0.0ab", None, None),
+    ("1234567890123:0:0.0ab", "1234567890123:0:0", 266666664266568000),
+        ("00:00:01.123456789012345678901234567890: ", "0:0:1", 60),
+        ("99999999999999999:0:0.0ab", None, None),
 ]
 
 
@@ -121,3 +123,25 @@ def test_number_reading(spark, text, value, clean):
     df = spark.createDataFrame([(text,)], "v string")
     row = df.select(number(F.col("v")).alias("n"), is_clean_number(F.col("v")).alias("c")).collect()[0]
     assert row.n == value and row.c == clean
+
+
+def test_load_date_ignores_the_session_time_zone(spark):
+    from tickledger.plans.ingest import with_load_date
+
+    # Half past two does not exist on this day in New York.
+    rows = spark.sql("SELECT 1L request_id, 'g' game_name, timestamp_ntz'2024-03-10 02:30:00' requested_at, 'a' log_file, 'b' tech_file")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert with_load_date(rows).first()["date"] == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_gift_under_two_spellings_counts_once(spark):
+    from tickledger.operators.research import unlock_counts
+    from tickledger.schema import FACT_SCHEMA
+
+    rows = [("2024-01-01 00:00:00", "g", "p", "0:0:1", 60, "UNLOCKED", kind, "armor", "coin") for kind in ("GIVEN_ITEM", "ITEM_GIVEN")]
+    counts = unlock_counts(spark.createDataFrame(rows, FACT_SCHEMA)).first()
+    assert (counts["gifts"], counts["total"]) == (1, 2)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
@@ -32,23 +34,23 @@ def test_append_and_read_back_keeps_text(spark, scratch):
     store.append_facts(facts.limit(1), table)
     assert store.read_facts(spark, table).count() == len(ROWS) + 1
     only = store.read_facts(spark, table).filter(F.col("game_name") == "007")
-    assert "PartitionFilters: [isnotnull(game_name" in only._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*game_name[^\]]*007", only._jdf.queryExecution().executedPlan().toString())
 
 
 def test_new_loads_are_added_without_touching_others(spark, scratch):
     facts = spark.createDataFrame(ROWS, FACT_SCHEMA)
     table = f"{scratch}/facts"
     store.append_facts(facts.filter(F.col("date") == "2024-01-01 00:00:00"), table)
-    store.append_new_loads(facts.filter(F.col("date") == "2024-01-02 00:00:00"), table)
+    store.append_facts(facts.filter(F.col("date") == "2024-01-02 00:00:00"), table)
     assert rows_of_spark(store.read_facts(spark, table)) == rows_of_spark(facts)
 
 
 def test_snapshot_upsert_touches_only_new_games(spark, scratch):
     facts = spark.createDataFrame(ROWS, FACT_SCHEMA)
     snap = f"{scratch}/snapshot"
-    store.upsert_latest_snapshot(spark, facts, snap)
+    store.append_facts(facts, snap)
     newer = spark.createDataFrame([("2024-02-01 00:00:00", "007", "p", "0:0:3", 180, "SOLID", "INPUT", "c", "3")], FACT_SCHEMA)
-    store.upsert_latest_snapshot(spark, newer, snap)
+    store.append_facts(newer, snap)
     back = store.read_snapshot(spark, snap)
     assert sorted(r.game_name for r in back.collect()) == ["007", "fábrica depot"]
 
@@ -126,3 +128,39 @@ def test_refresh_snapshot_keeps_older_games(spark, scratch):
     older = spark.createDataFrame([("2023-01-01 00:00:00", "007", "p", "0:0:3", 180, "SOLID", "INPUT", "c", "3")], FACT_SCHEMA)
     ingest.refresh_snapshot(spark, older, snap)
     assert rows_of_spark(store.read_snapshot(spark, snap)) == rows_of_spark(ingest.merge_latest_snapshot(first, older))
+
+
+def test_interrupted_run_is_invisible_and_loaded_again(spark, scratch):
+    from tests.test_golden import log_table, request_table, tech_table
+    from tickledger.plans import ingest
+
+    logs, techs = log_table(spark, LOG), tech_table(spark, TECH)
+    reqs = request_table(spark, [(1, "demo", "2024-01-01 00:00:00", "saves/demo/history.log", "tech/demo.txt")])
+    table, rejects = f"{scratch}/facts", f"{scratch}/rejects"
+    # Files of a run that stopped before its commit.
+    spark.createDataFrame(ROWS, FACT_SCHEMA).withColumn("run", F.lit("stopped")).write.partitionBy("run", "game_name", "date").parquet(table)
+    assert store.read_facts(spark, table).count() == 0
+    ingest.resume_into(spark, reqs, logs, techs, table, rejects)
+    assert store.read_facts(spark, table).count() == 20
+    assert store.read_rejects(spark, rejects, table).count() == 1
+
+
+def test_repeated_refresh_and_empty_game_name(spark, scratch):
+    from tickledger.plans import ingest
+
+    facts = spark.createDataFrame([*ROWS, ("2024-01-01 00:00:00", "", "p", "0:0:1", 60, "SOLID", "INPUT", "a", "1")], FACT_SCHEMA)
+    snap = f"{scratch}/snap"
+    ingest.refresh_snapshot(spark, facts, snap)
+    before = rows_of_spark(store.read_snapshot(spark, snap))
+    ingest.refresh_snapshot(spark, facts, snap)
+    assert rows_of_spark(store.read_snapshot(spark, snap)) == before
+    assert store.read_facts(spark, snap).where("game_name = ''").count() == 1
+
+
+def test_strict_load_names_missing_file(spark, scratch):
+    from tests.test_golden import log_table, request_table, tech_table
+    from tickledger.plans import ingest
+
+    reqs = request_table(spark, [(1, "demo", "2024-01-01 00:00:00", "saves/none.log", "tech/demo.txt")])
+    with pytest.raises(ingest.IngestError, match="missing_log"):
+        ingest.load_into(reqs, log_table(spark, LOG), tech_table(spark, TECH), f"{scratch}/f", f"{scratch}/r")

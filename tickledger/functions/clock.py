@@ -4,9 +4,8 @@ The clock field is ``h:m:s.t`` followed by two arbitrary characters. Each part
 is ASCII digits with an optional sign and optional surrounding white space;
 no range is checked and ``t`` is read but does not count. A game second is 60
 ticks, so ``ig_tick = h*216000 + m*3600 + s*60``; ``ig_date`` is ``h:m:s`` as
-plain integers. An unreadable clock gives nulls. A part may carry any
-number of leading zeros but at most twelve further digits, so that a tick
-always fits a bigint; longer numbers count as unreadable.
+plain integers. Parts may have any length. A clock whose tick does not fit a
+bigint is unreadable, as is one of another form; both give nulls.
 
 The check is one regular expression, so a filter on validity reads nothing
 else; the numbers come from one split, since the expression has already
@@ -22,18 +21,22 @@ TICKS_PER_SECOND = 60
 TICKS_PER_MINUTE = 60 * TICKS_PER_SECOND
 TICKS_PER_HOUR = 60 * TICKS_PER_MINUTE
 
-_PART = f"{WS}*[+-]?0*[0-9]{{1,12}}{WS}*"
+_PART = f"{WS}*[+-]?[0-9]+{WS}*"
 CLOCK_RE = f"^{_PART}:{_PART}:{_PART}[.]{_PART}\\z"
 
 
 def clock_parts(clock_field: Column) -> Column:
     """array(h, m, s) as bigints when the clock is readable, else null."""
     body = F.left(clock_field, F.length(clock_field) - F.lit(2))
-    parts = F.split(body, "[:.]", -1)
-    return F.when(
-        F.coalesce(body.rlike(CLOCK_RE), F.lit(False)),
-        F.array(*(F.get(parts, i).try_cast("bigint") for i in range(3))),
-    )
+    fields = F.split(body, "[:.]", -1)
+    parts = F.array(*(F.get(fields, i).try_cast("bigint") for i in range(3)))
+    return F.when(F.coalesce(body.rlike(CLOCK_RE), F.lit(False)) & _tick(parts).isNotNull(), parts)
+
+
+def _tick(parts: Column) -> Column:
+    """Game tick of array(h, m, s); null if a part is null or the tick does not fit a bigint."""
+    h, m, s = (F.try_multiply(F.get(parts, i), F.lit(n)) for i, n in enumerate((TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND)))
+    return F.try_add(F.try_add(h, m), s)
 
 
 def clock_of_parts(parts: Column) -> Column:
@@ -41,10 +44,5 @@ def clock_of_parts(parts: Column) -> Column:
     h, m, s = (F.get(parts, i) for i in range(3))
     return F.struct(
         F.when(parts.isNotNull(), F.concat_ws(":", h.cast("string"), m.cast("string"), s.cast("string"))).alias("ig_date"),
-        (h * TICKS_PER_HOUR + m * TICKS_PER_MINUTE + s * TICKS_PER_SECOND).alias("ig_tick"),
+        _tick(parts).alias("ig_tick"),
     )
-
-
-def parse_clock(clock_field: Column) -> Column:
-    """struct(ig_date string, ig_tick bigint); both null when the clock is unreadable."""
-    return clock_of_parts(clock_parts(clock_field))

@@ -410,13 +410,14 @@ def last_valid_records(lines: DataFrame) -> DataFrame:
 # section carried forward by last_value(... IGNORE NULLS) windows.
 
 _WS_SQL = "[\\t\\n\\x0B\\f\\r ]"
-_PART_SQL = f"{_WS_SQL}*([+-]?0*[0-9]{{1,12}}){_WS_SQL}*"
+_PART_SQL = f"{_WS_SQL}*([+-]?[0-9]+){_WS_SQL}*"
 CLOCK_PATTERN_SQL = f"^{_PART_SQL}:{_PART_SQL}:{_PART_SQL}[.]{_PART_SQL}$"
 
 LOG_HEADERS_SQL = f"""
 SELECT file, line_no, f, nf,
-       CASE WHEN ok THEN h END AS h, CASE WHEN ok THEN m END AS m, CASE WHEN ok THEN s END AS s
-FROM (
+       CASE WHEN fits THEN h END AS h, CASE WHEN fits THEN m END AS m, CASE WHEN fits THEN s END AS s
+FROM (SELECT *, ok AND CAST(h AS HUGEINT) * 216000 + CAST(m AS HUGEINT) * 3600 + CAST(s AS HUGEINT) * 60
+             BETWEEN -9223372036854775808 AND 9223372036854775807 AS fits FROM (
   SELECT file, line_no, f, len(f) AS nf,
          regexp_matches(body, '{CLOCK_PATTERN_SQL}') AS ok,
          TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 1) AS BIGINT) AS h,
@@ -427,7 +428,7 @@ FROM (
            CASE WHEN length(f[1]) >= 2 THEN substr(f[1], 1, length(f[1]) - 2) ELSE '' END AS body
     FROM (SELECT file, line_no, string_split(line, ';') AS f FROM (SELECT DISTINCT file, line_no, line FROM log_lines))
   )
-)
+))
 """
 
 GAME_CLOCK_SQL = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.numbers import number, number_sql
@@ -89,6 +89,11 @@ def unlock_sources(facts: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_values(kind: Column) -> Column:
+    """Number of distinct things of a kind; one granted under two spellings of the kind counts once."""
+    return F.size(F.collect_set(F.when(kind, F.col("value")))).cast("long")
+
+
 def unlock_counts(facts: DataFrame) -> DataFrame:
     """Per research, distinct things granted of each unlock kind, one column per kind."""
     pairs = _grants(facts).select(
@@ -96,8 +101,8 @@ def unlock_counts(facts: DataFrame) -> DataFrame:
     ).distinct()
     known = [s for subs in UNLOCK_KIND_COLUMNS.values() for s in subs]
     return pairs.groupBy("game_name", "research").agg(
-        *[F.count_if(F.col("data_subtype").isin(list(subs))).alias(name) for name, subs in UNLOCK_KIND_COLUMNS.items()],
-        F.count_if(~F.col("data_subtype").isin(known)).alias("other_kinds"),
+        *[_distinct_values(F.col("data_subtype").isin(list(subs))).alias(name) for name, subs in UNLOCK_KIND_COLUMNS.items()],
+        _distinct_values(~F.col("data_subtype").isin(known)).alias("other_kinds"),
         F.count(F.lit(1)).alias("total"),
     )
 
@@ -187,14 +192,14 @@ GROUP BY game_name, data_subtype, value
 
 UNLOCK_COUNTS_SQL = f"""
 SELECT game_name, data_name AS research,
-       COUNT(*) FILTER (WHERE data_subtype = 'RECIPE') AS recipes,
-       COUNT(*) FILTER (WHERE data_subtype = 'SOLID') AS items,
-       COUNT(*) FILTER (WHERE data_subtype = 'FLUID') AS fluids,
-       COUNT(*) FILTER (WHERE data_subtype IN ('GIVEN_ITEM', 'ITEM_GIVEN')) AS gifts,
-       COUNT(*) FILTER (WHERE data_subtype = 'TURRET_ATTACK') AS turret_attack,
-       COUNT(*) FILTER (WHERE data_subtype = 'GUN_SPEED') AS gun_speed,
-       COUNT(*) FILTER (WHERE data_subtype = 'OTHERS') AS others,
-       COUNT(*) FILTER (WHERE data_subtype NOT IN ('RECIPE','SOLID','FLUID','GIVEN_ITEM','ITEM_GIVEN','TURRET_ATTACK','GUN_SPEED','OTHERS')) AS other_kinds,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype = 'RECIPE') AS recipes,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype = 'SOLID') AS items,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype = 'FLUID') AS fluids,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype IN ('GIVEN_ITEM', 'ITEM_GIVEN')) AS gifts,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype = 'TURRET_ATTACK') AS turret_attack,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype = 'GUN_SPEED') AS gun_speed,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype = 'OTHERS') AS others,
+       COUNT(DISTINCT value) FILTER (WHERE data_subtype NOT IN ('RECIPE','SOLID','FLUID','GIVEN_ITEM','ITEM_GIVEN','TURRET_ATTACK','GUN_SPEED','OTHERS')) AS other_kinds,
        COUNT(*) AS total
 FROM (SELECT DISTINCT game_name, data_name, data_subtype, value FROM {_LATEST_SQL}
       WHERE data_type = 'UNLOCKED' AND value IS NOT NULL)

@@ -21,7 +21,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.operators.views import in_latest_load
+from tickledger.operators.views import in_latest_load, last_update
 from tickledger.operators.parse import (
     LOG_FACTS_SQL,
     LOG_RECORDS_SQL,
@@ -32,7 +32,7 @@ from tickledger.operators.parse import (
     rejected_records,
     tech_facts,
 )
-from tickledger.schema import FACT_COLUMNS, LOAD_DATE_FORMAT, LOAD_REQUESTS_SCHEMA
+from tickledger.schema import FACT_COLUMNS, LOAD_REQUESTS_SCHEMA
 from tickledger.session import broadcast_if_small
 from tickledger.sources import store, textfiles
 
@@ -48,7 +48,7 @@ def with_load_date(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
         "game_name",
-        F.date_format("requested_at", LOAD_DATE_FORMAT).alias("date"),
+        F.left(F.col("requested_at").cast("timestamp_ntz").cast("string"), F.lit(19)).alias("date"),
         "log_file",
         "tech_file",
     )
@@ -135,6 +135,7 @@ class LoadPlan:
     facts: DataFrame
     rejects: DataFrame
     failures: DataFrame
+    loads: DataFrame
 
 
 def _fails(status: Column) -> Column:
@@ -181,6 +182,7 @@ def plan_loads(
         facts=log_part.unionByName(tech_part),
         rejects=log_rej.unionByName(tech_rej),
         failures=failures,
+        loads=ok.select("game_name", "date").distinct(),
     )
 
 
@@ -347,47 +349,58 @@ def load_into(
     payload without subtype, or any failed request, raises before anything
     is written. With ``'skip'`` rejected input is left out and reported.
     """
+    if on_error not in (STRICT, SKIP):
+        raise ValueError(f"on_error must be {STRICT!r} or {SKIP!r}")
+    if on_error == STRICT:
+        require_files(requests, log_lines, tech_lines)
     plan = plan_loads(requests, log_lines, tech_lines)
     if on_error == STRICT:
         strict_check(plan)
-    elif on_error != SKIP:
-        raise ValueError(f"on_error must be {STRICT!r} or {SKIP!r}")
-    store.append_facts(plan.facts, fact_table)
-    store.write_rejects(plan.rejects, rejects_table)
+    store.write_run(plan.facts, fact_table, plan.rejects, rejects_table, plan.loads)
     return plan.failures
 
 
+def require_files(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> None:
+    """Raise, before any line is parsed, when a request names a file that has no lines."""
+    for lines, name, reason in ((log_lines, "log_file", "missing_log"), (tech_lines, "tech_file", "missing_tech")):
+        missing = requests.join(lines.select(F.col("file").alias(name)).distinct(), name, "left_anti").first()
+        if missing is not None:
+            raise IngestError(f"request {missing['request_id']} cannot load: {reason}")
+
+
 def resume_into(
-    spark: SparkSession, requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, fact_table: str, rejects_table: str
+    spark: SparkSession,
+    requests: DataFrame,
+    log_lines: DataFrame,
+    tech_lines: DataFrame,
+    fact_table: str,
+    rejects_table: str,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """Load the requests whose load the fact table lacks, in one appending job; returns failures.
+    """Load the requests whose load no committed run covers, as one run; returns failures.
 
-    Run again after a complete run, it writes nothing.
+    archive: facts kept elsewhere whose loads count as done too. Run again after
+    a complete run, it writes nothing.
     """
-    archive = store.read_facts(spark, fact_table) if _exists(spark, fact_table) else store.empty_facts(spark)
-    pending = pending_requests(requests, archive)
+    done = store.committed_runs(spark, fact_table).select("game_name", "date")
+    if archive is not None:
+        done = done.union(archive.select("game_name", "date"))
+    pending = pending_requests(requests, done).checkpoint()
     plan = plan_loads(pending, log_lines, tech_lines)
-    facts = plan.facts.checkpoint()
-    if not facts.isEmpty():
-        store.append_new_loads(facts, fact_table)
-        store.write_rejects(plan.rejects, rejects_table)
+    if not plan.loads.isEmpty():
+        store.write_run(plan.facts, fact_table, plan.rejects, rejects_table, plan.loads)
     return plan.failures
 
 
 def refresh_snapshot(spark: SparkSession, new_facts: DataFrame, snapshot_table: str) -> None:
-    """Upsert per game: add the new facts of a game only when they belong to its newest load.
+    """Upsert per game: add a game's newest load among the new facts if it is newer than the stored one.
 
-    A game whose newest request is older than its snapshot keeps the
-    snapshot; a newer load supersedes it for readers of the snapshot table.
+    Other games stay as they are, and the same facts given again change nothing.
     """
-    current = store.read_snapshot(spark, snapshot_table) if _exists(spark, snapshot_table) else store.empty_facts(spark)
-    candidates = current.select(*FACT_COLUMNS).unionByName(new_facts.select(*FACT_COLUMNS))
-    newest = broadcast_if_small(last_update_of(candidates))
-    store.upsert_latest_snapshot(spark, new_facts.join(newest, ["game_name", "date"], "left_semi"), snapshot_table)
-
-
-def last_update_of(facts: DataFrame) -> DataFrame:
-    return facts.select("game_name", "date").distinct().groupBy("game_name").agg(F.max("date").alias("date"))
+    stored = last_update(store.read_snapshot(spark, snapshot_table)).withColumnRenamed("date", "stored")
+    newest = last_update(new_facts).join(stored, "game_name", "left").where("stored is null or date > stored").select("game_name", "date").checkpoint()
+    if not newest.isEmpty():
+        store.write_run(new_facts.join(newest, ["game_name", "date"], "left_semi"), snapshot_table)
 
 
 def load_text_run(
@@ -405,8 +418,8 @@ def load_text_run(
     date defaults to the current UTC time, taken once on the driver, as the
     load time of every fact of the run.
     """
-    if not _exists(spark, log_path) or not _exists(spark, tech_path):
-        raise IngestError(f"missing input file: {log_path if not _exists(spark, log_path) else tech_path}")
+    if not store.exists(spark, log_path) or not store.exists(spark, tech_path):
+        raise IngestError(f"missing input file: {log_path if not store.exists(spark, log_path) else tech_path}")
     when = date or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     logs = textfiles.scan_history_log(spark, log_path).withColumn("file", F.lit(log_path))
     techs = textfiles.scan_tech_tree(spark, tech_path).withColumn("file", F.lit(tech_path))
@@ -415,8 +428,3 @@ def load_text_run(
     )
     return load_into(request, logs, techs, fact_table, rejects_table, on_error)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

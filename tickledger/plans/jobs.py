@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickledger.operators import flows, loads, parse, quality, research, sketches, techgraph, views
 from tickledger.plans import ingest, publish
+from tickledger.sources import store
 from tickledger.session import broadcast_if_small, scratch_dir
 from tickledger.streaming import log_stream
 from tickledger.sources.tables import read_table
@@ -317,47 +318,62 @@ def rejects_by_load(spark: SparkSession, d: str) -> DataFrame:
     return ingest.rejects_by_load(_requests(spark, d), _logs(spark, d), _techs(spark, d))
 
 
+# Each loading job writes to a fresh table under the session's checkpoint folder
+# and returns what that table then holds.
+
+
+def _load(spark: SparkSession, requests: DataFrame, d: str) -> str:
+    """Load requests, rejects skipped, into a new fact table; returns its path."""
+    root = scratch_dir(spark, "load")
+    ingest.load_into(requests, _logs(spark, d), _techs(spark, d), f"{root}/facts", f"{root}/rejects", ingest.SKIP)
+    return f"{root}/facts"
+
+
 def ingest_requests(spark: SparkSession, d: str) -> DataFrame:
-    return ingest.ingest_requests(_requests(spark, d), _logs(spark, d), _techs(spark, d))
+    """Facts of every loadable request, as stored."""
+    return store.read_facts(spark, _load(spark, _requests(spark, d), d))
 
 
 def ingest_run(spark: SparkSession, d: str, request_id: int | None = None) -> DataFrame:
-    """One request's facts; without request_id, the lowest-numbered request that can load."""
-    reqs, logs, techs = _requests(spark, d), _logs(spark, d), _techs(spark, d)
-    summary = None
+    """One request's facts, as stored; without request_id, the lowest-numbered request that can load."""
+    reqs = _requests(spark, d)
     if request_id is None:
-        summary = ingest.requested_summary(reqs, logs, techs)
-        ok = ingest.validate_load_requests(reqs, logs, techs, summary).filter(F.col("status") == "ok")
-        first = ok.agg(F.min("request_id").alias("r")).first()
-        if first is None or first["r"] is None:
+        ok = ingest.validate_load_requests(reqs, _logs(spark, d), _techs(spark, d)).filter(F.col("status") == "ok")
+        request_id = ok.agg(F.min("request_id")).first()[0]
+        if request_id is None:
             raise ingest.IngestError("no load request can be loaded")
-        request_id = first["r"]
-    return ingest.ingest_run(reqs, logs, techs, request_id, summary)
+    one = reqs.filter(F.col("request_id") == F.lit(request_id))
+    if one.isEmpty():
+        raise ingest.IngestError(f"no load request {request_id}")
+    ingest.require_files(one, _logs(spark, d), _techs(spark, d))
+    return store.read_facts(spark, _load(spark, one, d))
 
 
 def resume_ingest(spark: SparkSession, d: str) -> DataFrame:
-    return ingest.resume_ingest(_requests(spark, d), _logs(spark, d), _techs(spark, d), _facts(spark, d))
+    """Facts of the loads that the fact table does not hold yet, as stored."""
+    root = scratch_dir(spark, "resume")
+    ingest.resume_into(spark, _requests(spark, d), _logs(spark, d), _techs(spark, d), f"{root}/facts", f"{root}/rejects", _facts(spark, d))
+    return store.read_facts(spark, f"{root}/facts")
 
 
 def append_facts(spark: SparkSession, d: str) -> DataFrame:
-    """The fact table after appending every loadable request: archived rows plus new facts."""
-    new = ingest.ingest_requests(_requests(spark, d), _logs(spark, d), _techs(spark, d))
-    return _facts(spark, d).unionByName(new)
+    """The fact table after every loadable request is appended to the archived rows."""
+    table = _load(spark, _requests(spark, d), d)
+    store.append_facts(_facts(spark, d), table)
+    return store.read_facts(spark, table)
 
 
 def merge_latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    """Per game, its latest load among the archive and the newly loaded requests.
-
-    The new facts are checkpointed once: both the latest-load table and the
-    snapshot rows read them.
-    """
-    new = ingest.ingest_requests(_requests(spark, d), _logs(spark, d), _techs(spark, d)).checkpoint()
-    return ingest.merge_latest_snapshot(_facts(spark, d), new)
+    """The snapshot table: per game, its latest load among the archive and the newly loaded requests."""
+    new = store.read_facts(spark, _load(spark, _requests(spark, d), d))
+    table = f"{scratch_dir(spark, 'snapshot')}/facts"
+    ingest.refresh_snapshot(spark, _facts(spark, d).unionByName(new), table)
+    return store.read_snapshot(spark, table)
 
 
 def publish_views(spark: SparkSession, d: str) -> DataFrame:
-    """Sizes of the seventeen views of the fact table."""
-    return publish.view_row_counts(spark, _facts(spark, d))
+    """Publish the seventeen views of the fact table as tables and SQL views, and report their sizes."""
+    return publish.publish_views(spark, _facts(spark, d), scratch_dir(spark, "views"))
 
 
 def sql_over_views(spark: SparkSession, d: str) -> DataFrame:

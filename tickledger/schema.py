@@ -62,6 +62,3 @@ TABLE_SCHEMAS = {
     "log_lines": LOG_LINES_SCHEMA,
     "tech_lines": TECH_LINES_SCHEMA,
 }
-
-# Load time text: 'YYYY-MM-DD HH:MM:SS', which sorts as time.
-LOAD_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -1,77 +1,90 @@
 """The fact table on storage: Parquet partitioned by game and load.
 
-Layout ``<table>/game_name=<g>/date=<d>/*.parquet``. Reads always pass the
+Layout ``<table>/run=<id>/game_name=<g>/date=<d>/*.parquet``. Reads always pass the
 declared schema, so a game named ``000012`` stays text and ``date`` keeps its
 ``YYYY-MM-DD HH:MM:SS`` form instead of being inferred as a number or a
 timestamp. A query filtering on game or load reads only those folders.
 
-One writer per game at a time: a Parquet append is not a transaction for
-concurrent writers of the same partition. Writers only ever add files; no
-function here deletes or replaces what is already stored.
+Each write is a run with an id of its own. Its files stay invisible until the run
+is committed by adding its loads to the small table ``_runs`` in the fact table's
+folder, so a run that stops halfway counts for nothing and its loads are written
+again. Writers only ever add files; no function here deletes or replaces what is
+already stored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickledger.schema import FACT_COLUMNS, FACT_SCHEMA
-from tickledger.session import broadcast_if_small
 
 PARTITION_COLUMNS = ["game_name", "date"]
+RUNS_SCHEMA = "run string, game_name string, date string"
 
 
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table at path, columns in storage order."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _sorted_for_write(facts: DataFrame) -> DataFrame:
-    # Rows of one load land together and sorted by section, so Parquet
-    # min/max statistics let section filters skip row groups.
-    return facts.select(*FACT_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "data_type", "data_subtype")
+def committed_runs(spark: SparkSession, table: str) -> DataFrame:
+    """(run, game_name, date): the loads of every committed run of a fact table."""
+    path = f"{table}/_runs"
+    return spark.read.schema(RUNS_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], RUNS_SCHEMA)
 
 
-def append_facts(facts: DataFrame, path: str) -> None:
-    """Append facts, kept apart by game and load; earlier rows are left as they are."""
-    _sorted_for_write(facts).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+def _of_committed_runs(rows: DataFrame, table: str) -> DataFrame:
+    return rows.join(committed_runs(rows.sparkSession, table).select("run").distinct(), "run", "left_semi")
 
 
-def append_new_loads(facts: DataFrame, path: str) -> None:
-    """Append loads the table does not hold yet, in one job.
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The committed rows of the fact table at path, columns in storage order."""
+    if not exists(spark, f"{path}/_runs"):
+        return empty_facts(spark)
+    rows = spark.read.schema(T.StructType([*FACT_SCHEMA.fields, T.StructField("run", T.StringType())])).parquet(path)
+    # A folder name cannot hold an empty game name; it comes back as null, which no game has.
+    return _of_committed_runs(rows, path).withColumn("game_name", F.when(F.col("game_name").isNull(), "").otherwise(F.col("game_name"))).select(*FACT_COLUMNS)
+
 
-    Spark's commit protocol moves a job's files into place only when the job
-    commits, so a failed run leaves none of these loads visible and a rerun
-    finds them still pending. Nothing already in the table is touched.
+def write_run(facts: DataFrame, table: str, rejects: DataFrame | None = None, rejects_table: str | None = None, loads: DataFrame | None = None) -> None:
+    """Write facts and rejects as one run and commit it.
+
+    loads (game_name, date) are those the run covers, by default those of the
+    facts; name them where a load may have rejects only.
     """
-    append_facts(facts, path)
+    run = uuid.uuid4().hex
+    keyed = facts.select(F.lit(run).alias("run"), *FACT_COLUMNS)
+    # Rows of one load come together, large loads are split, and rows are sorted by
+    # section, so Parquet min/max statistics let section filters skip row groups.
+    together = keyed.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "data_type", "data_subtype")
+    together.write.mode("append").partitionBy("run", *PARTITION_COLUMNS).parquet(table)
+    if rejects is not None:
+        rejects.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "source").parquet(rejects_table)
+    covered = (facts if loads is None else loads).select(F.lit(run).alias("run"), *PARTITION_COLUMNS).distinct()
+    covered.coalesce(1).write.mode("append").parquet(f"{table}/_runs")
 
 
-def upsert_latest_snapshot(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
-    """Add, per game, the rows of a newer latest load; other games and older rows stay on disk.
+def append_facts(facts: DataFrame, path: str) -> None:
+    """Append facts, kept apart by game and load; earlier rows are left as they are."""
+    write_run(facts, path)
 
-    The snapshot table is append-only and partitioned like the fact table;
-    :func:`read_snapshot` keeps only each game's newest load, so adding a
-    game's new load replaces it for readers without deleting anything.
-    """
-    append_facts(snapshot, path)
+
+def read_rejects(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Rejected input of the committed runs of the fact table."""
+    return _of_committed_runs(spark.read.parquet(path), table).drop("run")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Per game, the rows of its newest load in the snapshot table."""
     rows = read_facts(spark, path)
     newest = rows.select("game_name", "date").distinct().groupBy("game_name").agg(F.max("date").alias("date"))
-    return rows.join(broadcast_if_small(newest), PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS)
-
-
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Append rejected lines and tokens, partitioned by source."""
-    rejects.write.mode("append").partitionBy("source").parquet(path)
+    return rows.join(newest, PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS)
 
 
 def empty_facts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FACT_SCHEMA)
-
-
-def loads_in(facts: DataFrame) -> DataFrame:
-    return facts.select(*PARTITION_COLUMNS).distinct().orderBy(*[F.col(c) for c in PARTITION_COLUMNS])
