@@ -67,7 +67,7 @@ def rake(cells: DataFrame, shares: dict[str, DataFrame]) -> DataFrame:
         cells = cells.withColumn("moved", F.lit(0.0))
         for dimension, share in shares.items():
             now = cells.groupBy(dimension).agg(F.sum(F.col("n_words") * F.col("scale")).alias("now"))
-            step = now.join(share, dimension).select(dimension, (F.col("share") * every / F.col("now")).alias("step"))
+            step = now.join(share, dimension).select(dimension, F.try_divide(F.col("share") * every, F.col("now")).alias("step"))
             cells = cells.join(step, dimension, "left").withColumn("step", F.coalesce("step", F.lit(1.0)))
             cells = cells.withColumn("scale", F.col("scale") * F.col("step")).withColumn("moved", F.greatest("moved", F.abs(F.col("step") - 1))).drop("step")
         cells = cells.checkpoint()
