@@ -2,8 +2,9 @@
 
 A job takes a SparkSession and the folder holding ``load_requests``,
 ``log_lines``, ``tech_lines`` and ``fact_archive`` (one Parquet dataset
-each) and returns a lazy DataFrame; nothing runs until the caller acts on
-it. These are the entry points a scheduler or notebook calls.
+each) and returns a DataFrame. Most are lazy; loading, publishing, streaming and
+tech-graph jobs write or checkpoint before they return. These are the entry
+points a scheduler or notebook calls.
 """
 
 from __future__ import annotations
