@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
-from tickledger.operators import flows, loads, parse, quality, research, sketches, techgraph, views
+from tickledger.operators import flows, loads, parse, quality, research, series, sketches, techgraph, views
 from tickledger.plans import ingest, jobs, publish
 from tickledger.streaming import log_stream
 
@@ -44,6 +44,7 @@ CASES = {
     "load_fact_diff": (jobs.load_fact_diff, loads.LOAD_FACT_DIFF_SQL),
     "distinct_facts_across_loads": (jobs.distinct_facts_across_loads, loads.DISTINCT_FACTS_ACROSS_LOADS_SQL),
     "force_activity": (jobs.force_activity, loads.FORCE_ACTIVITY_SQL),
+    "force_time_series": (jobs.force_time_series, series.FORCE_TIME_SERIES_SQL),
     "research_timeline": (jobs.research_timeline, research.RESEARCH_TIMELINE_SQL),
     "unlocked_by_completed": (jobs.unlocked_by_completed, research.UNLOCKED_BY_COMPLETED_SQL),
     "unlock_sources": (jobs.unlock_sources, research.UNLOCK_SOURCES_SQL),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.operators import flows, loads, parse, quality, research, sketches, techgraph, views
+from tickledger.operators import flows, loads, parse, quality, research, series, sketches, techgraph, views
 from tickledger.plans import ingest, publish
 from tickledger.sources import store
 from tickledger.session import broadcast_if_small, scratch_dir
@@ -181,6 +181,10 @@ def force_activity(spark: SparkSession, d: str) -> DataFrame:
     return loads.force_activity(_facts(spark, d))
 
 
+def force_time_series(spark: SparkSession, d: str) -> DataFrame:
+    return series.force_time_series(_facts(spark, d))
+
+
 # Research reports.
 
 

@@ -5,20 +5,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Largest row count a derived table may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger tables keep a shuffle join.
-
-    The count is one extra job over a table that is small by construction
-    (one row per game, per load or per request); beyond max_rows Spark
-    plans a sort-merge join, which AQE can still split when a key is skewed.
+    Spark then knows the table's bytes and broadcasts it only if they are below
+    ``spark.sql.autoBroadcastJoinThreshold``; else it plans a sort-merge join,
+    which AQE can split when a key is skewed. Without a checkpoint folder df is
+    returned as it is and Spark goes by its own estimate.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    if not (spark := df.sparkSession).conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        return df
+    path = scratch_dir(spark, "small")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
