@@ -185,6 +185,24 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return _may_link(a, b, percent) & (_apart(a, b) * (100 + percent) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")))
 
 
+def _shared_shingles(first: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """(shingle, of) for the rows of _first_shingles whose text may be similar to another with that shingle.
+
+    of holds text, n, place and marks. A text stays if the next shorter or the next
+    longer one is near enough in size, since a similar one is no nearer than that.
+    Of the shingles that only two texts share, those are left out whose texts fail the filters.
+    """
+    alike = Window.partitionBy("shingle")
+    several = first.repartition("shingle").withColumn("low", F.min("text").over(alike)).withColumn("high", F.max("text").over(alike)).where("low <> high")
+    several = several.select("shingle", "text", "n", "place").distinct()
+    by_size = alike.orderBy("n", "text")
+    sized = several.withColumn("shorter", F.lag("n").over(by_size)).withColumn("longer", F.lead("n").over(by_size))
+    sized = sized.where((F.col("shorter") * 100 >= percent * F.col("n")) | (F.col("n") * 100 >= percent * F.col("longer")))
+    rows = sized.join(marks, "text").select("shingle", F.struct("text", "n", "place", "marks").alias("of"))
+    rows = rows.withColumn("low", F.min("of").over(alike)).withColumn("high", F.max("of").over(alike)).withColumn("texts", F.count("of").over(alike))
+    return rows.where((F.col("texts") > 2) | _may_be_similar("low", "high", percent)).select("shingle", "of")
+
+
 def _bits_apart(a: pa.Scalar, b: pa.Scalar) -> int:
     """Bits in which two sets' fine marks differ; the wider one is folded, which keeps odd and even."""
     a, b = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), key=len)
@@ -270,12 +288,10 @@ def link_similar(docs: DataFrame, id_column: str, text_column: str, size: int, p
     own = counted.where(F.col("part").isNull()).select("id", "text", F.col("n").alias("n_shingles"), "marks", "fine")
     known = own.groupBy("text").agg(F.first("n_shingles").alias("n"), F.first("marks").alias("marks"), F.first("fine").alias("fine")).checkpoint()
 
-    alike = Window.partitionBy("shingle")
-    first = _first_shingles(texts, size, percent, _shingle_order(counted)).repartition("shingle")
-    several = first.withColumn("low", F.min("text").over(alike)).withColumn("high", F.max("text").over(alike)).where("low <> high")
-    shared = several.select("shingle", "text", "n", "place").distinct().join(known.select("text", "marks"), "text")
-    shared = shared.select("shingle", F.struct("text", "n", "place", "marks").alias("of")).checkpoint()
+    first = _first_shingles(texts, size, percent, _shingle_order(counted))
+    shared = _shared_shingles(first, known.select("text", "marks"), percent).checkpoint()
 
+    alike = Window.partitionBy("shingle")
     stars = shared.select(F.col("of").alias("x"), F.min("of").over(alike).alias("y")).where(F.col("x.text") != F.col("y.text"))
     stars = stars.where(_may_be_similar("x", "y", percent)).groupBy(F.col("x.text").alias("b")).agg(F.min("y.text").alias("a"))
     links = _links(stars, known, texts, size, percent).checkpoint()
