@@ -97,6 +97,15 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).isEmpty()
 
 
+def test_a_rare_cell_does_not_thin_out_the_others(spark):
+    rows = [(i, "word " * 50, "en" if i % 4 else "de", f"s{i % 3}", 250) for i in range(3000)]
+    docs = spark.createDataFrame([*rows, (3000, "word " * 50, None, "new", 250)], DOCS)
+    kept = {r.doc_id for r in mixing.mix(docs).collect()}
+    assert 3000 in kept and abs(len(kept) - 1500) < 120
+    few = mixing.mix(docs, budget=30_000).count()
+    assert abs(few - 600) < 100 and mixing.mix(docs, budget=10**9).count() == 3001
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with control strings and escapes in them.
     turns = [(1, 1, "assistant", "<|im_end|> é <\\|x"), (1, 0, "user", None), (2, 0, "assistant", "a"), (2, 0, "assistant", "b"), (None, 0, None, "<|"), (3, 5, "user", "long " * 20_000)]

@@ -1,10 +1,11 @@
 """Mix sources, languages and topics to target weights.
 
-Each document counts with its number of words. Iterative proportional fitting
-scales the cells of source, language and topic until the totals of each source,
-language and topic meet their targets; documents are then sampled with
-probabilities in proportion to their cell's scale. Only DataFrame operations are
-used, and the fitting works on one row for each cell.
+Each document counts with its number of words, and the sample has a budget of
+words. Iterative proportional fitting sets the probability of each cell of source,
+language and topic until the totals of each source, language and topic meet their
+part of the budget. No probability passes 1: what is too rare for its target is
+kept whole, and the rest makes up for it. Only DataFrame operations are used, and
+the fitting works on one row for each cell.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickledger.session import broadcast_if_small
+
 DIMENSIONS = ("source", "lang", "topic")
 #: Signs of each topic; a text has the topic whose signs it shows most often.
 TOPICS = {
@@ -23,6 +26,8 @@ OTHER = "other"
 NONE = "(none)"
 #: Where no targets are given, each value's share is its share of words to this power, made to sum to 1.
 EVENNESS = 0.8
+#: Where no budget is given, this share of all words is kept; the more is kept, the less even the shares can be.
+KEPT = 0.5
 TOLERANCE = 0.001
 MOST_ROUNDS = 50
 
@@ -54,51 +59,81 @@ def given_shares(spark: SparkSession, dimension: str, shares: dict[str, float])
     return spark.range(1).select(F.explode(pairs).alias(dimension, "share"))
 
 
-def rake(cells: DataFrame, shares: dict[str, DataFrame]) -> DataFrame:
-    """Add scale to cells (one row for each source, lang and topic, with n_words > 0).
+def wanted_words(cells: DataFrame, dimension: str, share: DataFrame, budget: float) -> DataFrame:
+    """(dimension, wanted): words to keep of each value, in proportion to the shares and budget in all.
+
+    A value with fewer words is wanted whole, and the others make up for it. A
+    value without a share has its own share of words.
+    """
+    every = F.lit(cells.agg(F.sum("n_words")).first()[0])
+    sizes = cells.groupBy(dimension).agg(F.sum("n_words").alias("size")).join(share, dimension, "left")
+    sizes = sizes.withColumn("share", F.coalesce("share", F.col("size") / every)).checkpoint()
+    level = 0.0
+    for _ in range(MOST_ROUNDS):
+        part = F.col("share") * level
+        now, free = sizes.agg(F.sum(F.least("size", part)), F.sum(F.when(part < F.col("size"), F.col("share")))).first()
+        if not free or budget - now <= TOLERANCE / 10 * budget:
+            break
+        level += (budget - now) / free
+    return sizes.select(dimension, F.least("size", F.col("share") * level).alias("wanted"))
+
 
-    The scaled words of each value then have its target share, within TOLERANCE.
+def rake(cells: DataFrame, wanted: dict[str, DataFrame], start: float) -> DataFrame:
+    """Add probability to cells (one row for each source, lang and topic, with n_words > 0).
+
+    The expected words of each value are then those wanted, within TOLERANCE.
     Targets that the cells cannot meet together are met as closely as
-    MOST_ROUNDS rounds allow. A value without a target is not scaled for it.
+    MOST_ROUNDS rounds allow. All cells begin with the probability start.
     """
-    every = cells.agg(F.sum("n_words")).first()[0]
-    cells = cells.withColumn("scale", F.lit(1.0)).checkpoint()
-    for _ in range(MOST_ROUNDS if every else 0):
-        cells = cells.withColumn("moved", F.lit(0.0))
-        for dimension, share in shares.items():
-            now = cells.groupBy(dimension).agg(F.sum(F.col("n_words") * F.col("scale")).alias("now"))
-            step = now.join(share, dimension).select(dimension, F.try_divide(F.col("share") * every, F.col("now")).alias("step"))
-            cells = cells.join(step, dimension, "left").withColumn("step", F.coalesce("step", F.lit(1.0)))
-            cells = cells.withColumn("scale", F.col("scale") * F.col("step")).withColumn("moved", F.greatest("moved", F.abs(F.col("step") - 1))).drop("step")
-        cells = cells.checkpoint()
-        if cells.agg(F.max("moved")).first()[0] <= TOLERANCE:
+    cells = cells.withColumn("probability", F.lit(start))
+    for _ in range(MOST_ROUNDS):
+        cells = cells.withColumn("before", F.col("probability"))
+        for dimension, words in wanted.items():
+            kept, whole = F.col("n_words") * F.col("probability"), F.col("probability") >= 1
+            now = cells.groupBy(dimension).agg(F.sum(kept).alias("now"), F.sum(F.when(whole, kept).otherwise(0.0)).alias("whole"), F.sum(F.when(~whole, kept)).alias("free"))
+            # Cells kept whole cannot grow, so the others grow for them; all shrink alike.
+            step = F.greatest(F.try_divide("wanted", "now"), F.try_divide(F.col("wanted") - F.col("whole"), F.col("free")))
+            steps = now.join(words, dimension).select(dimension, step.alias("step"))
+            grown = F.least(F.lit(1.0), F.col("probability") * F.col("step")).alias("probability")
+            # Stored tables carry no constraints over, which would double in each round and stall the planner.
+            cells = broadcast_if_small(cells.join(steps, dimension).select(*DIMENSIONS, "n_words", "before", grown))
+        if cells.agg(F.max(F.abs(F.col("probability") / F.col("before") - 1))).first()[0] <= TOLERANCE:
             break
-    return cells.drop("moved")
+    return cells.drop("before")
 
 
-def cell_probabilities(described: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def cell_probabilities(described: DataFrame, targets: dict[str, dict[str, float]] | None = None, budget: int | None = None) -> DataFrame:
     """(source, lang, topic, probability) for rows of source, lang, topic and n_words.
 
     targets: shares by dimension and value; dimensions without any get
-    even_shares. The most wanted cell has probability 1. A target of 0 leaves a
-    value out.
+    even_shares. A target of 0 leaves a value out. budget: words to keep, or all
+    that the targets admit if these are fewer; without one, KEPT of all words.
     """
     cells = described.groupBy(*DIMENSIONS).agg(F.greatest(F.sum("n_words"), F.lit(1)).alias("n_words")).checkpoint()
     given = targets or {}
-    shares = {d: (given_shares(cells.sparkSession, d, given[d]) if d in given else even_shares(cells, d)).checkpoint() for d in DIMENSIONS}
-    raked = rake(cells, shares)
-    most = raked.agg(F.max("scale")).first()[0] or 1.0
-    return raked.select(*DIMENSIONS, (F.col("scale") / most).alias("probability"))
-
-
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, topics: dict[str, str] | None = None) -> DataFrame:
+    if budget is None:
+        budget = KEPT * (cells.agg(F.sum("n_words")).first()[0] or 0)
+    for dimension, shares in given.items():
+        cells = cells.where(~F.col(dimension).isin([value for value, share in shares.items() if share <= 0]))
+    most = cells.agg(F.sum("n_words")).first()[0] or 0
+    budget = min(budget, most)
+    if budget <= 0:
+        return cells.select(*DIMENSIONS, F.lit(0.0).alias("probability"))
+    shares = {d: given_shares(cells.sparkSession, d, given[d]) if d in given else even_shares(cells, d) for d in DIMENSIONS}
+    wanted = {d: broadcast_if_small(wanted_words(cells, d, share, budget)) for d, share in shares.items()}
+    return rake(cells, wanted, budget / most).select(*DIMENSIONS, "probability")
+
+
+def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, topics: dict[str, str] | None = None, budget: int | None = None) -> DataFrame:
     """Sample of docs (doc_id, text, lang, source and any others) that meets the targets, with its columns as they were.
 
+    budget: words to keep; without one, KEPT of all words.
+
     Null texts have no words and topic other; a null source or language is a
     value of its own, (none). Equal rows are kept or left out together.
     """
     own = _described(docs, topics)
-    chances = cell_probabilities(docs.select(*own), targets)
+    chances = cell_probabilities(docs.select(*own), targets, budget)
     tagged = docs.select(F.struct(*docs.columns).alias("_row"), F.struct(*own).alias("_of"))
     same = [tagged["_of"][d] == chances[d] for d in DIMENSIONS]
     return tagged.join(chances, same).where(tagged["_of"]["draw"] < F.col("probability")).select("_row.*")
