@@ -68,6 +68,14 @@ def test_benchmark_copies_with_other_values(spark, scratch):
     assert {3, 4, 5} <= kept and not kept & {1, None}
 
 
+def test_short_benchmark_items_are_found(spark):
+    # Made-up questions: one shorter than a window, and two that are mostly numbers.
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "12 + 5 = ?"), (3, "1 2 3 4 5 6 7 8 9 10 next"), (4, " ?")], "item_id bigint, text string")
+    texts = ["Quiz: what is the capital of France? Paris.", "Solve 12 + 5 = ? now", "Go on: 1 2 3 4 5 6 7 8 9 10 next", "Solve 12 + 6 = ? now", "the capital of France"]
+    rows = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCS)
+    assert {(r.doc_id, r.item_id) for r in find_copies(rows, items).collect()} == {(0, 1), (1, 2), (2, 3)}
+
+
 def test_search_matches_all_scores(spark):
     random_ = np.random.default_rng(2)
     rows = [(i % 290, [float(x) for x in random_.normal(size=6).round(2)]) for i in range(300)]

@@ -5,7 +5,8 @@ their type, other words are taken in lower case. Windows of template words are
 hashed and joined with those of the benchmark. Windows that match at the same
 distance belong to one copy; it counts if enough of them match and its slots are
 consistent, so that each value in the benchmark always stands for the same value
-in the document.
+in the document. An item without a usable window is one window of its own length;
+where placeholders would say too little, its own words must match.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ UNITS = (
 )
 
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
-WINDOWS = "window bigint, place bigint, slots array<struct<at:int,value:bigint>>"
+WINDOWS = "kind int, window bigint, place bigint, slots array<struct<at:int,value:bigint>>"
 
 
 def _template(data: np.ndarray, bounds: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,43 +59,66 @@ def _template(data: np.ndarray, bounds: np.ndarray, units: np.ndarray) -> tuple[
     return words.first, words.hash, template
 
 
-def _windows(data: np.ndarray, bounds: np.ndarray, units: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first word, hash) of each window with enough ordinary words, and each word's own and template hash."""
-    first, own, template = _template(data, bounds, units)
+def _windows(words: tuple[np.ndarray, np.ndarray, np.ndarray], kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, hash) of each window with enough ordinary words.
+
+    kind: number of words in a window; below 0, words count as they are, without placeholders.
+    """
+    (first, own, template), size = words, abs(kind)
+    shown = template if kind > 0 else own
     n = max(0, len(own) - size + 1)
-    slots = np.concatenate([[0], np.cumsum(template <= _UNIT)])
+    slots = np.concatenate([[0], np.cumsum(shown <= _UNIT)])
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     good = (text[:n] == text[size - 1 :][:n]) & (size - (slots[size:] - slots[:-size])[:n] >= min(LEAST_WORDS, size)) if n else np.zeros(0, bool)
-    code = np.full(n, size, np.uint64)
+    code = np.full(n, kind, np.int64).view(np.uint64)
     for k in range(size):
-        code = code * np.uint64(0x9E3779B97F4A7C13) + template[k : k + n]
+        code = code * np.uint64(0x9E3779B97F4A7C13) + shown[k : k + n]
     place = np.flatnonzero(good)
-    return text[place], place, mixed(code[place]), own, template
-
-
-def template_windows(rows: DataFrame, text: str, size: int, known: np.ndarray | None = None) -> DataFrame:
-    """Windows of whole texts: all columns of rows but the text, with window, place and slots.
-
-    known: a key filter; windows that it does not hold are left out. Null texts
-    and those shorter than a window have none.
+    return text[place], place, mixed(code[place])
+
+
+def _item_windows(words: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(kind, text, first word, hash): the usual windows of each text, or the whole text as one if it has none."""
+    of, place, code = _windows(words, WINDOW)
+    yield WINDOW, of, place, code
+    size = np.diff(words[0])
+    left = size > 0
+    left[of] = False
+    for n in np.unique(size[left]).tolist():
+        for kind in (n, -n) if n < WINDOW else (-n,):
+            of, place, code = _windows(words, kind)
+            whole = left[of] & (size[of] == n)
+            yield kind, of[whole], place[whole], code[whole]
+            left[of[whole]] = False
+
+
+def template_windows(rows: DataFrame, text: str, kinds: list[int] | None = None, known: np.ndarray | None = None) -> DataFrame:
+    """Windows of whole texts: all columns of rows but the text, with kind, window, place and slots.
+
+    kinds: those to cut; without any, each text is cut as a benchmark item.
+    known: a key filter; windows that it does not hold are left out. Texts
+    without words have none.
     """
     columns = [c for c in rows.columns if c != text]
     units = hash_words(UNITS)
     fields = [f for f in rows.schema.fields if f.name != text]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), WINDOWS])
-    kind = pa.list_(pa.struct([("at", pa.int32()), ("value", pa.int64())]))
+    slot_type = pa.list_(pa.struct([("at", pa.int32()), ("value", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, _, data, bounds in text_slices(batch.column(len(columns))):
-                of, place, code, own, template = _windows(data, bounds, units, size)
-                if known is not None:
-                    hit = may_hold(known, code)
-                    of, place, code = of[hit], place[hit], code[hit]
-                if len(of):
-                    slots = [[{"at": k, "value": v} for k, v in enumerate(own[p : p + size].view(np.int64).tolist()) if template[p + k] <= _UNIT] for p in place]
-                    given = [batch.column(i).take(pa.array(lo + of)) for i in range(len(columns))]
-                    yield pa.RecordBatch.from_arrays([*given, pa.array(code.view(np.int64)), pa.array(place), pa.array(slots, kind)], [*columns, "window", "place", "slots"])
+                words = _template(data, bounds, units)
+                _, own, template = words
+                for kind, of, place, code in _item_windows(words) if kinds is None else ((kind, *_windows(words, kind)) for kind in kinds):
+                    if known is not None:
+                        hit = may_hold(known, code)
+                        of, place, code = of[hit], place[hit], code[hit]
+                    if len(of):
+                        slots = [[{"at": k, "value": v} for k, v in enumerate(own[p : p + abs(kind)].view(np.int64).tolist()) if kind > 0 and template[p + k] <= _UNIT] for p in place]
+                        given = [batch.column(i).take(pa.array(lo + of)) for i in range(len(columns))]
+                        found = [pa.array(np.full(len(of), kind, np.int32)), pa.array(code.view(np.int64)), pa.array(place), pa.array(slots, slot_type)]
+                        yield pa.RecordBatch.from_arrays([*given, *found], [*columns, "kind", "window", "place", "slots"])
 
     return rows.select(*columns, F.col(text).cast("string")).mapInArrow(cut, schema)
 
@@ -103,14 +127,15 @@ def find_copies(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_
     """Copies of benchmark items in documents: (doc_id, text_hash, item_id, n_windows, share).
 
     n_windows counts matching windows of the best copy, share is their part of
-    the item's windows. An item shorter than a window, or a null one, is not
-    looked for. Rows with the same id and text give one result; a null id is an
+    the item's windows. An item without words is not looked for; one of a few
+    words is found wherever these stand together. Rows with the same id and text give one result; a null id is an
     id like any other. text_hash tells apart texts under one id.
     """
-    asked = template_windows(items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")), "text", WINDOW).dropDuplicates(["item_id", "window", "place"])
+    asked = template_windows(items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")), "text").dropDuplicates(["item_id", "window", "place"])
     sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("n_item"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    met = template_windows(rows, "text", WINDOW, key_filter(asked, "window"))
+    kinds = [r.kind for r in asked.select("kind").distinct().collect()]
+    met = template_windows(rows, "text", kinds, key_filter(asked, "window")).drop("kind")
     asked = asked.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     pairs = met.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
     copy = ["doc_id", "text_hash", "item_id", "shift"]
