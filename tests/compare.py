@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["load_requests", "log_lines", "tech_lines", "fact_archive"]
+TABLES = ["load_requests", "log_lines", "tech_lines", "fact_archive", "text_runs", "text_files"]
 
 
 def _norm(v):

@@ -7,6 +7,7 @@ traced by hand from the format rules.
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,18 +178,19 @@ def test_tech_entries_take_the_last_line_in_file_order(spark):
     assert [(r.force, r.ig_tick, r.ig_date) for r in facts] == [("enemy", 60, "0:0:1")]
 
 
-def test_run_without_a_valid_log_line_fails(spark):
+def test_run_without_a_valid_log_line_fails(spark, scratch):
     logs = log_table(spark, ["not a clock;x;p;"])
     techs = tech_table(spark, ["research-name:r;UNLOCKED;RECIPE;x;"])
     reqs = request_table(spark, [(1, "g", "2024-01-01 00:00:00", "saves/demo/history.log", "tech/demo.txt")])
-    with pytest.raises(ingest.IngestError):
-        ingest.ingest_run(reqs, logs, techs, 1)
+    with pytest.raises(ingest.IngestError, match="no_valid_log_line"):
+        ingest.ingest_run(reqs, logs, techs, 1, f"{scratch}/facts", f"{scratch}/rejects", ingest.SKIP)
+    assert not os.path.exists(f"{scratch}/facts")
     assert ingest.ingest_requests(reqs, logs, techs).count() == 0
     failures = ingest.plan_loads(reqs, logs, techs).failures.collect()
-    assert [(r.request_id, r.reason) for r in failures] == [(1, "no_valid_log_line")]
+    assert [(r.request_id, r.reason, r.line_no, r.skip_reason) for r in failures] == [(1, "bad_clock", 1, "no_valid_log_line")]
 
 
-def test_missing_files_fail_before_reading(spark):
+def test_missing_files_fail_before_reading(spark, scratch):
     logs, techs = log_table(spark, LOG), tech_table(spark, TECH)
     reqs = request_table(
         spark,
@@ -198,8 +200,9 @@ def test_missing_files_fail_before_reading(spark):
         ],
     )
     for rid in (1, 2):
-        with pytest.raises(ingest.IngestError):
-            ingest.ingest_run(reqs, logs, techs, rid)
+        with pytest.raises(ingest.IngestError, match="missing"):
+            ingest.ingest_run(reqs, logs, techs, rid, f"{scratch}/facts", f"{scratch}/rejects", ingest.SKIP)
+    assert not os.path.exists(f"{scratch}/facts")
     status = {r.request_id: r.status for r in ingest.validate_load_requests(reqs, logs, techs).collect()}
     assert status == {1: "missing_log", 2: "missing_tech"}
 

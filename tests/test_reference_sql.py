@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tickledger.operators import flows, loads, parse, quality, research, series, sketches, techgraph, views
-from tickledger.plans import ingest, jobs, publish
+from tickledger.plans import balances, ingest, jobs, pruning, publish
 from tickledger.streaming import log_stream
 
 CASES = {
@@ -80,6 +80,17 @@ CASES = {
     "prerequisite_cycles": (jobs.prerequisite_cycles, techgraph.PREREQUISITE_CYCLES_SQL),
     "research_depth": (jobs.research_depth, techgraph.RESEARCH_DEPTH_SQL),
     "cumulative_unlocks": (jobs.cumulative_unlocks, techgraph.CUMULATIVE_UNLOCKS_SQL),
+    "load_text_run": (jobs.load_text_run, ingest.LOAD_TEXT_RUN_SQL),
+    "concurrent_ingest": (jobs.concurrent_ingest, ingest.CONCURRENT_INGEST_SQL),
+    "ingest_with_figures": (jobs.ingest_with_figures, ingest.INGEST_WITH_FIGURES_SQL),
+    "load_failures": (jobs.load_failures, ingest.LOAD_FAILURES_SQL),
+    "snapshot_refresh": (jobs.snapshot_refresh, ingest.SNAPSHOT_REFRESH_SQL),
+    "balance_refresh": (jobs.balance_refresh, balances.BALANCE_REFRESH_SQL),
+    "prune_superseded_loads": (jobs.prune_superseded_loads, pruning.PRUNE_SUPERSEDED_LOADS_SQL),
+    "reload_tagged_facts": (jobs.reload_tagged_facts, quality.RELOAD_TAGGED_FACTS_SQL),
+    "research_plan": (jobs.research_plan, research.RESEARCH_PLAN_SQL),
+    "research_impact": (jobs.research_impact, research.RESEARCH_IMPACT_SQL),
+    "shortage_periods": (jobs.shortage_periods, flows.SHORTAGE_PERIODS_SQL),
 }
 
 

@@ -26,17 +26,17 @@ CLOCK_RE = f"^{_PART}:{_PART}:{_PART}[.]{_PART}\\z"
 
 
 def clock_parts(clock_field: Column) -> Column:
-    """array(h, m, s) as bigints when the clock is readable, else null."""
+    """array(h, m, s) as whole decimals when the clock is readable, else null."""
     body = F.left(clock_field, F.length(clock_field) - F.lit(2))
     fields = F.split(body, "[:.]", -1)
-    parts = F.array(*(F.get(fields, i).try_cast("bigint") for i in range(3)))
+    parts = F.array(*(F.get(fields, i).try_cast("decimal(38,0)") for i in range(3)))
     return F.when(F.coalesce(body.rlike(CLOCK_RE), F.lit(False)) & _tick(parts).isNotNull(), parts)
 
 
 def _tick(parts: Column) -> Column:
-    """Game tick of array(h, m, s); null if a part is null or the tick does not fit a bigint."""
-    h, m, s = (F.try_multiply(F.get(parts, i), F.lit(n)) for i, n in enumerate((TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND)))
-    return F.try_add(F.try_add(h, m), s)
+    """Game tick of array(h, m, s); null if it does not fit a bigint, though parts of it may not fit."""
+    h, m, s = (F.try_multiply(F.get(parts, i), F.lit(n).cast("decimal(6,0)")) for i, n in enumerate((TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND)))
+    return F.try_add(F.try_add(h, m), s).try_cast("bigint")
 
 
 def clock_of_parts(parts: Column) -> Column:

@@ -81,3 +81,14 @@ class Vocabulary:
 
 
 DEFAULT_VOCABULARY = Vocabulary()
+
+# Also reads the figures that have no subtype of their own, and a misspelt marker of prerequisites.
+FIGURES_VOCABULARY = Vocabulary(
+    markers=LEGACY_MARKERS
+    | {
+        "prerequisite_researches": ("RESEARCH", "PREREQUISITE"),
+        "ROCKETS": ("ROCKETS", "None"),
+        "LAUNCHED": ("LAUNCHED", "None"),
+        "EVOLUTION": ("EVOLUTION", "None"),
+    }
+)

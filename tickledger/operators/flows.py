@@ -18,6 +18,7 @@ from tickledger.operators.views import in_latest_load
 from tickledger.schema import FACT_COLUMNS
 
 TICKS_PER_GAME_HOUR = 216_000
+SHORT_OF = 0.000001
 
 
 def flow_facts(facts: DataFrame) -> DataFrame:
@@ -55,6 +56,24 @@ def running_net_flow(facts: DataFrame, width: int = TICK_BLOCK) -> DataFrame:
     return running_sum(net, keys, "ig_tick", "net", "running_net", width).select(*keys, "ig_tick", "net", "running_net")
 
 
+def shortage_periods(facts: DataFrame, width: int = TICK_BLOCK) -> DataFrame:
+    """Unbroken runs of ticks at which more of a solid item or fluid went out than came in.
+
+    A run is as long as possible; ticks without a row don't end it. A row's run is known by how
+    many rows before it were not short. ongoing marks a run that reaches the end of its series.
+    """
+    keys = ["date", "game_name", "force", "data_type", "data_name"]
+    net = net_flow_by_tick(facts.filter(F.col("data_type").isin("SOLID", "FLUID"))).select(*keys, "ig_tick", "net")
+    # Rounding makes no shortage.
+    enough = (F.col("net") >= -SHORT_OF).cast("long")
+    runs = running_sum(net.withColumn("enough", enough), keys, "ig_tick", "enough", "run", width)
+    ends = net.groupBy(*keys).agg(F.max("ig_tick").alias("last_tick"))
+    short = runs.where("enough = 0").groupBy(*keys, "run").agg(
+        F.min("ig_tick").alias("start_tick"), F.max("ig_tick").alias("end_tick"), F.count(F.lit(1)).alias("ticks"), F.sum(-F.col("net")).alias("deficit")
+    )
+    return short.join(ends, keys).select(*keys, "start_tick", "end_tick", "ticks", "deficit", (F.col("end_tick") == F.col("last_tick")).alias("ongoing"))
+
+
 def unmatched_flow_facts(facts: DataFrame) -> DataFrame:
     """Flow rows the balance join drops: no row of the opposite subtype shares their key."""
     keys = ["date", "game_name", "force", "ig_tick", "data_type", "data_name"]
@@ -175,7 +194,7 @@ def first_seen_items(facts: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over a table named fact_archive).
 
-_FLOWS_SQL = (
+FLOWS_SQL = (
     "(SELECT * FROM fact_archive WHERE data_type IN ('SOLID','FLUID','KILLS','BUILD') "
     "AND data_subtype IN ('INPUT','OUTPUT'))"
 )
@@ -189,7 +208,7 @@ SELECT date, game_name, force, data_type, data_name, ig_tick,
        COUNT(*) FILTER (WHERE data_subtype = 'OUTPUT') AS n_output,
        {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total,
        {_IN_TOTAL_SQL} - {_OUT_TOTAL_SQL} AS net
-FROM {_FLOWS_SQL} GROUP BY date, game_name, force, data_type, data_name, ig_tick
+FROM {FLOWS_SQL} GROUP BY date, game_name, force, data_type, data_name, ig_tick
 """
 
 RUNNING_NET_FLOW_SQL = f"""
@@ -201,9 +220,9 @@ FROM ({NET_FLOW_BY_TICK_SQL})
 
 UNMATCHED_FLOW_FACTS_SQL = f"""
 SELECT date, game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value
-FROM {_FLOWS_SQL} a
+FROM {FLOWS_SQL} a
 WHERE NOT EXISTS (
-  SELECT 1 FROM {_FLOWS_SQL} b
+  SELECT 1 FROM {FLOWS_SQL} b
   WHERE b.date = a.date AND b.game_name = a.game_name AND b.force = a.force AND b.ig_tick = a.ig_tick
     AND b.data_type = a.data_type AND b.data_name = a.data_name AND b.data_subtype <> a.data_subtype)
 """
@@ -212,7 +231,7 @@ ITEM_TOTALS_PER_LOAD_SQL = f"""
 SELECT game_name, date, force, data_type, data_name, {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total,
        {_IN_TOTAL_SQL} - {_OUT_TOTAL_SQL} AS net_total,
        COUNT(DISTINCT ig_tick) AS ticks, MIN(ig_tick) AS first_tick, MAX(ig_tick) AS last_tick
-FROM {_FLOWS_SQL} GROUP BY game_name, date, force, data_type, data_name
+FROM {FLOWS_SQL} GROUP BY game_name, date, force, data_type, data_name
 """
 
 TOP_OUTPUT_ITEMS_SQL = f"""
@@ -230,20 +249,20 @@ WHERE rank <= 10
 
 CROSS_GAME_ITEM_STATS_SQL = f"""
 SELECT data_type, data_name, COUNT(DISTINCT game_name) AS games, {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total
-FROM (SELECT f.* FROM {_FLOWS_SQL} f JOIN (SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name) l
+FROM (SELECT f.* FROM {FLOWS_SQL} f JOIN (SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name) l
         ON f.game_name = l.game_name AND f.date = l.date)
 GROUP BY data_type, data_name
 """
 
 NON_NUMERIC_FLOW_VALUES_SQL = f"""
 SELECT date, game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value, {_N} AS counted_as
-FROM {_FLOWS_SQL} WHERE NOT {clean_number_sql('value')}
+FROM {FLOWS_SQL} WHERE NOT {clean_number_sql('value')}
 """
 
 FLOW_BY_GAME_HOUR_SQL = f"""
 SELECT game_name, date, force, data_type, data_name, CAST(floor(ig_tick / 216000) AS BIGINT) AS game_hour,
        {_IN_TOTAL_SQL} AS input_total, {_OUT_TOTAL_SQL} AS output_total, {_IN_TOTAL_SQL} - {_OUT_TOTAL_SQL} AS net
-FROM {_FLOWS_SQL} GROUP BY game_name, date, force, data_type, data_name, CAST(floor(ig_tick / 216000) AS BIGINT)
+FROM {FLOWS_SQL} GROUP BY game_name, date, force, data_type, data_name, CAST(floor(ig_tick / 216000) AS BIGINT)
 """
 
 EVOLUTION_BY_TICK_SQL = f"""
@@ -254,6 +273,16 @@ FROM fact_archive WHERE data_type = 'EVOLUTION' GROUP BY game_name, date, force,
 FIRST_SEEN_ITEMS_SQL = f"""
 SELECT game_name, data_type, data_name, MIN(date) AS first_date,
        MIN(ig_tick) FILTER (WHERE date = first_load) AS first_tick, COUNT(DISTINCT date) AS loads
-FROM (SELECT *, MIN(date) OVER (PARTITION BY game_name, data_type, data_name) AS first_load FROM {_FLOWS_SQL})
+FROM (SELECT *, MIN(date) OVER (PARTITION BY game_name, data_type, data_name) AS first_load FROM {FLOWS_SQL})
 GROUP BY game_name, data_type, data_name
 """
+
+SHORTAGE_PERIODS_SQL = f"""
+WITH n AS (SELECT *, net < -0.000001 AS short FROM ({NET_FLOW_BY_TICK_SQL}) WHERE data_type IN ('SOLID', 'FLUID')),
+r AS (SELECT *, row_number() OVER (PARTITION BY date, game_name, force, data_type, data_name ORDER BY ig_tick)
+              - row_number() OVER (PARTITION BY date, game_name, force, data_type, data_name, short ORDER BY ig_tick) AS run,
+             lead(ig_tick) OVER (PARTITION BY date, game_name, force, data_type, data_name ORDER BY ig_tick) IS NULL AS last FROM n)
+SELECT date, game_name, force, data_type, data_name, MIN(ig_tick) AS start_tick, MAX(ig_tick) AS end_tick, COUNT(*) AS ticks,
+       SUM(-net) AS deficit, bool_or(last) AS ongoing
+FROM r WHERE short GROUP BY date, game_name, force, data_type, data_name, run
+"""

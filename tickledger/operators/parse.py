@@ -91,6 +91,11 @@ def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
+def heads_of(lines: DataFrame) -> DataFrame:
+    """Log lines cut after their third field: enough for clock and force, and little to shuffle."""
+    return lines.select("file", "line_no", F.substring_index("line", ";", 3).alias("line"))
+
+
 def log_records(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Valid log lines split into clock, force and their ordered tokens."""
     return (
@@ -102,7 +107,8 @@ def log_records(lines: DataFrame, distinct: bool = True) -> DataFrame:
 
 def game_clock(lines: DataFrame) -> DataFrame:
     """Clock of every distinct log line, null where it cannot be read."""
-    staged = distinct_lines(lines).select("file", "line_no", clock_parts(F.substring_index("line", ";", 1)).alias("_clock"))
+    clocks = lines.select("file", "line_no", F.substring_index("line", ";", 1).alias("line"))
+    staged = distinct_lines(clocks).select("file", "line_no", clock_parts(F.col("line")).alias("_clock"))
     clock = clock_of_parts(F.col("_clock"))
     return staged.select("file", "line_no", clock["ig_date"].alias("ig_date"), clock["ig_tick"].alias("ig_tick"))
 
@@ -310,36 +316,39 @@ def log_token_rejects(tokens: DataFrame) -> DataFrame:
     )
 
 
-def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
-    """Whole-line and token rejects of log lines, in one pass over the tagged tokens.
+def log_outcomes(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
+    """Every fact and every reject of log lines, in one pass over the tagged tokens.
 
-    A rejected line is given one empty token (which no rule acts on), so it
-    flows through the same tagging as the others and leaves as one row with
+    reason is null for a fact. A rejected line is given one empty token (which no rule
+    acts on), so it flows through the same tagging as the others and leaves as one row with
     its line reason and no position.
     """
     headers = log_headers(lines, distinct)
     prepared = headers.select(
-        "file",
-        "line_no",
-        "line_reject",
+        "file", "line_no", "force", "ig_date", "ig_tick", "line_reject",
         F.when(F.col("line_reject").isNull(), F.col("tokens")).otherwise(F.array(F.lit(""))).alias("tokens"),
     )
-    tokens = _explode_tagged(prepared, ["file", "line_no", "line_reject"], None, vocab)
-    n = colon_count(F.col("token"))
+    tokens = _explode_tagged(prepared, ["file", "line_no", "force", "ig_date", "ig_tick", "line_reject"], None, vocab)
+    n, payload, whole = colon_count(F.col("token")), F.col("kind") == PAYLOAD, F.col("line_reject").isNotNull()
     token_reason = (
-        F.when(F.col("kind") == F.lit(NO_TYPE), F.lit("no_type"))
-        .when((F.col("kind") == F.lit(PAYLOAD)) & F.col("data_subtype").isNull(), F.lit("no_subtype"))
-        .when((F.col("kind") == F.lit(PAYLOAD)) & (n >= 2), F.lit("too_many_colons"))
+        F.when(F.col("kind") == NO_TYPE, F.lit("no_type"))
+        .when(payload & F.col("data_subtype").isNull(), F.lit("no_subtype"))
+        .when(payload & (n >= 2), F.lit("too_many_colons"))
     )
-    whole = F.col("line_reject").isNotNull()
-    return tokens.select(
-        F.lit(LOG).alias("source"),
-        "file",
-        "line_no",
+    return tokens.where(whole | payload | (F.col("kind") == NO_TYPE)).select(
+        F.lit(LOG).alias("source"), "file", "line_no",
         F.when(~whole, F.col("pos")).alias("pos"),
+        "force", "ig_date", "ig_tick", "data_type", "data_subtype",
+        F.when(n == 0, F.col("data_type")).otherwise(F.substring_index("token", ":", 1)).alias("data_name"),
+        F.when(n == 0, F.col("token")).otherwise(F.substring_index("token", ":", -1)).alias("value"),
         F.when(~whole, F.col("token")).alias("token"),
         F.when(whole, F.col("line_reject")).otherwise(token_reason).alias("reason"),
-    ).filter(F.col("reason").isNotNull())
+    )
+
+
+def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
+    """Whole-line and token rejects of log lines."""
+    return log_outcomes(lines, vocab, distinct).where("reason is not null").select(*REJECT_COLUMNS)
 
 
 def log_facts_and_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True):
@@ -393,12 +402,12 @@ def last_valid_records(lines: DataFrame) -> DataFrame:
     """Per log file, the force and clock of its valid record with the highest line_no.
 
     That is the last line in file order, not the highest tick, and it counts
-    even when it gave no fact. The aggregation is partial per partition, so
-    one huge file costs no more than many small ones.
+    even when it gave no fact. Copies of a line agree, so lines are neither
+    de-duplicated nor shuffled: each task sends one row per file.
     """
     last = F.max_by(F.struct("force", "ig_date", "ig_tick"), F.col("line_no"))
     return (
-        log_records(lines)
+        log_records(heads_of(lines), distinct=False)
         .groupBy("file")
         .agg(last.alias("last"))
         .select("file", "last.force", "last.ig_date", "last.ig_tick")
@@ -420,9 +429,9 @@ FROM (SELECT *, ok AND CAST(h AS HUGEINT) * 216000 + CAST(m AS HUGEINT) * 3600 +
              BETWEEN -9223372036854775808 AND 9223372036854775807 AS fits FROM (
   SELECT file, line_no, f, len(f) AS nf,
          regexp_matches(body, '{CLOCK_PATTERN_SQL}') AS ok,
-         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 1) AS BIGINT) AS h,
-         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 2) AS BIGINT) AS m,
-         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 3) AS BIGINT) AS s
+         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 1) AS HUGEINT) AS h,
+         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 2) AS HUGEINT) AS m,
+         TRY_CAST(regexp_extract(body, '{CLOCK_PATTERN_SQL}', 3) AS HUGEINT) AS s
   FROM (
     SELECT file, line_no, f,
            CASE WHEN length(f[1]) >= 2 THEN substr(f[1], 1, length(f[1]) - 2) ELSE '' END AS body
@@ -435,14 +444,14 @@ GAME_CLOCK_SQL = f"""
 SELECT file, line_no,
        CASE WHEN h IS NOT NULL AND m IS NOT NULL AND s IS NOT NULL
             THEN CAST(h AS VARCHAR) || ':' || CAST(m AS VARCHAR) || ':' || CAST(s AS VARCHAR) END AS ig_date,
-       h * 216000 + m * 3600 + s * 60 AS ig_tick
+       CAST(h * 216000 + m * 3600 + s * 60 AS BIGINT) AS ig_tick
 FROM ({LOG_HEADERS_SQL})
 """
 
 LOG_RECORDS_SQL = f"""
 SELECT file, line_no, f[3] AS force,
        CAST(h AS VARCHAR) || ':' || CAST(m AS VARCHAR) || ':' || CAST(s AS VARCHAR) AS ig_date,
-       h * 216000 + m * 3600 + s * 60 AS ig_tick,
+       CAST(h * 216000 + m * 3600 + s * 60 AS BIGINT) AS ig_tick,
        f[4:] AS tokens
 FROM ({LOG_HEADERS_SQL})
 WHERE h IS NOT NULL AND m IS NOT NULL AND s IS NOT NULL AND nf >= 3

@@ -11,6 +11,7 @@ from tickledger.operators.ordered import (
     min_after_in_order,
     position_in_order,
     previous_in_order,
+    running_sum,
     with_block,
 )
 from tickledger.operators.parse import (
@@ -21,6 +22,8 @@ from tickledger.operators.parse import (
     REJECTED_RECORDS_SQL,
     TECH_FACTS_SQL,
     colon_count,
+    heads_of,
+    log_facts,
     log_headers,
     log_records,
     rejected_records,
@@ -84,7 +87,7 @@ def late_arrivals(log_lines: DataFrame, width: int = LINE_BLOCK) -> DataFrame:
 
 
 def _with_previous_tick(log_lines: DataFrame, width: int) -> DataFrame:
-    records = log_records(log_lines).select("file", "line_no", "ig_tick")
+    records = log_records(heads_of(log_lines)).select("file", "line_no", "ig_tick")
     return previous_in_order(records, ["file"], "line_no", ["ig_tick"], "previous_", width).withColumnRenamed(
         "previous_ig_tick", "previous_tick"
     )
@@ -108,12 +111,27 @@ def clock_gaps(log_lines: DataFrame, gap: int = GAME_HOUR_TICKS, width: int = LI
     )
 
 
+def reload_tagged_facts(log_lines: DataFrame, width: int = LINE_BLOCK) -> DataFrame:
+    """Log facts with the save session they belong to, and whether a reloaded save has undone them.
+
+    session counts the clock resets of the file up to the fact's line. A line is undone if a
+    later valid line has an earlier tick: the game then went on from a save made before it.
+    Both are worked out on clocks alone and joined to the facts by line.
+    """
+    clocks = _with_previous_tick(log_lines, width).withColumn("reset", (F.coalesce(F.col("ig_tick") < F.col("previous_tick"), F.lit(False))).cast("long"))
+    counted = running_sum(clocks, ["file"], "line_no", "reset", "session", width)
+    tagged = min_after_in_order(counted, ["file"], "line_no", "ig_tick", "later_tick", width)
+    undone = F.coalesce(F.col("later_tick") < F.col("ig_tick"), F.lit(False)).alias("undone")
+    facts = log_facts(log_lines)
+    return facts.join(tagged.select("file", "line_no", "session", undone), ["file", "line_no"]).select(*facts.columns, "session", "undone")
+
+
 def log_file_stats(log_lines: DataFrame) -> DataFrame:
     """Per log file: distinct lines, redeliveries, valid records, facts, line and token rejects."""
     delivered = log_lines.groupBy("file").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("line_no").alias("log_lines")
     )
-    headers = log_headers(log_lines)
+    headers = log_headers(heads_of(log_lines))
     per_line = headers.groupBy("file").agg(
         F.count_if(F.col("line_reject").isNull()).alias("valid_records"),
         F.count_if(F.col("line_reject").isNotNull()).alias("line_rejects"),
@@ -238,3 +256,12 @@ LEFT JOIN rj lr ON lr.file = r.log_file AND lr.source = 'log'
 LEFT JOIN te ON te.file = r.tech_file
 LEFT JOIN rj tr ON tr.file = r.tech_file AND tr.source = 'tech'
 """
+
+RELOAD_TAGGED_FACTS_SQL = f"""
+WITH v AS (SELECT file, line_no, ig_tick FROM ({LOG_RECORDS_SQL})),
+r AS (SELECT *, lag(ig_tick) OVER (PARTITION BY file ORDER BY line_no) > ig_tick AS reset,
+             min(ig_tick) OVER (PARTITION BY file ORDER BY line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later FROM v),
+s AS (SELECT *, COUNT(*) FILTER (WHERE reset) OVER (PARTITION BY file ORDER BY line_no) AS session FROM r)
+SELECT f.*, s.session, COALESCE(s.later < s.ig_tick, false) AS undone
+FROM ({LOG_FACTS_SQL}) f JOIN s ON f.file = s.file AND f.line_no = s.line_no
+"""

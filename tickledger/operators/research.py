@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.numbers import number, number_sql
 from tickledger.functions.vocabulary import GIFT_SUBTYPES
+from tickledger.operators.flows import FLOWS_SQL, TICKS_PER_GAME_HOUR, flow_facts, net_flow_by_tick
+from tickledger.operators.ordered import floor_div
+from tickledger.operators.techgraph import path_lengths
 from tickledger.operators.views import in_latest_load
+from tickledger.session import stored
 
 # Unlock subtypes counted in their own column of unlock_counts, in column order.
 UNLOCK_KIND_COLUMNS = {
@@ -136,6 +140,46 @@ def missing_prerequisites(facts: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def research_plan(facts: DataFrame) -> DataFrame:
+    """What each force has not researched yet, and how many other uncompleted researches stand before it.
+
+    remaining is 0 for what can be researched now. Only chains of uncompleted researches count,
+    so the graph differs by force. A research that needs itself through a loop counts itself.
+    """
+    rows = facts.filter((F.col("data_type") == "UNLOCKED") | ((F.col("data_type") == "RESEARCH") & (F.col("data_subtype") == "PREREQUISITE") & F.col("value").isNotNull()))
+    latest = stored(in_latest_load(rows, of=facts).select("game_name", "data_type", "data_name", "value").distinct())
+    needs = latest.filter(F.col("data_type") == "RESEARCH").select("game_name", F.col("data_name").alias("research"), F.col("value").alias("needed"))
+    names = latest.select("game_name", F.col("data_name").alias("research")).union(needs.select("game_name", "needed")).distinct()
+    forces = in_latest_load(facts).select("game_name", "force").distinct()
+    to_do = stored(forces.join(names, "game_name").join(completions(facts), ["game_name", "force", "research"], "left_anti"))
+    open_needs = to_do.join(needs, ["game_name", "research"]).join(to_do.withColumnRenamed("research", "needed"), ["game_name", "force", "needed"], "left_semi")
+    chains = path_lengths(open_needs.select(F.struct("game_name", "force").alias("file"), F.col("research").alias("src"), F.col("needed").alias("dst")))
+    counted = chains.groupBy("file.game_name", "file.force", F.col("src").alias("research")).agg(F.count(F.lit(1)).alias("remaining"))
+    return to_do.join(counted, ["game_name", "force", "research"], "left").select("game_name", "force", "research", F.coalesce("remaining", F.lit(0)).cast("bigint").alias("remaining"))
+
+
+def research_impact(facts: DataFrame, span: int = TICKS_PER_GAME_HOUR) -> DataFrame:
+    """Flows of every item of a force in the game hour before and after it first completed each research.
+
+    Flows are summed per tick first. Researches meet them by spans of game time: the two hours around a completion
+    lie in three spans at most, so no research is compared with all flows of its force.
+    """
+    firsts = completions(facts).groupBy("game_name", "force", "research").agg(F.min("ig_tick").alias("first_tick"))
+    near = F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)]))
+    asked = firsts.select("*", near.alias("_near")).select("game_name", "force", "research", "first_tick", (floor_div("first_tick", span) + F.col("_near")).alias("_span"))
+    flows = net_flow_by_tick(in_latest_load(flow_facts(facts), of=facts)).withColumn("_span", floor_div("ig_tick", span))
+    met = flows.join(asked, ["game_name", "force", "_span"])
+    after = F.col("ig_tick") >= F.col("first_tick")
+    met = met.where((F.col("ig_tick") >= F.col("first_tick") - span) & (F.col("ig_tick") < F.col("first_tick") + span))
+
+    def total(side: str, when: Column) -> Column:
+        return F.sum(F.when(when, F.col(f"{side}_total")).otherwise(0.0))
+
+    return met.groupBy("game_name", "force", "research", "data_type", "data_name").agg(
+        *[total(side, when).alias(f"{side}_{name}") for side in ("input", "output") for name, when in (("before", ~after), ("after", after))]
+    )
+
+
 def bonus_values(facts: DataFrame) -> DataFrame:
     """Turret attack and gun speed grants split into target and numeric bonus."""
     rows = in_latest_load(
@@ -227,3 +271,28 @@ SELECT DISTINCT game_name, data_name AS research, data_subtype AS kind,
        CASE WHEN strpos(value, ':') > 0 THEN {number_sql("substr(value, strpos(value, ':') + 1)")} END AS bonus
 FROM {_LATEST_SQL} WHERE data_type = 'UNLOCKED' AND data_subtype IN ('TURRET_ATTACK', 'GUN_SPEED') AND value IS NOT NULL
 """
+
+RESEARCH_PLAN_SQL = f"""
+WITH RECURSIVE l AS (SELECT * FROM {_LATEST_SQL}),
+p AS (SELECT DISTINCT game_name, data_name AS research, value AS needed FROM l WHERE data_type = 'RESEARCH' AND data_subtype = 'PREREQUISITE' AND value IS NOT NULL),
+names AS (SELECT game_name, research FROM p UNION SELECT game_name, needed FROM p UNION SELECT game_name, data_name FROM l WHERE data_type = 'UNLOCKED'),
+t AS (SELECT f.game_name, f.force, n.research FROM (SELECT DISTINCT game_name, force FROM l) f JOIN names n ON n.game_name = f.game_name
+      WHERE NOT EXISTS (SELECT 1 FROM {_COMPLETIONS_SQL} c WHERE c.game_name = f.game_name AND c.force = f.force AND c.research = n.research)),
+e AS (SELECT a.game_name, a.force, a.research, b.research AS needed FROM t a JOIN p ON p.game_name = a.game_name AND p.research = a.research
+      JOIN t b ON b.game_name = a.game_name AND b.force = a.force AND b.research = p.needed),
+walk AS (SELECT * FROM e UNION SELECT w.game_name, w.force, w.research, e.needed FROM walk w
+         JOIN e ON e.game_name = w.game_name AND e.force = w.force AND e.research = w.needed)
+SELECT t.game_name, t.force, t.research, COUNT(w.needed) AS remaining
+FROM t LEFT JOIN walk w ON w.game_name = t.game_name AND w.force = t.force AND w.research = t.research GROUP BY ALL
+"""
+
+RESEARCH_IMPACT_SQL = f"""
+WITH r AS (SELECT game_name, force, research, MIN(ig_tick) AS first FROM {_COMPLETIONS_SQL} GROUP BY ALL),
+f AS (SELECT game_name, force, data_type, data_subtype, data_name, ig_tick, COALESCE({number_sql("value")}, 0) AS v FROM {FLOWS_SQL}
+      WHERE (game_name, date) IN (SELECT (game_name, max(date)) FROM fact_archive GROUP BY game_name))
+SELECT r.game_name, r.force, r.research, data_type, data_name,
+       SUM(CASE WHEN data_subtype = 'INPUT' AND ig_tick < first THEN v ELSE 0 END), SUM(CASE WHEN data_subtype = 'INPUT' AND ig_tick >= first THEN v ELSE 0 END),
+       SUM(CASE WHEN data_subtype = 'OUTPUT' AND ig_tick < first THEN v ELSE 0 END), SUM(CASE WHEN data_subtype = 'OUTPUT' AND ig_tick >= first THEN v ELSE 0 END)
+FROM r JOIN f ON f.game_name = r.game_name AND f.force = r.force AND ig_tick >= first - 216000 AND ig_tick < first + 216000
+GROUP BY r.game_name, r.force, r.research, data_type, data_name
+"""

@@ -123,10 +123,15 @@ def flow_pairs(facts: DataFrame, families: tuple[str, ...] = FLOW_FAMILIES) -> D
     m inputs and n outputs of a key give m x n rows, as the balance views
     require; AQE's skew-join split keeps a hot key from landing on one task.
     """
-    flows = facts.filter(F.col("data_type").isin(list(families)))
+    return pair_flows(facts, facts, families)
+
+
+def pair_flows(inputs: DataFrame, outputs: DataFrame, families: tuple[str, ...] = FLOW_FAMILIES) -> DataFrame:
+    """flow_pairs with the INPUT rows of one fact table and the OUTPUT rows of another."""
     keys = BALANCE_KEYS + ["data_type"]
-    ins = flows.filter(F.col("data_subtype") == "INPUT").select(*keys, "ig_date", F.col("value").alias("input"))
-    outs = flows.filter(F.col("data_subtype") == "OUTPUT").select(*keys, F.col("value").alias("output"))
+    flows = F.col("data_type").isin(list(families))
+    ins = inputs.filter(flows & (F.col("data_subtype") == "INPUT")).select(*keys, "ig_date", F.col("value").alias("input"))
+    outs = outputs.filter(flows & (F.col("data_subtype") == "OUTPUT")).select(*keys, F.col("value").alias("output"))
     return ins.join(outs, keys, "inner").select(
         F.col("data_type").alias("family"),
         *BALANCE_COLUMNS[:-1],

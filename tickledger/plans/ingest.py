@@ -15,6 +15,7 @@ more than its share of tasks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -27,13 +28,15 @@ from tickledger.operators.parse import (
     LOG_RECORDS_SQL,
     REJECTED_RECORDS_SQL,
     TECH_FACTS_SQL,
+    REJECT_COLUMNS,
     last_valid_records,
-    log_facts,
-    rejected_records,
+    log_outcomes,
     tech_facts,
+    tech_rejects,
 )
+from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from tickledger.schema import FACT_COLUMNS, LOAD_REQUESTS_SCHEMA
-from tickledger.session import broadcast_if_small
+from tickledger.session import broadcast_if_small, stored
 from tickledger.sources import store, textfiles
 
 STRICT, SKIP = "fail", "skip"
@@ -63,17 +66,20 @@ def requested_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(files.select(F.col(files.columns[0]).alias("file")).distinct()), "file", "left_semi")
 
 
-def file_summary(log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
+def file_summary(
+    log_lines: DataFrame, tech_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, files: DataFrame | None = None
+) -> DataFrame:
     """One row per delivered file: whether it is a log or a dump, whether a dump has entries,
     and the force and clock of a log's last valid line (null without one).
 
-    It is small (one row per file) and every load decision reads it, so it
+    files (file): those that exist, where files may be empty; by default a file exists if it has lines.
+    The summary is small (one row per file) and every load decision reads it, so it
     is checkpointed once instead of being recomputed by each consumer.
     """
-    logs = log_lines.select("file").distinct().select("file", F.lit(True).alias("is_log"))
+    logs = (log_lines if files is None else files).select("file").distinct().select("file", F.lit(True).alias("is_log"))
     stamps = last_valid_records(log_lines).select("file", F.struct("force", "ig_date", "ig_tick").alias("last"))
-    dumps = tech_lines.select("file").distinct().select("file", F.lit(True).alias("is_tech"))
-    with_entries = tech_facts(tech_lines).select("file").distinct().select("file", F.lit(True).alias("has_entries"))
+    dumps = (tech_lines if files is None else files).select("file").distinct().select("file", F.lit(True).alias("is_tech"))
+    with_entries = tech_facts(tech_lines, vocab).select("file").distinct().select("file", F.lit(True).alias("has_entries"))
     summary = (
         logs.join(stamps, "file", "left")
         .join(dumps, "file", "full")
@@ -130,7 +136,7 @@ def validate_load_requests(
 
 @dataclass
 class LoadPlan:
-    """The lazy outputs of loading a set of requests."""
+    """The outputs of loading a set of requests."""
 
     facts: DataFrame
     rejects: DataFrame
@@ -145,39 +151,77 @@ def _fails(status: Column) -> Column:
     )
 
 
+def first_faults(rejects: DataFrame) -> DataFrame:
+    """(source, file, fault): each file's first reject that stops a strict run, by line and position."""
+    fault = F.min(F.struct("line_no", "pos", "token", "reason"))
+    return rejects.where("reason <> 'no_subtype'").groupBy("source", "file").agg(fault.alias("fault"))
+
+
+def failures_of(status: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Every request that a strict run would refuse: its first fault, and why it fails even with rejects skipped.
+
+    A missing log comes before a missing dump, and the log's faults before those of the dump.
+    skip_reason is null where the request loads once rejects are skipped.
+    """
+    faults = broadcast_if_small(first_faults(rejects))
+    log, tech = (faults.where(F.col("source") == s).select(F.col("file").alias(f"{s}_file"), F.col("fault").alias(f"{s}_fault")) for s in ("log", "tech"))
+    s = F.col("status")
+
+    def at(source: str, fault: Column) -> Column:
+        return F.struct(fault["reason"].alias("reason"), F.lit(source).alias("source"), F.col(f"{source}_file").alias("file"), fault["line_no"].alias("line_no"), fault["pos"].alias("pos"), fault["token"].alias("token"))
+
+    def missing(source: str) -> Column:
+        kinds = {"line_no": "bigint", "pos": "int", "token": "string"}
+        return at(source, F.struct(F.concat(F.lit("missing_"), F.lit(source)).alias("reason"), *[F.lit(None).cast(t).alias(c) for c, t in kinds.items()]))
+
+    first = (
+        F.when(s == "missing_log", missing("log"))
+        .when(s == "missing_tech", missing("tech"))
+        .when(F.col("log_fault").isNotNull(), at("log", F.col("log_fault")))
+        .when(F.col("tech_fault").isNotNull(), at("tech", F.col("tech_fault")))
+    )
+    judged = status.join(log, "log_file", "left").join(tech, "tech_file", "left").select("request_id", "game_name", "date", first.alias("first"), F.when(_fails(s), s).alias("skip_reason"))
+    return judged.where("first is not null").select("request_id", "game_name", "date", "first.*", "skip_reason")
+
+
 def plan_loads(
-    requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, summary: DataFrame | None = None
+    requests: DataFrame,
+    log_lines: DataFrame,
+    tech_lines: DataFrame,
+    vocab: Vocabulary = DEFAULT_VOCABULARY,
+    files: DataFrame | None = None,
 ) -> LoadPlan:
-    """Facts of every loadable request (rejects skipped), their rejects, and the failed requests.
+    """Facts of every loadable request (rejects skipped), their rejects, and the requests with faults.
 
-    The lines are read twice: once for the small per-file summary (unless
-    one covering the requested files is passed in), once for the facts.
+    The header of each line is read for the small per-file summary. Then each line is parsed
+    once, and its facts and rejects are stored together; all outputs come from there.
     Requests are joined to facts by file through a broadcast of the loadable
-    requests, so the facts are never shuffled for it.
+    requests, so the facts are never shuffled for it. files: see file_summary.
     """
     logs = requested_lines(log_lines, requests.select("log_file"))
     techs = requested_lines(tech_lines, requests.select("tech_file"))
-    status = request_status(requests, file_summary(logs, techs) if summary is None else summary)
-    failures = status.filter(_fails(F.col("status"))).select("request_id", F.col("status").alias("reason"))
+    status = stored(request_status(requests, file_summary(logs, techs, vocab, files)))
     ok = broadcast_if_small(status.filter(~_fails(F.col("status"))))
 
-    logged = log_facts(logs)
+    parsed = stored(log_outcomes(logs, vocab))
+    logged = parsed.where("reason is null").drop("source", "line_no", "pos", "token", "reason")
     log_part = ok.join(logged, ok["log_file"] == logged["file"]).select(*FACT_COLUMNS)
 
-    entries = tech_facts(techs).withColumnRenamed("file", "tech_file")
+    entries = tech_facts(techs, vocab).withColumnRenamed("file", "tech_file")
     stamped = ok.filter(F.col("last").isNotNull()).select(
         "date", "game_name", "tech_file", "last.force", "last.ig_date", "last.ig_tick"
     )
     tech_part = stamped.join(entries, "tech_file").select(*FACT_COLUMNS)
 
-    files = ok.select("request_id", "game_name", "date", "log_file", "tech_file")
-    rejects = rejected_records(logs, techs)
-    log_rej = rejects.filter(F.col("source") == "log").join(files.withColumnRenamed("log_file", "file").drop("tech_file"), "file")
-    tech_rej = rejects.filter(F.col("source") == "tech").join(files.withColumnRenamed("tech_file", "file").drop("log_file"), "file")
+    loaded = ok.select("request_id", "game_name", "date", "log_file", "tech_file")
+    log_rejects = parsed.where("reason is not null").select(*REJECT_COLUMNS)
+    dump_rejects = stored(tech_rejects(techs, vocab).select(*REJECT_COLUMNS))
+    log_rej = log_rejects.join(loaded.withColumnRenamed("log_file", "file").drop("tech_file"), "file")
+    tech_rej = dump_rejects.join(loaded.withColumnRenamed("tech_file", "file").drop("log_file"), "file")
     return LoadPlan(
         facts=log_part.unionByName(tech_part),
         rejects=log_rej.unionByName(tech_rej),
-        failures=failures,
+        failures=failures_of(status, log_rejects.unionByName(dump_rejects)),
         loads=ok.select("game_name", "date").distinct(),
     )
 
@@ -189,36 +233,16 @@ def rejects_by_load(requests: DataFrame, log_lines: DataFrame, tech_lines: DataF
     )
 
 
+def load_failures(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
+    """Every request with a fault: the first one, where it lies, and whether the request loads with rejects skipped."""
+    return plan_loads(requests, log_lines, tech_lines).failures
+
+
 def ingest_requests(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> DataFrame:
     """Facts of every loadable request, as the command-line loader would write them run by run."""
     return plan_loads(requests, log_lines, tech_lines).facts
 
 
-def ingest_run(
-    requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, request_id: int, summary: DataFrame | None = None
-) -> DataFrame:
-    """Facts of one request; raises IngestError, before any line is parsed, when the run cannot load.
-
-    The request's two file names filter the line tables at the scan, so
-    only those files are read. ``summary`` may pass a file summary already
-    computed for these tables.
-    """
-    one = requests.filter(F.col("request_id") == F.lit(request_id)).select("log_file", "tech_file").first()
-    if one is None:
-        raise IngestError(f"no load request {request_id}")
-    logs = log_lines.filter(F.col("file") == F.lit(one["log_file"]))
-    techs = tech_lines.filter(F.col("file") == F.lit(one["tech_file"]))
-    if logs.isEmpty():
-        raise IngestError(f"request {request_id} cannot load: missing_log")
-    if techs.isEmpty():
-        raise IngestError(f"request {request_id} cannot load: missing_tech")
-    plan = plan_loads(requests.filter(F.col("request_id") == F.lit(request_id)), logs, techs, summary)
-    failure = plan.failures.first()
-    if failure is not None:
-        raise IngestError(f"request {request_id} cannot load: {failure['reason']}")
-    return plan.facts
-
-
 def committed_loads(facts: DataFrame) -> DataFrame:
     """Distinct (game_name, date) loads present in a fact table."""
     return facts.select("game_name", "date").distinct()
@@ -247,13 +271,9 @@ def merge_latest_snapshot(archive: DataFrame, new_facts: DataFrame) -> DataFrame
 
 
 def strict_check(plan: LoadPlan) -> None:
-    """Raise when any input of the planned loads was rejected for a reason other than no_subtype."""
-    bad = plan.rejects.filter(F.col("reason") != "no_subtype").select("file", "line_no", "reason").first()
-    if bad is not None:
-        raise IngestError(f"rejected input in {bad['file']} line {bad['line_no']}: {bad['reason']}")
-    failed = plan.failures.first()
-    if failed is not None:
-        raise IngestError(f"request {failed['request_id']} cannot load: {failed['reason']}")
+    """Raise when a request fails, or any of its input was rejected for a reason other than no_subtype."""
+    if (bad := plan.failures.first()) is not None:
+        raise IngestError(f"request {bad['request_id']} cannot load: {bad['reason']} in {bad['file']} line {bad['line_no']}")
 
 
 # Reference SQL (DuckDB, over tables named load_requests, log_lines, tech_lines and fact_archive).
@@ -303,6 +323,23 @@ INGEST_RUN_SQL = _ingest_sql(
       SELECT MIN(request_id) FROM ({VALIDATE_LOAD_REQUESTS_SQL}) WHERE status = 'ok'))"""
 )
 
+_MORE_TYPES_SQL = "WHEN 'prerequisite_researches' THEN 'RESEARCH' WHEN 'ROCKETS' THEN token WHEN 'LAUNCHED' THEN token WHEN 'EVOLUTION' THEN token END"
+_MORE_SUBTYPES_SQL = "WHEN 'prerequisite_researches' THEN 'PREREQUISITE' WHEN 'ROCKETS' THEN 'None' WHEN 'LAUNCHED' THEN 'None' WHEN 'EVOLUTION' THEN 'None' END"
+
+INGEST_WITH_FIGURES_SQL = INGEST_REQUESTS_SQL.replace(
+    "WHEN 'prerequisites-researches' THEN 'RESEARCH' END", f"WHEN 'prerequisites-researches' THEN 'RESEARCH' {_MORE_TYPES_SQL}"
+).replace("WHEN 'prerequisites-researches' THEN 'PREREQUISITE' END", f"WHEN 'prerequisites-researches' THEN 'PREREQUISITE' {_MORE_SUBTYPES_SQL}")
+
+# Texts cut at line ends; the empty piece after a last line end is a blank line, which gives nothing.
+_TEXT_LINES_SQL = r"""SELECT file, unnest(parts) AS line, unnest(generate_series(1, len(parts))) AS line_no
+FROM (SELECT path AS file, string_split_regex(content, '\r\n|\r|\n') AS parts FROM text_files)"""
+
+LOAD_TEXT_RUN_SQL = f"""
+WITH log_lines AS ({_TEXT_LINES_SQL}), tech_lines AS ({_TEXT_LINES_SQL}),
+load_requests AS (SELECT run_id AS request_id, game_name, started_at AS requested_at, log_path AS log_file, tech_path AS tech_file FROM text_runs)
+{INGEST_REQUESTS_SQL}
+"""
+
 RESUME_INGEST_SQL = _ingest_sql(
     f"""(SELECT * FROM {_REQUESTS_SQL} r WHERE NOT EXISTS (
       SELECT 1 FROM fact_archive a WHERE a.game_name = r.game_name AND a.date = r.date))"""
@@ -319,6 +356,37 @@ SELECT c.* FROM c JOIN (SELECT game_name, max(date) AS date FROM c GROUP BY game
   ON c.game_name = l.game_name AND c.date = l.date
 """
 
+SNAPSHOT_REFRESH_SQL = f"""
+WITH o AS (SELECT game_name, max(date) AS date FROM fact_archive GROUP BY game_name)
+SELECT s.date, s.game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value,
+       CASE WHEN o.date IS NULL THEN 'new' WHEN o.date < s.date THEN 'replaced' ELSE 'kept' END AS change
+FROM o RIGHT JOIN (
+  SELECT f.* FROM fact_archive f JOIN o ON f.game_name = o.game_name AND f.date = o.date
+  WHERE NOT EXISTS (SELECT 1 FROM ({INGEST_REQUESTS_SQL}) n WHERE n.game_name = o.game_name AND n.date > o.date)
+  UNION ALL
+  SELECT n.* FROM ({INGEST_REQUESTS_SQL}) n JOIN (SELECT game_name, max(date) AS date FROM ({INGEST_REQUESTS_SQL}) GROUP BY game_name) m
+    ON n.game_name = m.game_name AND n.date = m.date LEFT JOIN o ON o.game_name = n.game_name WHERE o.date IS NULL OR o.date < n.date) s
+  ON o.game_name = s.game_name
+"""
+
+CONCURRENT_INGEST_SQL = f"""
+SELECT date, game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value FROM fact_archive
+UNION ALL ({RESUME_INGEST_SQL})
+"""
+
+LOAD_FAILURES_SQL = f"""
+WITH j AS ({REJECTED_RECORDS_SQL}), q AS (
+  SELECT r.*, j.*, row_number() OVER (PARTITION BY request_id ORDER BY j.source, j.line_no, j.pos) AS k,
+         EXISTS (SELECT 1 FROM log_lines l WHERE l.file = r.log_file) AS has_log, EXISTS (SELECT 1 FROM tech_lines t WHERE t.file = r.tech_file) AS has_tech,
+         EXISTS (SELECT 1 FROM {_LAST_RECORD_SQL} v WHERE v.file = r.log_file) OR NOT EXISTS (SELECT 1 FROM ({TECH_FACTS_SQL}) e WHERE e.file = r.tech_file) AS loads
+  FROM {_REQUESTS_SQL} r LEFT JOIN j ON j.reason <> 'no_subtype' AND ((j.source = 'log' AND j.file = r.log_file) OR (j.source = 'tech' AND j.file = r.tech_file)))
+SELECT request_id, game_name, date, 'missing_log' AS reason, 'log' AS source, log_file AS file, CAST(NULL AS BIGINT) AS line_no, CAST(NULL AS INTEGER) AS pos,
+       CAST(NULL AS VARCHAR) AS token, 'missing_log' AS skip_reason FROM q WHERE k = 1 AND NOT has_log
+UNION ALL SELECT request_id, game_name, date, 'missing_tech', 'tech', tech_file, NULL, NULL, NULL, 'missing_tech' FROM q WHERE k = 1 AND has_log AND NOT has_tech
+UNION ALL SELECT request_id, game_name, date, reason, source, file, line_no, pos, token, CASE WHEN NOT loads THEN 'no_valid_log_line' END
+FROM q WHERE k = 1 AND has_log AND has_tech AND reason IS NOT NULL
+"""
+
 REJECTS_BY_LOAD_SQL = f"""
 WITH ok AS {_loadable_sql(_REQUESTS_SQL)}, r AS ({REJECTED_RECORDS_SQL})
 SELECT ok.request_id, ok.game_name, ok.date, r.source, r.file, r.line_no, r.pos, r.token, r.reason
@@ -338,22 +406,30 @@ def load_into(
     fact_table: str,
     rejects_table: str,
     on_error: str = STRICT,
+    vocab: Vocabulary = DEFAULT_VOCABULARY,
+    files: DataFrame | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """Load every request into the fact table and write the rejected input; returns the failed requests.
 
     With ``on_error='fail'`` any rejected line or token other than a lost
     payload without subtype, or any failed request, raises before anything
-    is written. With ``'skip'`` rejected input is left out and reported.
+    is written. With ``'skip'`` rejected input is left out and reported. Failed requests
+    are stored with their reasons in ``_failures`` beside the rejects. once: leave out
+    loads that another loader has stored in the meantime. files: see file_summary.
     """
     if on_error not in (STRICT, SKIP):
         raise ValueError(f"on_error must be {STRICT!r} or {SKIP!r}")
-    if on_error == STRICT:
+    if on_error == STRICT and files is None:
         require_files(requests, log_lines, tech_lines)
-    plan = plan_loads(requests, log_lines, tech_lines)
+    plan = plan_loads(requests, log_lines, tech_lines, vocab, files)
     if on_error == STRICT:
         strict_check(plan)
-    store.write_run(plan.facts, fact_table, plan.rejects, rejects_table, plan.loads)
-    return plan.failures
+    failed = plan.failures.where("skip_reason is not null")
+    failed = store.write_failures(failed, rejects_table)
+    if not plan.loads.isEmpty():
+        store.write_run(plan.facts, fact_table, plan.rejects, rejects_table, plan.loads, once)
+    return failed
 
 
 def require_files(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame) -> None:
@@ -376,16 +452,21 @@ def resume_into(
     """Load the requests whose load no committed run covers, as one run; returns failures.
 
     archive: facts kept elsewhere whose loads count as done too. Run again after
-    a complete run, it writes nothing.
+    a complete run, it writes nothing. Of several that run at once, one stores each load.
     """
     done = store.committed_runs(spark, fact_table).select("game_name", "date")
     if archive is not None:
         done = done.union(archive.select("game_name", "date"))
     pending = pending_requests(requests, done).checkpoint()
-    plan = plan_loads(pending, log_lines, tech_lines)
-    if not plan.loads.isEmpty():
-        store.write_run(plan.facts, fact_table, plan.rejects, rejects_table, plan.loads)
-    return plan.failures
+    return load_into(pending, log_lines, tech_lines, fact_table, rejects_table, SKIP, once=True)
+
+
+def resume_at_once(requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, fact_table: str, rejects_table: str, loaders: int = 2) -> None:
+    """Several loaders resume the same requests at the same time; each load is stored once, by whichever ends first."""
+    spark = requests.sparkSession
+    with ThreadPoolExecutor(loaders) as pool:
+        for done in [pool.submit(resume_into, spark, requests, log_lines, tech_lines, fact_table, rejects_table) for _ in range(loaders)]:
+            done.result()
 
 
 def refresh_snapshot(spark: SparkSession, new_facts: DataFrame, snapshot_table: str) -> None:
@@ -393,12 +474,48 @@ def refresh_snapshot(spark: SparkSession, new_facts: DataFrame, snapshot_table:
 
     Other games stay as they are, and the same facts given again change nothing.
     """
-    stored = last_update(store.read_snapshot(spark, snapshot_table)).withColumnRenamed("date", "stored")
+    stored = store.last_update(spark, snapshot_table).withColumnRenamed("date", "stored")
     newest = last_update(new_facts).join(stored, "game_name", "left").where("stored is null or date > stored").select("game_name", "date").checkpoint()
     if not newest.isEmpty():
         store.write_run(new_facts.join(newest, ["game_name", "date"], "left_semi"), snapshot_table)
 
 
+def refresh_and_compare(spark: SparkSession, new_facts: DataFrame, snapshot_table: str) -> DataFrame:
+    """Refresh the snapshot and return all its rows with change: replaced, new or kept, the same for a whole game."""
+    before = broadcast_if_small(store.last_update(spark, snapshot_table).withColumnRenamed("date", "before"))
+    refresh_snapshot(spark, new_facts, snapshot_table)
+    change = F.when(F.col("before").isNull(), "new").when(F.col("before") < F.col("date"), "replaced").otherwise("kept")
+    return store.read_snapshot(spark, snapshot_table).join(before, "game_name", "left").select(*FACT_COLUMNS, change.alias("change"))
+
+
+def ingest_run(
+    requests: DataFrame, log_lines: DataFrame, tech_lines: DataFrame, request_id: int, fact_table: str, rejects_table: str,
+    on_error: str = STRICT, vocab: Vocabulary = DEFAULT_VOCABULARY,
+) -> None:
+    """Load one request; raises IngestError, with no fact written, when the run fails."""
+    one = requests.filter(F.col("request_id") == F.lit(request_id))
+    if one.isEmpty():
+        raise IngestError(f"no load request {request_id}")
+    require_files(one, log_lines, tech_lines)
+    failed = load_into(one, log_lines, tech_lines, fact_table, rejects_table, on_error, vocab).first()
+    if failed is not None:
+        raise IngestError(f"request {request_id} cannot load: {failed['skip_reason']}")
+
+
+def load_text_runs(
+    runs: DataFrame, root: str, fact_table: str, rejects_table: str, on_error: str = STRICT, vocab: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
+    """Load runs (as load_requests) from the text files below a folder, named by their paths in it; returns the failed runs.
+
+    All files are read in one scan. An empty file exists, so an empty dump is no failure.
+    """
+    spark = runs.sparkSession
+    lines = stored(textfiles.read_tree(spark, root))
+    named = runs.select(F.col("log_file").alias("file")).union(runs.select("tech_file")).distinct()
+    files = stored(textfiles.existing_files(named, root))
+    return load_into(runs, lines, lines, fact_table, rejects_table, on_error, vocab, files)
+
+
 def load_text_run(
     spark: SparkSession,
     log_path: str,
@@ -408,19 +525,20 @@ def load_text_run(
     rejects_table: str,
     date: str | None = None,
     on_error: str = STRICT,
+    vocab: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """One run of the loader from a history log and a tech dump on storage; returns the failed request, if any.
 
     date defaults to the current UTC time, taken once on the driver, as the
     load time of every fact of the run.
     """
-    if not store.exists(spark, log_path) or not store.exists(spark, tech_path):
-        raise IngestError(f"missing input file: {log_path if not store.exists(spark, log_path) else tech_path}")
+    if missing := [p for p in (log_path, tech_path) if not store.exists(spark, p)]:
+        raise IngestError(f"missing input file: {missing[0]}")
     when = date or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     logs = textfiles.scan_history_log(spark, log_path).withColumn("file", F.lit(log_path))
     techs = textfiles.scan_tech_tree(spark, tech_path).withColumn("file", F.lit(tech_path))
     request = spark.createDataFrame(
         [(1, game_name, datetime.strptime(when, "%Y-%m-%d %H:%M:%S"), log_path, tech_path)], LOAD_REQUESTS_SCHEMA
     )
-    return load_into(request, logs, techs, fact_table, rejects_table, on_error)
-
+    files = spark.createDataFrame([(log_path,), (tech_path,)], "file string")
+    return load_into(request, logs, techs, fact_table, rejects_table, on_error, vocab, files)

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, FIGURES_VOCABULARY, Vocabulary
 from tickledger.operators import flows, loads, parse, quality, research, series, sketches, techgraph, views
-from tickledger.plans import ingest, publish
-from tickledger.sources import store
+from tickledger.plans import balances, ingest, pruning, publish
+from tickledger.sources import store, textfiles
 from tickledger.session import broadcast_if_small, scratch_dir
 from tickledger.streaming import log_stream
 from tickledger.sources.tables import read_table
@@ -126,6 +127,10 @@ def running_net_flow(spark: SparkSession, d: str) -> DataFrame:
     return flows.running_net_flow(_facts(spark, d))
 
 
+def shortage_periods(spark: SparkSession, d: str) -> DataFrame:
+    return flows.shortage_periods(_facts(spark, d))
+
+
 def unmatched_flow_facts(spark: SparkSession, d: str) -> DataFrame:
     return flows.unmatched_flow_facts(_facts(spark, d))
 
@@ -204,6 +209,14 @@ def unlock_counts(spark: SparkSession, d: str) -> DataFrame:
     return research.unlock_counts(_facts(spark, d))
 
 
+def research_plan(spark: SparkSession, d: str) -> DataFrame:
+    return research.research_plan(_facts(spark, d))
+
+
+def research_impact(spark: SparkSession, d: str) -> DataFrame:
+    return research.research_impact(_facts(spark, d))
+
+
 def research_roots(spark: SparkSession, d: str) -> DataFrame:
     return research.research_roots(_facts(spark, d))
 
@@ -300,6 +313,10 @@ def clock_resets(spark: SparkSession, d: str) -> DataFrame:
     return quality.clock_resets(_logs(spark, d))
 
 
+def reload_tagged_facts(spark: SparkSession, d: str) -> DataFrame:
+    return quality.reload_tagged_facts(_logs(spark, d))
+
+
 def clock_gaps(spark: SparkSession, d: str) -> DataFrame:
     return quality.clock_gaps(_logs(spark, d))
 
@@ -327,31 +344,82 @@ def rejects_by_load(spark: SparkSession, d: str) -> DataFrame:
 # and returns what that table then holds.
 
 
-def _load(spark: SparkSession, requests: DataFrame, d: str) -> str:
+def _load(spark: SparkSession, requests: DataFrame, d: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> str:
     """Load requests, rejects skipped, into a new fact table; returns its path."""
     root = scratch_dir(spark, "load")
-    ingest.load_into(requests, _logs(spark, d), _techs(spark, d), f"{root}/facts", f"{root}/rejects", ingest.SKIP)
+    ingest.load_into(requests, _logs(spark, d), _techs(spark, d), f"{root}/facts", f"{root}/rejects", ingest.SKIP, vocab)
     return f"{root}/facts"
 
 
-def ingest_requests(spark: SparkSession, d: str) -> DataFrame:
+def ingest_requests(spark: SparkSession, d: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Facts of every loadable request, as stored."""
-    return store.read_facts(spark, _load(spark, _requests(spark, d), d))
+    return store.read_facts(spark, _load(spark, _requests(spark, d), d, vocab))
 
 
-def ingest_run(spark: SparkSession, d: str, request_id: int | None = None) -> DataFrame:
-    """One request's facts, as stored; without request_id, the lowest-numbered request that can load."""
+def ingest_with_figures(spark: SparkSession, d: str) -> DataFrame:
+    """The same with a vocabulary that also reads rocket, launch and evolution figures."""
+    return ingest_requests(spark, d, FIGURES_VOCABULARY)
+
+
+def ingest_run(spark: SparkSession, d: str, request_id: int | None = None, on_error: str = ingest.SKIP) -> DataFrame:
+    """One request's facts, as stored; without request_id, the lowest-numbered request that can load.
+
+    Raises IngestError if the run fails. With on_error='fail' any reject but a payload without subtype fails it.
+    """
     reqs = _requests(spark, d)
     if request_id is None:
         ok = ingest.validate_load_requests(reqs, _logs(spark, d), _techs(spark, d)).filter(F.col("status") == "ok")
         request_id = ok.agg(F.min("request_id")).first()[0]
         if request_id is None:
             raise ingest.IngestError("no load request can be loaded")
-    one = reqs.filter(F.col("request_id") == F.lit(request_id))
-    if one.isEmpty():
-        raise ingest.IngestError(f"no load request {request_id}")
-    ingest.require_files(one, _logs(spark, d), _techs(spark, d))
-    return store.read_facts(spark, _load(spark, one, d))
+    root = scratch_dir(spark, "load")
+    ingest.ingest_run(reqs, _logs(spark, d), _techs(spark, d), request_id, f"{root}/facts", f"{root}/rejects", on_error)
+    return store.read_facts(spark, f"{root}/facts")
+
+
+def load_failures(spark: SparkSession, d: str) -> DataFrame:
+    """Every request with a fault, with the first one and its place."""
+    return ingest.load_failures(_requests(spark, d), _logs(spark, d), _techs(spark, d))
+
+
+def load_text_run(spark: SparkSession, d: str) -> DataFrame:
+    """Put the text files on storage as they are, load every run from there, and return the facts stored."""
+    root = scratch_dir(spark, "texts")
+    textfiles.write_tree(read_table(spark, d, "text_files"), f"{root}/files").count()
+    runs = read_table(spark, d, "text_runs").toDF("request_id", "game_name", "requested_at", "log_file", "tech_file")
+    ingest.load_text_runs(runs, f"{root}/files", f"{root}/facts", f"{root}/rejects", ingest.SKIP)
+    return store.read_facts(spark, f"{root}/facts")
+
+
+def concurrent_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """The fact table after two loaders at once have added what the archived facts lack."""
+    root = scratch_dir(spark, "loaders")
+    store.append_facts(_facts(spark, d), f"{root}/facts")
+    ingest.resume_at_once(_requests(spark, d), _logs(spark, d), _techs(spark, d), f"{root}/facts", f"{root}/rejects")
+    return store.read_facts(spark, f"{root}/facts")
+
+
+def prune_superseded_loads(spark: SparkSession, d: str) -> DataFrame:
+    """The fact table without the loads that a later load of the same game repeats in full, as stored."""
+    root = scratch_dir(spark, "pruned")
+    pruning.prune_into(_facts(spark, d), f"{root}/facts", f"{root}/removed")
+    return store.read_facts(spark, f"{root}/facts")
+
+
+def balance_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The stored balances after the newly requested loads; added marks the rows that they brought."""
+    facts, table = _facts(spark, d), f"{scratch_dir(spark, 'balances')}/balances"
+    balances.refresh_balances(store.empty_facts(spark), facts, table)
+    first = [r.run for r in store.committed_runs(spark, table).select("run").distinct().collect()]
+    balances.refresh_balances(facts, ingest_requests(spark, d), table)
+    return balances.read_balances(spark, table).withColumn("added", ~F.col("run").isin(first)).drop("run")
+
+
+def snapshot_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The latest-load snapshot after the newly requested loads, and what they changed for each game."""
+    table = f"{scratch_dir(spark, 'snapshot')}/facts"
+    ingest.refresh_snapshot(spark, _facts(spark, d), table)
+    return ingest.refresh_and_compare(spark, ingest_requests(spark, d), table)
 
 
 def resume_ingest(spark: SparkSession, d: str) -> DataFrame:

@@ -56,9 +56,23 @@ TECH_LINES_SCHEMA = T.StructType(
     ]
 )
 
+TEXT_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("game_name", T.StringType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("log_path", T.StringType()),
+        T.StructField("tech_path", T.StringType()),
+    ]
+)
+
+TEXT_FILES_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.StringType())])
+
 TABLE_SCHEMAS = {
     "fact_archive": FACT_SCHEMA,
     "load_requests": LOAD_REQUESTS_SCHEMA,
     "log_lines": LOG_LINES_SCHEMA,
     "tech_lines": TECH_LINES_SCHEMA,
+    "text_runs": TEXT_RUNS_SCHEMA,
+    "text_files": TEXT_FILES_SCHEMA,
 }

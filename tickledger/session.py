@@ -7,6 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder.
+
+    For results that several outputs need. Without a checkpoint folder df is returned as it is.
+    """
+    return broadcast_if_small(df)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder.
 
