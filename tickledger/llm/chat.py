@@ -29,6 +29,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARKS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 TRAINED_ROLE = "assistant"
+PIECE_CHARS = 1 << 14
 
 
 def escape(text: str) -> str:
@@ -48,6 +49,11 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={m: max(ranks.values()) + 1 + i for i, m in enumerate(MARKS)})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of an escaped text. Long ones are encoded in pieces, since a run of a million blanks is too much for the tokenizer at once."""
+    return [i for at in range(0, len(text), PIECE_CHARS) for i in encoding.encode_ordinary(text[at : at + PIECE_CHARS])]
+
+
 def format_turns(role: Column, text: Column, path: str) -> Column:
     """Column of (ids, loss) for each turn; a conversation is its turns' ids one after the other.
 
@@ -62,9 +68,9 @@ def format_turns(role: Column, text: Column, path: str) -> Column:
         for roles, texts in columns:
             ids, first, edges = [], [0], []
             for role, text in zip(roles.to_pylist(), texts.to_pylist(), strict=True):
-                ids += [start, *encoding.encode_ordinary(escape(role or "")), sep]
+                ids += [start, *encode(encoding, escape(role or "")), sep]
                 begin = len(ids)
-                ids += encoding.encode_ordinary(escape(text or ""))
+                ids += encode(encoding, escape(text or ""))
                 if role == TRAINED_ROLE:
                     edges.append((begin, len(ids)))
                 ids.append(end)
