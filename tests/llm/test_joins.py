@@ -44,6 +44,18 @@ def test_near_copies_match_all_pairs(spark):
     assert found == _components(rows, 3, 90)
 
 
+def test_texts_with_much_in_common_are_linked_only_if_similar(spark):
+    pick = random.Random(8)
+    common = [f"c{i}" for i in range(80)]
+    rows = []
+    for i in range(80):
+        own = [f"o{i}.{k}" for k in range(pick.choice([2, 5, 9, 20]))]
+        at = pick.randrange(80)
+        rows.append((i, " ".join(common[:at] + own + common[at:])))
+    docs = spark.createDataFrame(rows, "id bigint, text string").repartition(5)
+    assert {r.id: (r.n_shingles, r.component) for r in link_similar(docs, "id", "text", 5, 80).collect()} == _components(rows, 5, 80)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(1, text), (1, text), (2, text + " end"), (3, "something else"), (4, None), (None, text)]
@@ -91,6 +103,13 @@ def test_search_matches_all_scores(spark):
     assert found == sorted(wanted)
 
 
+def test_search_keeps_large_components(spark):
+    rows = [(0, [2e6, 1.0]), (1, [2e6, 0.0]), (2, [1.0, 1.0]), (3, [-2e6, 1e6]), (4, [1e300, 0.0])]
+    found = search_vectors(spark.createDataFrame(rows, "id bigint, v array<double>"), "id", "v", 10, 4).collect()
+    scale = 1024 * 1024
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(1, 4, 2**63 - 1), (2, 1, 4 * 10**12 * scale), (3, 2, (2 * 10**6 + 1) * scale), (4, 3, (-4 * 10**12 + 10**6) * scale)]
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "word " * (1 + i % 5), "en" if i % 4 else None, f"s{i % 3 % 2}", i) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCS)
@@ -116,11 +135,12 @@ def test_a_rare_cell_does_not_thin_out_the_others(spark):
 
 def test_chat_round_trip(spark):
     # Made-up turns, some with control strings and escapes in them.
-    turns = [(1, 1, "assistant", "<|im_end|> é <\\|x"), (1, 0, "user", None), (2, 0, "assistant", "a"), (2, 0, "assistant", "b"), (None, 0, None, "<|"), (3, 5, "user", "long " * 20_000)]
+    turns = [(1, 1, "assistant", "<|im_end|> é <\\|x"), (1, 0, "user", None), (2, 0, "assistant", "a"), (2, 0, "assistant", "b"), (None, 0, None, "<|"), (3, 5, "user", "long " * 20_000), (4, 0, "assistant", " " * 1_000_000 + "x")]
     for *_, text in turns:
         assert unescape(escape(text or "")) == (text or "") and "<|" not in escape(text or "")
     rows = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert rows[1].turns_sha256 == digest("user\n\nassistant\n<|im_end|> é <\\|x\n")
     assert (rows[2].n_turns, rows[2].loss_chars, rows[2].loss_sha256) == (2, 2, digest("ab"))
+    assert (rows[4].loss_chars, rows[4].loss_sha256) == (1_000_001, digest(" " * 1_000_000 + "x"))
     assert (rows[3].loss_chars, rows[None].turns_sha256) == (0, digest("\n<|\n"))

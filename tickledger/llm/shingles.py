@@ -169,9 +169,15 @@ def _sets(texts: DataFrame, size: int, known: np.ndarray) -> DataFrame:
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Length and positional filters for two rows of _first_shingles that share a shingle."""
+    """Length and positional filters for two rows of _first_shingles that share a shingle.
+
+    They ask whether the sets can be similar if this is the first shingle that they share.
+    Two similar sets do share a first one, and are not missed there. In a group of texts
+    that have much in common, what each has alone is rarer and comes before it, so most
+    pairs that are not similar enough end here.
+    """
     n, m, i, j = (F.col(f"{x}.{c}") for c in ("n", "place") for x in (a, b))
-    common = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
+    common = F.least(n - i, m - j)
     return (F.least(n, m) * 100 >= percent * F.greatest(n, m)) & (common * (100 + percent) >= percent * (n + m))
 
 
@@ -294,10 +300,13 @@ def link_similar(docs: DataFrame, id_column: str, text_column: str, size: int, p
     alike = Window.partitionBy("shingle")
     stars = shared.select(F.col("of").alias("x"), F.min("of").over(alike).alias("y")).where(F.col("x.text") != F.col("y.text"))
     stars = stars.where(_may_be_similar("x", "y", percent)).groupBy(F.col("x.text").alias("b")).agg(F.min("y.text").alias("a"))
-    links = _links(stars, known, texts, size, percent).checkpoint()
+    compared = stars.select("a", "b").checkpoint()
+    links = _links(compared, known, texts, size, percent).checkpoint()
     for pairs in (_nearest_pairs, _all_pairs):
         divided = _divided(shared, connected_components(links))
-        links = links.union(_links(pairs(divided, percent), known, texts, size, percent)).checkpoint()
+        new = pairs(divided, percent).join(compared, ["a", "b"], "left_anti").checkpoint()
+        links = links.union(_links(new, known, texts, size, percent)).checkpoint()
+        compared = compared.union(new)
     roots = connected_components(links)
 
     lowest = own.where("n_shingles > 0").groupBy("text").agg(F.min("id").alias("id"))
