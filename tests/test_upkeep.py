@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
 from tests.test_golden import LOG, TECH, log_table, request_table, tech_table
+from tickledger.__main__ import main
 from tickledger.functions.clock import clock_of_parts, clock_parts
 from tickledger.operators import quality, research, views
 from tickledger.operators.flows import shortage_periods
@@ -40,6 +41,20 @@ def test_loaders_at_once_store_each_load_once(spark, scratch):
     assert store.last_update(spark, table).collect() == [("demo", DAY.format(2))]
 
 
+def test_command_line_takes_a_vocabulary(spark, scratch):
+    for name, lines in (("log", LOG), ("tech", TECH)):
+        with open(f"{scratch}/{name}.txt", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines))
+    with open(f"{scratch}/more.json", "w", encoding="utf-8") as f:
+        f.write('{"markers": {"ROCKETS": ["ROCKETS", "None"]}}')
+    args = [f"{scratch}/log.txt", f"{scratch}/tech.txt", "demo", "--table", f"{scratch}/facts", "--rejects", f"{scratch}/rejects"]
+    assert main([*args, "--date", DAY.format(1), "--vocabulary", f"{scratch}/more.json"]) == 0
+    facts = store.read_facts(spark, f"{scratch}/facts")
+    assert facts.count() == 21
+    assert [(r.data_subtype, r.value) for r in facts.where("data_type = 'ROCKETS'").collect()] == [("None", "2")]
+    assert main([f"{scratch}/none.txt", *args[1:]]) == 1
+
+
 def test_text_files_come_back_byte_for_byte(spark, scratch):
     texts = {"a b/é+%20.log": "x\r\ny\r\n", "c/old.txt": "1\r2\r\r3", "c/none.txt": "", "tab.txt": "a\tb c\n\nd"}
     written = textfiles.write_tree(spark.createDataFrame(list(texts.items()), "path string, content string"), f"{scratch}/files")

@@ -1,6 +1,6 @@
 """Command line: load one run of a game from a history log and a tech dump.
 
-    python -m tickledger LOG_FILE TECH_FILE GAME_NAME --table FACTS --rejects REJECTS [--skip-rejects]
+    python -m tickledger LOG_FILE TECH_FILE GAME_NAME --table FACTS --rejects REJECTS [--skip-rejects] [--vocabulary JSON]
 
 Paths may be any file system Spark reads. The fact table is appended to,
 partitioned by game and load; rejected input goes to the rejects table.
@@ -13,6 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, read_vocabulary
 from tickledger.plans.ingest import SKIP, STRICT, IngestError, load_text_run
 
 
@@ -25,18 +26,20 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--rejects", required=True, help="rejected input folder")
     ap.add_argument("--date", help="load time 'YYYY-MM-DD HH:MM:SS' (default: now, UTC)")
     ap.add_argument("--skip-rejects", action="store_true", help="load the rest when some input is rejected")
+    ap.add_argument("--vocabulary", help="JSON file of section types and markers to read besides the built-in ones")
     args = ap.parse_args(argv)
+    vocab = read_vocabulary(args.vocabulary) if args.vocabulary else DEFAULT_VOCABULARY
     spark = SparkSession.builder.appName("tickledger-load").getOrCreate()
     try:
         failed = load_text_run(
             spark, args.log_file, args.tech_file, args.game_name, args.table, args.rejects, args.date,
-            SKIP if args.skip_rejects else STRICT,
+            SKIP if args.skip_rejects else STRICT, vocab,
         ).collect()
     except IngestError as exc:
         print(f"not loaded: {exc}", file=sys.stderr)
         return 1
     for row in failed:
-        print(f"not loaded: request {row['request_id']}: {row['reason']}", file=sys.stderr)
+        print(f"not loaded: request {row['request_id']}: {row['skip_reason']}", file=sys.stderr)
     return 1 if failed else 0
 
 

@@ -6,6 +6,7 @@ custom :class:`Vocabulary`, which is the only extension point of the format.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -82,6 +83,17 @@ class Vocabulary:
 
 DEFAULT_VOCABULARY = Vocabulary()
 
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """The built-in vocabulary with the additions of a JSON file.
+
+    The file may hold ``subtypes`` (type: list of subtypes) and ``markers`` (marker: [type, subtype]).
+    """
+    with open(path, encoding="utf-8") as f:
+        more = json.load(f)
+    subtypes = {t: tuple(subs) for t, subs in more.get("subtypes", {}).items()}
+    return Vocabulary(SECTION_SUBTYPES | subtypes, LEGACY_MARKERS | {m: (t, sub) for m, (t, sub) in more.get("markers", {}).items()})
+
 # Also reads the figures that have no subtype of their own, and a misspelt marker of prerequisites.
 FIGURES_VOCABULARY = Vocabulary(
     markers=LEGACY_MARKERS

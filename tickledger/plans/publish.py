@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickledger.functions.vocabulary import FLOW_FAMILIES, GIFT_SUBTYPES
 from tickledger.operators import views as views_module
-from tickledger.operators.views import VIEWS, all_views, in_latest_load
+from tickledger.operators.views import VIEWS, all_views
 
 FACT_TABLE_VIEW = "raw_data"
 
@@ -35,48 +33,6 @@ def sql_over_views(spark: SparkSession, facts: DataFrame, query: str = LATEST_SO
     return spark.sql(query)
 
 
-def view_row_counts(spark: SparkSession, facts: DataFrame) -> DataFrame:
-    """(view_name, row_count) of the seventeen views, from three aggregations instead of seventeen scans.
-
-    The list views are filters of the latest load, so one pass over it
-    counts them all; a balance view has m x n rows for a key with m inputs
-    and n outputs, so it is the sum of those products per key.
-    """
-    latest = in_latest_load(facts)
-    t, s = F.col("data_type"), F.col("data_subtype")
-    lists = {
-        "last_data": F.lit(True),
-        "completed_researches": (t == "RESEARCH") & (s == "COMPLETED"),
-        "researches_prerequisites": (t == "RESEARCH") & (s == "PREREQUISITE"),
-        "unlocked_items": (t == "UNLOCKED") & (s == "SOLID"),
-        "unlocked_fluids": (t == "UNLOCKED") & (s == "FLUID"),
-        "unlocked_recipes": (t == "UNLOCKED") & (s == "RECIPE"),
-        "unlocked_gifts": (t == "UNLOCKED") & s.isin(list(GIFT_SUBTYPES)),
-        "unlocked_turret_attack": (t == "UNLOCKED") & (s == "TURRET_ATTACK"),
-        "unlocked_gun_speed": (t == "UNLOCKED") & (s == "GUN_SPEED"),
-        "unlocked_others": (t == "UNLOCKED") & (s == "OTHERS"),
-        "unlocked_all": t == "UNLOCKED",
-    }
-    list_counts = latest.agg(
-        *[F.count_if(cond).alias(name) for name, cond in lists.items()],
-        F.count_distinct("game_name", "force").alias("forces"),
-    )
-    games = facts.agg(F.count_distinct("game_name").alias("last_update"))
-    keys = ["date", "game_name", "force", "ig_tick", "data_type", "data_name"]
-    per_key = (
-        facts.filter(t.isin(list(FLOW_FAMILIES)))
-        .groupBy(*keys)
-        .agg(F.count_if(s == "INPUT").alias("_m"), F.count_if(s == "OUTPUT").alias("_n"))
-    )
-    pairs = per_key.groupBy().pivot("data_type", list(FLOW_FAMILIES)).agg(F.sum(F.col("_m") * F.col("_n")))
-    wide = list_counts.crossJoin(games).crossJoin(pairs)
-    names = list(VIEWS)
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("view_name"), F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias("row_count")) for n in names])
-    )
-    return wide.select(stacked.alias("v")).select("v.view_name", "v.row_count")
-
-
 def publish_views(spark: SparkSession, facts: DataFrame, target_dir: str) -> DataFrame:
     """Write every view as a Parquet table under target_dir, register each as a SQL view, and report sizes.
 
