@@ -80,6 +80,19 @@ def test_benchmark_copies_with_other_values(spark, scratch):
     assert {3, 4, 5} <= kept and not kept & {1, None}
 
 
+def test_names_at_the_start_of_a_sentence_may_change(spark):
+    # A made-up question whose sentences begin with names.
+    items = spark.createDataFrame([(1, "Tom has 5 apples. Mary has 3 apples. How many apples do they have together?")], "item_id bigint, text string")
+    texts = [
+        "Ann has 7 apples. John has 9 apples. How many apples do they have together?",
+        "Quiz. Mary Ann has 7 apples. John has 9 apples. How many apples do they have together?",
+        "Ann has 7 apples. John has 9 pears. How many plums do we need for a cake?",
+        "They have apples. How many apples do they have in the big red barn?",
+    ]
+    rows = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id for r in find_copies(rows, items).collect()} == {0, 1}
+
+
 def test_short_benchmark_items_are_found(spark):
     # Made-up questions: one shorter than a window, and two that are mostly numbers.
     items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "12 + 5 = ?"), (3, "1 2 3 4 5 6 7 8 9 10 next"), (4, " ?")], "item_id bigint, text string")

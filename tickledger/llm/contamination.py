@@ -5,7 +5,9 @@ their type, other words are taken in lower case. Windows of template words are
 hashed and joined with those of the benchmark. Windows that match at the same
 distance belong to one copy; it counts if enough of them match and its slots are
 consistent, so that each value in the benchmark always stands for the same value
-in the document. An item without a usable window is one window of its own length;
+in the document. Texts are read in two ways, since a capital at the start of a sentence may or may not
+begin a name: once such words stay as they are, once every capitalised word is part
+of a name, and a name of several words is one placeholder. An item without a usable window is one window of its own length;
 where placeholders would say too little, its own words must match.
 """
 
@@ -36,12 +38,17 @@ UNITS = (
     "dollar dollars euro euros cent cents percent degree degrees watt watts volt volts joule joules meter meters metre metres kilometer kilometers"
 )
 
+#: Added to a window's kind where every capitalised word counts as a name.
+ALL_NAMES = 1 << 8
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 WINDOWS = "kind int, window bigint, place bigint, slots array<struct<at:int,value:bigint>>"
 
 
-def _template(data: np.ndarray, bounds: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word of each text, each word's own hash, its hash in the template)."""
+Template = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _templates(data: np.ndarray, bounds: np.ndarray, units: np.ndarray) -> tuple[Template, Template]:
+    """(first word of each text, each word's own hash, its hash in the template), without and with names at the start of sentences."""
     keep = LETTER_OR_DIGIT[data]
     digit = (data >= 0x30) & (data <= 0x39)
     if len(data) > 2:
@@ -52,19 +59,31 @@ def _template(data: np.ndarray, bounds: np.ndarray, units: np.ndarray) -> tuple[
     start, after = words.start, np.minimum(words.start + 1, words.end - 1)
     inside = start - 2 >= np.repeat(bounds[:-1], np.diff(words.first))
     before = data[np.maximum(start - 2, 0)]
-    named = capital[start] & ~(capital[after] & (after > start)) & inside & (data[np.maximum(start - 1, 0)] == 0x20) & (LETTER_OR_DIGIT[before] | (before == 0x2C))
-    template[named] = _NAME
-    template[np.isin(words.hash, units)] = _UNIT
-    template[digit[start]] = _NUMBER
-    return words.first, words.hash, template
-
-
-def _windows(words: tuple[np.ndarray, np.ndarray, np.ndarray], kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    name = capital[start] & ~(capital[after] & (after > start))
+    named = name & inside & (data[np.maximum(start - 1, 0)] == 0x20) & (LETTER_OR_DIGIT[before] | (before == 0x2C))
+    every = template.copy()
+    for own, names in ((template, named), (every, name)):
+        own[names] = _NAME
+        own[np.isin(words.hash, units)] = _UNIT
+        own[digit[start]] = _NUMBER
+    # Further words of a name follow the one before after a single blank.
+    further = np.zeros(len(every), bool)
+    further[1:] = (every[1:] == _NAME) & (every[:-1] == _NAME) & (start[1:] == words.end[:-1] + 1) & (data[words.end[:-1].clip(max=len(data) - 1)] == 0x20)
+    further[words.first[:-1][words.first[:-1] < len(further)]] = False
+    first = np.concatenate([[0], np.cumsum(~further)])[words.first]
+    return (words.first, words.hash, template), (first, words.hash[~further], every[~further])
+
+
+def _size(kind: int) -> int:
+    return abs(kind) % ALL_NAMES
+
+
+def _windows(words: Template, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, first word, hash) of each window with enough ordinary words.
 
     kind: number of words in a window; below 0, words count as they are, without placeholders.
     """
-    (first, own, template), size = words, abs(kind)
+    (first, own, template), size = words, _size(kind)
     shown = template if kind > 0 else own
     n = max(0, len(own) - size + 1)
     slots = np.concatenate([[0], np.cumsum(shown <= _UNIT)])
@@ -77,7 +96,7 @@ def _windows(words: tuple[np.ndarray, np.ndarray, np.ndarray], kind: int) -> tup
     return text[place], place, mixed(code[place])
 
 
-def _item_windows(words: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _item_windows(words: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(kind, text, first word, hash): the usual windows of each text, or the whole text as one if it has none."""
     of, place, code = _windows(words, WINDOW)
     yield WINDOW, of, place, code
@@ -108,14 +127,18 @@ def template_windows(rows: DataFrame, text: str, kinds: list[int] | None = None,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, _, data, bounds in text_slices(batch.column(len(columns))):
-                words = _template(data, bounds, units)
-                _, own, template = words
-                for kind, of, place, code in _item_windows(words) if kinds is None else ((kind, *_windows(words, kind)) for kind in kinds):
+                words, named = _templates(data, bounds, units)
+                if kinds is None:
+                    windows = [*_item_windows(words), (WINDOW + ALL_NAMES, *_windows(named, WINDOW + ALL_NAMES))]
+                else:
+                    windows = ((kind, *_windows(named if kind >= ALL_NAMES else words, kind)) for kind in kinds)
+                for kind, of, place, code in windows:
+                    _, own, template = named if kind >= ALL_NAMES else words
                     if known is not None:
                         hit = may_hold(known, code)
                         of, place, code = of[hit], place[hit], code[hit]
                     if len(of):
-                        slots = [[{"at": k, "value": v} for k, v in enumerate(own[p : p + abs(kind)].view(np.int64).tolist()) if kind > 0 and template[p + k] <= _UNIT] for p in place]
+                        slots = [[{"at": k, "value": v} for k, v in enumerate(own[p : p + _size(kind)].view(np.int64).tolist()) if kind > 0 and template[p + k] <= _UNIT] for p in place]
                         given = [batch.column(i).take(pa.array(lo + of)) for i in range(len(columns))]
                         found = [pa.array(np.full(len(of), kind, np.int32)), pa.array(code.view(np.int64)), pa.array(place), pa.array(slots, slot_type)]
                         yield pa.RecordBatch.from_arrays([*given, *found], [*columns, "kind", "window", "place", "slots"])
@@ -132,19 +155,19 @@ def find_copies(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_
     id like any other. text_hash tells apart texts under one id.
     """
     asked = template_windows(items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")), "text").dropDuplicates(["item_id", "window", "place"])
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("n_item"))
+    sizes = asked.groupBy("item_id", "kind").agg(F.count_distinct("place").alias("n_item"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kinds = [r.kind for r in asked.select("kind").distinct().collect()]
     met = template_windows(rows, "text", kinds, key_filter(asked, "window")).drop("kind")
-    asked = asked.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    asked = asked.select("item_id", "kind", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     pairs = met.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    copy = ["doc_id", "text_hash", "item_id", "shift"]
+    copy = ["doc_id", "text_hash", "item_id", "kind", "shift"]
     filled = pairs.select(*copy, "item_place", F.explode_outer(F.arrays_zip(F.col("item_slots.value").alias("asked"), F.col("slots.value").alias("met"))).alias("slot"))
     values = filled.groupBy(*copy, "slot.asked").agg(F.min("slot.met").alias("low"), F.max("slot.met").alias("high"))
     steady = values.groupBy(*copy).agg(F.avg(F.when(F.col("asked").isNotNull(), (F.col("low") == F.col("high")).cast("int"))).alias("steady"))
     counted = pairs.groupBy(*copy).agg(F.count_distinct("item_place").alias("n_windows"))
     same = [counted[c].eqNullSafe(steady[c]) for c in copy]
-    copies = counted.join(steady, same).select(*(counted[c] for c in copy), "n_windows", "steady").join(sizes, "item_id")
+    copies = counted.join(steady, same).select(*(counted[c] for c in copy), "n_windows", "steady").join(sizes, ["item_id", "kind"])
     enough = (F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "n_item")) & (F.coalesce("steady", F.lit(1.0)) >= CONSISTENT)
     best = copies.where(enough).groupBy("doc_id", "text_hash", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max(F.col("n_windows") / F.col("n_item")).alias("share"))
     return best
