@@ -2,39 +2,40 @@
 
 One classifier sees the words of a text, the other the page's metadata: language,
 source, length and layout (shares of digits, capitals, line ends, table bars and
-other signs, and of words that repeat the one before). In each round either one labels the unlabelled documents that it is surest
-of, and these join the other's training rows. At the end both are calibrated on
-documents kept back, and the sum of their log-odds and those of the labels' class
-shares gives the score.
+other signs, and of words that repeat the one before). In each round both score all
+unlabelled documents. Of those that either one is sure of, some join the other's training
+rows, more of them each time. Both are calibrated on documents kept back, and the sum of their
+log-odds and those of the labels' class shares gives the score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickledger.llm.samples import sample_by_class
 from tickledger.llm.words import NOT_SPACE, Words, hash_words, split_words, text_slices
 
-#: Labelled documents of each class, and unlabelled ones, used in training at most.
+#: Labelled documents of each class used in training at most.
 SAMPLE_SIZE = 2000
 CUT = 0.5
-ROUNDS = 4
-#: Share of the unlabelled documents that a classifier may label in one round.
-TAUGHT = 0.1
+ROUNDS = 2
+#: Documents of each class that a classifier labels in the first round at most; twice as many in the second, and so on.
+TAUGHT = 150
 #: How sure it must be of them.
-SURE = 0.95
+SURE = 0.98
 WORD_BUCKETS = 1 << 16
 NAME_BUCKETS = 64
 EPOCHS = 6
 BATCH = 64
 RATE = 0.5
 
+_COLUMNS = ("text", "lang", "source")
 _BYTES = np.arange(256)
 _LAYOUT = (
     (_BYTES >= 0x30) & (_BYTES <= 0x39),
@@ -134,33 +135,56 @@ def _calibrated(raw: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(0.0, w[0]) / scale), float(w[1])
 
 
-def co_train(words: Features, metadata: Features, y: np.ndarray) -> Model:
-    """Fit both classifiers; y is 1 (good), 0 (bad) or -1 (unlabelled) for each row.
+class Lesson(NamedTuple):
+    """Unlabelled documents in both views, and the class that each classifier gives them (-1: none)."""
 
-    A fifth of the labelled rows only serves calibration. If either class is
-    missing among the labelled rows, every document scores 0.5 and none is rejected.
+    words: Features
+    metadata: Features
+    given: np.ndarray
+
+
+def co_train(words: Features, metadata: Features, y: np.ndarray, confident: Callable[[Model, int], Lesson]) -> Model:
+    """Fit both classifiers; y is 1 (good) or 0 (bad) for each row.
+
+    confident: gives unlabelled documents that either classifier of a model is sure of,
+    up to a number for each class. A fifth of the labelled rows only serves
+    calibration. If either class is missing among the labelled rows, every document
+    scores 0.5 and none is rejected.
     """
-    random = np.random.default_rng(1)
-    known, pool = random.permutation(np.flatnonzero(y >= 0)), np.flatnonzero(y < 0)
-    kept, train = known[: len(known) // 5], known[len(known) // 5 :]
+    order = np.random.default_rng(1).permutation(len(y))
+    kept, train = order[: len(order) // 5], order[len(order) // 5 :]
     if len(np.unique(y[train])) < 2 or len(np.unique(y[kept])) < 2:
         return Model(np.zeros(WORD_BUCKETS), np.zeros(METADATA), np.zeros((2, 2)))
-    views, sizes = (words, metadata), (WORD_BUCKETS, METADATA)
-    taught = [np.full(len(y), -1), np.full(len(y), -1)]
-    for _ in range(ROUNDS + 1):
+    lesson = None
+    for n in range(ROUNDS + 1):
         weights, scale = [], []
-        for view, given, size in zip(views, taught, sizes, strict=True):
-            rows = np.concatenate([train, np.flatnonzero(given >= 0)])
-            w = _train(view.take(rows), np.where(given >= 0, given, y)[rows], size)
-            weights.append(w)
-            scale.append(_calibrated(view.take(kept).mean_of(w), y[kept]))
-        for teacher in (0, 1):
-            slope, offset = scale[teacher]
-            odds = slope * views[teacher].take(pool).mean_of(weights[teacher]) + offset
-            sure = np.argsort(-np.abs(odds), kind="stable")[: int(TAUGHT * len(pool))]
-            sure = sure[(np.abs(odds[sure]) >= np.log(SURE / (1 - SURE))) & (taught[1 - teacher][pool[sure]] < 0)]
-            taught[1 - teacher][pool[sure]] = odds[sure] > 0
-    return Model(weights[0], weights[1], np.array(scale))
+        for own, (view, size) in enumerate(((words, WORD_BUCKETS), (metadata, METADATA))):
+            x, classes = view.take(train), y[train]
+            if lesson is not None:
+                given = lesson.given[:, 1 - own]
+                taught = np.flatnonzero(given >= 0)
+                x, classes = _joined([x, lesson[own].take(taught)]), np.concatenate([classes, given[taught]])
+            weights.append(_train(x, classes, size))
+            scale.append(_calibrated(view.take(kept).mean_of(weights[own]), y[kept]))
+        model = Model(*weights, np.array(scale))
+        if n < ROUNDS:
+            lesson = confident(model, TAUGHT * (n + 1))
+    return model
+
+
+def _odds(text: Column, lang: Column, source: Column, model: Model) -> Column:
+    """Array of the log-odds that a document is good, by its words and by its metadata."""
+
+    @F.arrow_udf("array<double>")
+    def odds(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, langs, sources in columns:
+            both = [np.zeros((0, 2))]
+            for words, metadata in _views(texts, langs, sources):
+                both.append(np.stack([words.mean_of(model.words), metadata.mean_of(model.metadata)], 1) * model.scale[:, 0] + model.scale[:, 1])
+            flat = np.concatenate(both)
+            yield pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * 2, pa.int32()), pa.array(flat.ravel()))
+
+    return odds(text.cast("string"), lang.cast("string"), source.cast("string"))
 
 
 def score_quality(text: Column, lang: Column, source: Column, model: Model) -> Column:
@@ -170,33 +194,48 @@ def score_quality(text: Column, lang: Column, source: Column, model: Model) -> C
     language or source is one like any other. Repeated rows get equal scores.
     """
 
-    @F.arrow_udf("double")
-    def score(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, langs, sources in columns:
-            scores = [np.zeros(0)]
-            for words, metadata in _views(texts, langs, sources):
-                odds = model.scale[0, 0] * words.mean_of(model.words) + model.scale[1, 0] * metadata.mean_of(model.metadata) + model.scale[:, 1].sum() + model.prior
-                scores.append(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
-            yield pa.array(np.concatenate(scores))
+    odds = _odds(text, lang, source, model)
+    total = F.aggregate(odds, F.lit(float(model.prior)), lambda a, b: a + b)
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))))
 
-    return score(text.cast("string"), lang.cast("string"), source.cast("string"))
+
+def _features(rows: pa.Table) -> tuple[Features, Features]:
+    parts = list(_views(*(rows[c].combine_chunks() for c in _COLUMNS))) if rows.num_rows else []
+    return _joined([p[0] for p in parts]), _joined([p[1] for p in parts])
+
+
+def _confident(docs: DataFrame, labelled: DataFrame, model: Model, size: int) -> Lesson:
+    """Of all documents without a label that either classifier is sure of, up to size for each class.
+
+    They are drawn by hash, as the very surest are much alike. Equal documents count once. Only ids, odds and hashes are shuffled.
+    """
+    content = F.xxhash64(*_COLUMNS)
+    scored = docs.select("doc_id", content.alias("content"), F.posexplode(_odds(*map(F.col, _COLUMNS), model)).alias("teacher", "odds"))
+    sure = scored.where(F.abs("odds") >= float(np.log(SURE / (1 - SURE)))).join(labelled, "doc_id", "left_anti")
+    once = sure.groupBy("teacher", "content").agg(F.min("odds").alias("odds"), F.min("doc_id").alias("doc_id"))
+    place = F.row_number().over(Window.partitionBy("teacher", F.col("odds") > 0).orderBy("content"))
+    chosen = once.withColumn("place", place).where(F.col("place") <= size)
+    given = [F.coalesce(F.max(F.when(F.col("teacher") == t, (F.col("odds") > 0).cast("int"))), F.lit(-1)).alias(f"by_{t}") for t in (0, 1)]
+    chosen = F.broadcast(chosen.groupBy("content", F.col("doc_id").alias("chosen_id")).agg(*given))
+    found = docs.withColumn("content", content).join(chosen, "content").where(F.col("doc_id").eqNullSafe(F.col("chosen_id")))
+    rows = found.select("content", *_COLUMNS, "by_0", "by_1").dropDuplicates(["content"]).toArrow().sort_by("content")
+    return Lesson(*_features(rows), np.stack([rows["by_0"].to_numpy(), rows["by_1"].to_numpy()], 1).reshape(-1, 2))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> Model:
-    """Co-train on at most sample_size documents of each class and as many unlabelled ones.
+    """Co-train on at most sample_size labelled documents of each class and all unlabelled ones.
 
-    docs: doc_id, text, lang, source; labels: doc_id, quality (1 good, 0 bad).
+    docs: doc_id, text, lang, source; labels: doc_id, quality (1 good, 0 bad; with
+    null the document has no label). Of rows with the same id one is used.
     """
-    every = docs.select("doc_id").withColumn("quality", F.lit(-1)).join(labels.select("doc_id"), "doc_id", "left_anti")
-    sample = sample_by_class(labels, "doc_id", "quality", sample_size).unionByName(sample_by_class(every, "doc_id", "quality", sample_size))
-    columns = [F.col(c).cast("string").alias(c) for c in ("text", "lang", "source")]
-    rows = docs.select("doc_id", *columns).join(F.broadcast(sample), "doc_id").toArrow()
-    rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "text", "quality")]).slice(0, 3 * sample_size).combine_chunks()
-    if not rows.num_rows:
-        return Model(np.zeros(WORD_BUCKETS), np.zeros(METADATA), np.zeros((2, 2)))
-    parts = list(_views(*(rows[c].combine_chunks() for c in ("text", "lang", "source"))))
-    model = co_train(_joined([p[0] for p in parts]), _joined([p[1] for p in parts]), np.array(rows["quality"].to_pylist()))
-    good, bad = labels.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
+    docs = docs.select("doc_id", *[F.col(c).cast("string").alias(c) for c in _COLUMNS])
+    known = labels.where("doc_id is not null and quality is not null")
+    sample = F.broadcast(sample_by_class(known, "doc_id", "quality", sample_size))
+    rows = docs.join(sample, "doc_id").groupBy("doc_id", "quality").agg(F.min(F.struct(*_COLUMNS)).alias("of"))
+    rows = rows.select("doc_id", "quality", "of.*").toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+    labelled = known.select("doc_id")
+    model = co_train(*_features(rows), rows["quality"].to_numpy(), lambda model, size: _confident(docs, labelled, model, size))
+    good, bad = known.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
     return model._replace(prior=float(np.log(good / bad))) if model.scale.any() else model
 
 
@@ -209,6 +248,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of good quality, with their columns as they were."""
+    """Documents of good quality, with their columns as they were.
+
+    Null and empty texts are judged by their metadata; repeated rows stay or go together.
+    """
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(score_quality(F.col("text"), F.col("lang"), F.col("source"), model) >= CUT)
