@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,19 @@ def test_toxicity_finds_unseen_forms_of_a_stem(spark):
     assert [s >= toxicity.CUT for s in scores] == [True, False, False, False, False]
 
 
+def test_each_language_gets_the_threshold_with_fewest_errors():
+    counts = np.zeros((3, 2, 40))
+    counts[0, 0, 5], counts[0, 1, 15] = 900, 100
+    counts[1, 0, 18], counts[1, 0, 5], counts[1, 1, 29] = 90, 900, 100
+    counts[2, 0, 0] = 1
+    found = toxicity.thresholds_of(counts)
+    for language, threshold in enumerate(found[:2]):
+        errors = [counts[language, 1, :cut].sum() + 3 * counts[language, 0, cut:].sum() for cut in range(41)]
+        assert errors[int(threshold)] == min(errors) == 0
+    # Without texts of its own, a language follows all the others.
+    assert 18 < found[2] <= 29 or 5 < found[2] <= 15
+
+
 def test_classifiers_without_labels_reject_nothing(spark):
     rows = spark.createDataFrame(_labelled(10), "doc_id bigint, text string, lang string, source string, toxic int, quality int")
     net = toxicity.train_toxicity(rows, rows.limit(0))

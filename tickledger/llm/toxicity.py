@@ -3,8 +3,8 @@
 A word's vector is the sum of hashed embeddings of the word and of its first 4,
 5 and 6 bytes, so inflected forms of a known stem are recognised. Filters over
 one, two and three words slide over the whole text; the largest answer of each
-goes into a logistic layer. Each language has a threshold of its own, found on
-rows kept back from training; scores are shifted so that it lies at 0.7.
+goes into a logistic layer. Each language has a threshold of its own, found on all
+labelled texts that the network was not fitted on; scores are shifted so that it lies at 0.7.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ BATCH = 32
 RATE = 0.05
 #: Frequent words of each language by which a text's threshold is chosen.
 COMMON_WORDS = 100
-#: Kept-back texts that a language needs for a threshold of its own.
-LEAST_TEXTS = 30
+#: Weight of all languages' texts in each one's threshold, as a number of texts.
+SHARED_TEXTS = 30
+#: Steps in which thresholds are set, for each unit of log-odds.
+STEPS = 32
 
 
 class Net(NamedTuple):
@@ -112,7 +114,7 @@ def _step(net: Net, buckets: np.ndarray, first: np.ndarray, y: np.ndarray, seen:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray) -> Net:
-    """Train on whole texts with labels 0 and 1; a fifth of them only sets the thresholds.
+    """Train on whole texts with labels 0 and 1; thresholds are still to be set, see thresholds_of.
 
     Texts without words teach nothing. With one class only, or no rows at all,
     every text scores below the cut, or above it if all rows are toxic.
@@ -133,8 +135,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray) -> Net:
     tops = {x: sorted(c, key=lambda h: (-c[h], h))[:COMMON_WORDS] for x, c in frequent.items()}
     common = np.array(sorted({h for top in tops.values() for h in top}), np.uint64)
     shares = np.array([[frequent[x].get(int(h), 0) / max(1, sum(frequent[x].values())) for x in names] for h in common]).reshape(len(common), len(names))
-    order = random.permutation(len(parts))
-    train, kept = order[: len(order) * 4 // 5], order[len(order) * 4 // 5 :]
+    train = random.permutation(len(parts))
     y = np.array([toxic[parts[i][0]] for i in range(len(parts))], np.float32)
 
     vectors = random.normal(0, 0.05, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
@@ -157,27 +158,64 @@ def fit(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray) -> Net:
             first = np.concatenate([[0], np.cumsum([parts[i][1].shape[1] for i in batch])])
             _step(net, np.concatenate([parts[i][1] for i in batch], 1), first, y[batch], seen)
 
-    raw = np.array([(_forward(net, parts[i][1], np.array([0, parts[i][1].shape[1]])) @ net.out + net.bias[0])[0] for i in kept])
-    spoken = np.array([names.index(x) if (x := languages[parts[i][0]]) is not None else len(names) for i in kept])
-    net.thresholds[:] = _threshold(raw, y[kept])
-    for j in range(len(names)):
-        own = spoken == j
-        if min((y[kept][own] == c).sum() for c in (0, 1)) >= LEAST_TEXTS:
-            net.thresholds[j] = _threshold(raw[own], y[kept][own])
     return net
 
 
-def _threshold(raw: np.ndarray, y: np.ndarray) -> float:
-    """Middle of the widest gap among the cuts with the fewest errors, where a clean text rejected counts three times."""
-    if not len(raw):
-        return 0.0
-    order = np.argsort(raw, kind="stable")
-    raw, y = raw[order], y[order]
-    errors = np.concatenate([[0], np.cumsum(y == 1)]) + 3 * np.concatenate([np.cumsum((y == 0)[::-1])[::-1], [0]])
-    edges = np.concatenate([[raw[0] - 1], raw, [raw[-1] + 1]])
-    gaps = np.where(errors == errors.min(), np.diff(edges), -1)
-    at = int(gaps.argmax())
-    return float((edges[at] + edges[at + 1]) / 2)
+def thresholds_of(counts: np.ndarray) -> np.ndarray:
+    """Threshold of each language, from counts[language, class, step of raw score]; the last row has texts of none.
+
+    It has the fewest errors among the language's own texts and, weighing as much as
+    SHARED_TEXTS of them, those of all languages. A clean text rejected counts three
+    times. Of equal ones the middle of the longest run is taken. Given as a step.
+    """
+    every = counts.sum(0)
+    weighed = np.concatenate([counts[:-1], np.zeros_like(counts[:1])]) + every * (SHARED_TEXTS / max(1, every.sum()))
+    none = np.zeros((len(weighed), 1))
+    missed = np.concatenate([none, np.cumsum(weighed[:, 1], 1)], 1)
+    rejected = np.concatenate([np.cumsum(weighed[:, 0, ::-1], 1)[:, ::-1], none], 1)
+    errors = missed + 3 * rejected
+    found = np.zeros(len(weighed))
+    for i, row in enumerate(errors):
+        least = np.concatenate([[False], row <= row.min() + 1e-6, [False]])
+        begin, end = np.flatnonzero(least[1:] & ~least[:-1]), np.flatnonzero(~least[1:] & least[:-1])
+        longest = int((end - begin).argmax())
+        found[i] = (begin[longest] + end[longest] - 1) / 2
+    return found
+
+
+def _raw_scores(array: pa.Array, net: Net) -> tuple[np.ndarray, np.ndarray]:
+    """Language and log-odds of each text, before any threshold."""
+    languages, scores = [np.zeros(0, int)], [np.zeros(0)]
+    for _, _, data, bounds in text_slices(array):
+        words = split_words(data, bounds, LETTER_OR_DIGIT)
+        languages.append(_languages(words, net))
+        scores.append(_forward(net, _buckets(words), words.first) @ net.out + net.bias[0])
+    return np.concatenate(languages), np.concatenate(scores)
+
+
+def _set_thresholds(docs: DataFrame, judged: DataFrame, net: Net) -> None:
+    """Set the thresholds by the raw scores of all docs (doc_id, text) that judged (doc_id, toxic) has labels of.
+
+    Ids and steps are shuffled, no texts; one row for each language, class and step comes to the driver.
+    """
+
+    @F.arrow_udf("int")
+    def place(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in texts:
+            languages, raw = _raw_scores(array, net)
+            yield pa.array((languages * 60 * STEPS + np.clip((raw + 30) * STEPS, 0, 60 * STEPS - 1).astype(int)).astype(np.int32))
+
+    placed = docs.select("doc_id", place("text").alias("place"))
+    found = placed.join(judged, "doc_id").groupBy("toxic", "place").count().toArrow()
+    counts = np.zeros((2, len(net.thresholds) * 60 * STEPS))
+    counts[found["toxic"].to_numpy(), found["place"].to_numpy()] = found["count"].to_numpy()
+    if not counts.any():
+        return
+    # Steps beyond all scores would draw the middle of a run away from them.
+    counts = counts.reshape(2, len(net.thresholds), -1).swapaxes(0, 1)
+    used = np.flatnonzero(counts.any((0, 1)))
+    low, high = max(0, used[0] - STEPS), used[-1] + 1 + STEPS
+    net.thresholds[:] = (low + thresholds_of(counts[:, :, low:high])) / STEPS - 30
 
 
 def score_toxicity(text: Column, net: Net) -> Column:
@@ -191,23 +229,29 @@ def score_toxicity(text: Column, net: Net) -> Column:
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shift = np.log(CUT / (1 - CUT))
         for array in texts:
-            scores = [np.zeros(0)]
-            for _, _, data, bounds in text_slices(array):
-                words = split_words(data, bounds, LETTER_OR_DIGIT)
-                raw = _forward(net, _buckets(words), words.first) @ net.out + net.bias[0]
-                scores.append(1 / (1 + np.exp(-np.clip(raw - net.thresholds[_languages(words, net)] + shift, -30, 30))))
-            yield pa.array(np.concatenate(scores))
+            languages, raw = _raw_scores(array, net)
+            yield pa.array(1 / (1 + np.exp(-np.clip(raw - net.thresholds[languages] + shift, -30, 30))))
 
     return score(text.cast("string"))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> Net:
-    """Fit on at most sample_size labelled documents of each class (docs: doc_id, text, lang; labels: doc_id, toxic)."""
-    sample = F.broadcast(sample_by_class(labels, "doc_id", "toxic", sample_size))
-    rows = docs.select("doc_id", F.col("text").cast("string"), "lang").join(sample, "doc_id").select("text", "lang", "toxic", "doc_id").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("toxic", "ascending")]).slice(0, 2 * sample_size).combine_chunks()
+    """Fit on at most sample_size labelled documents of each class, and set thresholds by all others with a label.
+
+    docs: doc_id, text, lang; labels: doc_id, toxic. A fifth of the labels, by hash of the
+    id, is never fitted on. Of rows with the same id one is fitted on.
+    """
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), "lang")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    kept_back = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(5)) == 0
+    sample = F.broadcast(sample_by_class(known.where(~kept_back), "doc_id", "toxic", sample_size))
+    rows = docs.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.min(F.struct("text", "lang")).alias("of"))
+    rows = rows.select("doc_id", "toxic", "of.*").toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
     texts = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    return fit(texts, np.array(rows["toxic"].to_pylist()), np.array(rows["lang"].to_pylist(), object))
+    net = fit(texts, np.array(rows["toxic"].to_pylist()), np.array(rows["lang"].to_pylist(), object))
+    if net.out.any():
+        _set_thresholds(docs, known.join(sample.select("doc_id"), "doc_id", "left_anti"), net)
+    return net
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -224,6 +268,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier does not call toxic, with their columns as they were."""
+    """Documents that the classifier does not call toxic, with their columns as they were.
+
+    Null and empty texts stay; repeated rows stay or go together.
+    """
     net = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(score_toxicity(F.col("text"), net) < CUT)
