@@ -2,11 +2,9 @@
 
 Every job starts from distinct lines (one row per ``(file, line_no)``) and
 works line by line, so after the one de-duplicating shuffle all parsing runs
-inside the partition that holds the line, with no second exchange. The
-section state ``(type, subtype)`` of each token is carried forward along the
-line by ``last(..., ignorenulls)`` windows partitioned by line; on a stream,
-where windows are not available, a single ``aggregate`` over the token array
-carries the same state from left to right.
+inside the partition that holds the line, with no second exchange and no sort.
+Tokens get their section ``(type, subtype)`` from Arrow batches of whole
+lines, on tables and on streams alike.
 
 Token rules, first match wins, with the state empty at the start of a line:
 
@@ -20,30 +18,18 @@ Token rules, first match wins, with the state empty at the start of a line:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickledger.functions.clock import clock_of_parts, clock_parts
+from tickledger.functions.sections import NO_TYPE, PAYLOAD, tagger
 from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from tickledger.sources.tables import distinct_lines
 
-# Kinds of token after the section state machine has seen it.
-MARKER, EMPTY, TYPE, NO_TYPE, SUBTYPE, PAYLOAD = "marker", "empty", "type", "no_type", "subtype", "payload"
-
-TAGGED_TOKEN = "struct<pos:int,token:string,kind:string,data_type:string,data_subtype:string>"
-
 LOG, TECH = "log", "tech"
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, ";", -1)
-
-
-def _tail(fields: Column, start: int) -> Column:
-    """Fields from 1-based position start on, or an empty array."""
-    return F.slice(fields, F.lit(start), F.greatest(F.size(fields) - F.lit(start - 1), F.lit(0)))
-
-
 def _once(lines: DataFrame, distinct: bool) -> DataFrame:
     return distinct_lines(lines) if distinct else lines
 
@@ -57,11 +43,15 @@ def _after(line: Column, n_fields: int) -> Column:
     return F.substr(line, F.length(F.substring_index(line, ";", n_fields)) + F.lit(2))
 
 
+def _tokens(body: Column) -> Column:
+    """The tokens of a line's text after its header; a null text has none."""
+    return F.when(body.isNotNull(), F.split(body, ";", -1)).otherwise(F.array().cast("array<string>"))
+
+
 def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
-    """Every distinct log line with its clock, force, tokens and whole-line reject reason.
+    """Every distinct log line with its clock, force, text of tokens (body) and whole-line reject reason.
 
-    The header fields are cut with ``substring_index`` and the line is split
-    only once, for its tokens, so long lines cost one pass; the clock is read
+    The header fields are cut with ``substring_index``; the clock is read
     in a projection of its own so that later columns reuse it. With
     ``distinct=False`` the lines are taken as already de-duplicated (a stream
     after its own de-duplication, or one micro-batch of it).
@@ -69,13 +59,12 @@ def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
     line = F.col("line")
     head = F.substring_index(line, ";", 3)
     has_force = _semicolons(head) >= 2
-    tokens = F.when(_semicolons(line) >= 3, F.split(_after(line, 3), ";", -1)).otherwise(F.array().cast("array<string>"))
     staged = _once(lines, distinct).select(
         "file",
         "line_no",
         clock_parts(F.substring_index(line, ";", 1)).alias("_clock"),
         F.when(has_force, F.substring_index(head, ";", -1)).alias("force"),
-        F.when(has_force, tokens).alias("tokens"),
+        F.when(_semicolons(line) >= 3, _after(line, 3)).alias("body"),
     )
     clock = clock_of_parts(F.col("_clock"))
     return staged.select(
@@ -84,7 +73,7 @@ def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
         "force",
         clock["ig_date"].alias("ig_date"),
         clock["ig_tick"].alias("ig_tick"),
-        "tokens",
+        "body",
         F.when(F.col("_clock").isNull(), F.lit("bad_clock"))
         .when(F.col("force").isNull(), F.lit("no_force"))
         .alias("line_reject"),
@@ -101,7 +90,7 @@ def log_records(lines: DataFrame, distinct: bool = True) -> DataFrame:
     return (
         log_headers(lines, distinct)
         .filter(F.col("line_reject").isNull())
-        .select("file", "line_no", "force", "ig_date", "ig_tick", "tokens")
+        .select("file", "line_no", "force", "ig_date", "ig_tick", _tokens(F.col("body")).alias("tokens"))
     )
 
 
@@ -114,100 +103,25 @@ def game_clock(lines: DataFrame) -> DataFrame:
 
 
 def tech_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
-    """Every distinct tech line with its research name (null when missing) and tokens."""
+    """Every distinct tech line with its research name (null when missing) and text of tokens (body)."""
     line = F.col("line")
     first = F.substring_index(line, ";", 1)
     has_name = F.instr(first, ":") > 0
-    has_tokens = _semicolons(line) >= 1
     return _once(lines, distinct).select(
         "file",
         "line_no",
         F.when(has_name, F.substring_index(F.substring_index(first, ":", 2), ":", -1)).alias("research"),
-        F.when(has_tokens, F.split(_after(line, 1), ";", -1)).otherwise(F.array().cast("array<string>")).alias("tokens"),
+        F.when(_semicolons(line) >= 1, _after(line, 1)).alias("body"),
         F.when(~has_name, F.lit("no_research_name")).alias("line_reject"),
     )
 
 
-def tag_tokens(tokens: Column, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Column:
-    """Array of TAGGED_TOKEN: each token with its kind and the section in effect after it."""
-    init = F.struct(
-        F.lit(None).cast("string").alias("t"),
-        F.lit(None).cast("string").alias("s"),
-        F.array().cast(f"array<{TAGGED_TOKEN}>").alias("out"),
-    )
-
-    def step(acc: Column, tok: Column) -> Column:
-        m_type, m_subtype = vocab.marker_type(tok), vocab.marker_subtype(tok)
-        is_type = vocab.is_type(tok)
-        kind = (
-            F.when(m_type.isNotNull(), F.lit(MARKER))
-            .when(tok == F.lit(""), F.lit(EMPTY))
-            .when(is_type, F.lit(TYPE))
-            .when(acc["t"].isNull(), F.lit(NO_TYPE))
-            .when(vocab.is_subtype_of(tok, acc["t"]), F.lit(SUBTYPE))
-            .otherwise(F.lit(PAYLOAD))
-        )
-        new_t = F.when(m_type.isNotNull(), m_type).when(is_type, tok).otherwise(acc["t"])
-        new_s = F.when(m_type.isNotNull(), m_subtype).when(kind == F.lit(SUBTYPE), tok).otherwise(acc["s"])
-        elem = F.struct(
-            F.size(acc["out"]).alias("pos"),
-            tok.alias("token"),
-            kind.alias("kind"),
-            new_t.alias("data_type"),
-            new_s.alias("data_subtype"),
-        )
-        return F.struct(new_t.alias("t"), new_s.alias("s"), F.concat(acc["out"], F.array(elem)).alias("out"))
-
-    return F.aggregate(tokens, init, step, lambda acc: acc["out"])
-
-
-def _tag_by_windows(df: DataFrame, keep: list[str], vocab: Vocabulary) -> DataFrame:
-    """Tokens exploded one row each, their section carried forward by two windows per line.
-
-    The type in effect is the last type-setting token so far; a subtype
-    keyword is checked against that type, and the subtype in effect is the
-    last subtype-setting token so far. The type never depends on the
-    subtype, so the two windows share one sort. Lines arrive partitioned by
-    (file, line_no) from the de-duplication, so the windows add no exchange,
-    and a window partition is one line.
-    """
-    token = F.col("token")
-    upto = Window.partitionBy("line_no", "file").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exploded = df.select(*keep, F.posexplode("tokens").alias("pos", "token"))
-    typed = exploded.select(
-        "*",
-        vocab.marker_type(token).alias("_mt"),
-        vocab.marker_subtype(token).alias("_ms"),
-    ).withColumn("_st", F.coalesce(F.col("_mt"), F.when(vocab.is_type(token), token)))
-    typed = typed.withColumn("data_type", F.last("_st", ignorenulls=True).over(upto))
-    sets_sub = F.when(F.col("_ms").isNotNull(), F.col("_ms")).when(
-        F.col("_st").isNull() & vocab.is_subtype_of(token, F.col("data_type")), token
-    )
-    subtyped = typed.withColumn("_ss", sets_sub).withColumn("data_subtype", F.last("_ss", ignorenulls=True).over(upto))
-    kind = (
-        F.when(F.col("_mt").isNotNull(), F.lit(MARKER))
-        .when(token == F.lit(""), F.lit(EMPTY))
-        .when(F.col("_st").isNotNull(), F.lit(TYPE))
-        .when(F.col("data_type").isNull(), F.lit(NO_TYPE))
-        .when(F.col("_ss").isNotNull(), F.lit(SUBTYPE))
-        .otherwise(F.lit(PAYLOAD))
-    )
-    return subtyped.select(*keep, F.col("pos").cast("int").alias("pos"), "token", kind.alias("kind"), "data_type", "data_subtype")
-
-
 def _explode_tagged(df: DataFrame, keep: list[str], kinds: list[str] | None, vocab: Vocabulary) -> DataFrame:
-    """One row per token with its kind and section, optionally only some kinds.
-
-    A batch uses the window form; a stream, which has no window functions,
-    uses the per-line ``aggregate`` form. Both give the same rows.
-    """
-    if not df.isStreaming:
-        tagged = _tag_by_windows(df, keep, vocab)
-        return tagged if kinds is None else tagged.filter(F.col("kind").isin(kinds))
-    scanned = tag_tokens(F.col("tokens"), vocab)
-    if kinds is not None:
-        scanned = F.filter(scanned, lambda e: e["kind"].isin(kinds))
-    return df.select(*keep, F.inline(scanned))
+    """One row per token of body with its kind and section, optionally only some kinds."""
+    kept = df.select(*keep, "body")
+    added = [T.StructField("pos", T.IntegerType()), *(T.StructField(c, T.StringType()) for c in ("token", "kind", "data_type", "data_subtype"))]
+    schema = T.StructType(kept.schema.fields[:-1] + added)
+    return kept.mapInArrow(tagger(vocab, kinds), schema)
 
 
 def migrate_legacy_sections(
@@ -217,7 +131,7 @@ def migrate_legacy_sections(
 
     def per_token(df: DataFrame, source: str) -> DataFrame:
         return df.select(
-            F.lit(source).alias("source"), "file", "line_no", F.posexplode("tokens").alias("pos", "token")
+            F.lit(source).alias("source"), "file", "line_no", F.posexplode(_tokens(F.col("body"))).alias("pos", "token")
         ).select(
             "source",
             "file",
@@ -228,18 +142,24 @@ def migrate_legacy_sections(
             vocab.marker_subtype(F.col("token")).alias("alias_subtype"),
         )
 
-    logs = log_records(log_lines)
+    logs = log_headers(log_lines).filter(F.col("line_reject").isNull())
     techs = tech_headers(tech_lines).filter(F.col("line_reject").isNull())
     return per_token(logs, LOG).unionByName(per_token(techs, TECH))
 
 
 def tagged_log_tokens(
-    lines: DataFrame, kinds: list[str] | None = None, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True
+    lines: DataFrame, kinds: list[str] | None = None, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True, notes: DataFrame | None = None
 ) -> DataFrame:
-    """Tokens of valid log records with kind and section; optionally only some kinds."""
-    return _explode_tagged(
-        log_records(lines, distinct), ["file", "line_no", "force", "ig_date", "ig_tick"], kinds, vocab
-    )
+    """Tokens of valid log records with kind and section; optionally only some kinds.
+
+    notes (file, line_no, ...): further columns of lines for their tokens; lines without notes are left out.
+    They are joined to whole lines, which are far fewer than tokens.
+    """
+    valid = log_headers(lines, distinct).filter(F.col("line_reject").isNull())
+    keep = ["file", "line_no", "force", "ig_date", "ig_tick"]
+    if notes is not None:
+        valid, keep = valid.join(notes, ["file", "line_no"]), keep + notes.columns[2:]
+    return _explode_tagged(valid, keep, kinds, vocab)
 
 
 def tagged_tech_tokens(lines: DataFrame, kinds: list[str] | None = None, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -260,7 +180,7 @@ def colon_count(token: Column) -> Column:
     return F.length(token) - F.length(F.replace(token, F.lit(":"), F.lit("")))
 
 
-def facts_from_log_payloads(payloads: DataFrame) -> DataFrame:
+def facts_from_log_payloads(payloads: DataFrame, more: list[str] | None = None) -> DataFrame:
     """Log payload rows (with a subtype and at most one ':') turned into name and value."""
     n = colon_count(F.col("token"))
     return payloads.filter(F.col("data_subtype").isNotNull() & (n <= 1)).select(
@@ -274,12 +194,17 @@ def facts_from_log_payloads(payloads: DataFrame) -> DataFrame:
         "data_subtype",
         F.when(n == 0, F.col("data_type")).otherwise(F.substring_index("token", ":", 1)).alias("data_name"),
         F.when(n == 0, F.col("token")).otherwise(F.substring_index("token", ":", -1)).alias("value"),
+        *(more or []),
     )
 
 
-def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
-    """One fact per log payload that has a subtype: ``name:value``, or a bare value named by its type."""
-    return facts_from_log_payloads(tagged_log_tokens(lines, [PAYLOAD], vocab, distinct))
+def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True, notes: DataFrame | None = None) -> DataFrame:
+    """One fact per log payload that has a subtype: ``name:value``, or a bare value named by its type.
+
+    notes: see tagged_log_tokens.
+    """
+    payloads = tagged_log_tokens(lines, [PAYLOAD], vocab, distinct, notes)
+    return facts_from_log_payloads(payloads, None if notes is None else notes.columns[2:])
 
 
 def entries_from_tech_payloads(payloads: DataFrame) -> DataFrame:
@@ -326,7 +251,7 @@ def log_outcomes(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, disti
     headers = log_headers(lines, distinct)
     prepared = headers.select(
         "file", "line_no", "force", "ig_date", "ig_tick", "line_reject",
-        F.when(F.col("line_reject").isNull(), F.col("tokens")).otherwise(F.array(F.lit(""))).alias("tokens"),
+        F.when(F.col("line_reject").isNull(), F.col("body")).otherwise(F.lit("")).alias("body"),
     )
     tokens = _explode_tagged(prepared, ["file", "line_no", "force", "ig_date", "ig_tick", "line_reject"], None, vocab)
     n, payload, whole = colon_count(F.col("token")), F.col("kind") == PAYLOAD, F.col("line_reject").isNotNull()
