@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from tickledger.functions.sections import tagger
 from tickledger.functions.vocabulary import DEFAULT_VOCABULARY
-from tickledger.operators import parse
+from tickledger.operators import parse, quality
 
 LINES = "file string, line_no bigint, line string"
 
@@ -20,6 +20,14 @@ def test_tokens_are_not_sorted(spark):
     assert "Window" not in _plan(parse.log_facts(lines))
 
 
+def test_sessions_are_joined_to_lines_and_not_to_facts(spark):
+    lines = spark.createDataFrame([("a", n, f"0{h}:00:00.00: ;stats;player;SOLID;INPUT;iron:{n};copper:{n}") for n, h in ((1, 1), (2, 3), (3, 2))], LINES)
+    facts = quality.reload_tagged_facts(lines)
+    plan = _plan(facts)
+    assert plan.index("MapInArrow") < plan.index("Join")
+    assert sorted({(r.line_no, r.session, r.undone) for r in facts.collect()}) == [(1, 0, False), (2, 0, True), (3, 1, False)]
+
+
 def test_section_ends_with_its_line():
     bodies = ["SOLID;INPUT;a:1", "b:2", None, "", "OUTPUT;FLUID;OUTPUT;;c:3"]
     batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(bodies)], ["line_no", "body"])

@@ -116,14 +116,13 @@ def reload_tagged_facts(log_lines: DataFrame, width: int = LINE_BLOCK) -> DataFr
 
     session counts the clock resets of the file up to the fact's line. A line is undone if a
     later valid line has an earlier tick: the game then went on from a save made before it.
-    Both are worked out on clocks alone and joined to the facts by line.
+    Both are worked out on clocks alone and joined to the lines before these are split into facts.
     """
     clocks = _with_previous_tick(log_lines, width).withColumn("reset", (F.coalesce(F.col("ig_tick") < F.col("previous_tick"), F.lit(False))).cast("long"))
     counted = running_sum(clocks, ["file"], "line_no", "reset", "session", width)
     tagged = min_after_in_order(counted, ["file"], "line_no", "ig_tick", "later_tick", width)
     undone = F.coalesce(F.col("later_tick") < F.col("ig_tick"), F.lit(False)).alias("undone")
-    facts = log_facts(log_lines)
-    return facts.join(tagged.select("file", "line_no", "session", undone), ["file", "line_no"]).select(*facts.columns, "session", "undone")
+    return log_facts(log_lines, notes=tagged.select("file", "line_no", "session", undone))
 
 
 def log_file_stats(log_lines: DataFrame) -> DataFrame:
