@@ -1,8 +1,8 @@
 """Parsing jobs: history-log and tech-tree lines into records, sections and facts.
 
 Every job starts from distinct lines (one row per ``(file, line_no)``) and
-works line by line, so after the one de-duplicating shuffle all parsing runs
-inside the partition that holds the line, with no second exchange and no sort.
+works line by line where a line was read: only keys are shuffled to find
+redelivered copies, and only lines that have copies are brought together.
 Tokens get their section ``(type, subtype)`` from Arrow batches of whole
 lines, on tables and on streams alike.
 
@@ -25,15 +25,11 @@ from pyspark.sql import types as T
 from tickledger.functions.clock import clock_of_parts, clock_parts
 from tickledger.functions.sections import NO_TYPE, PAYLOAD, tagger
 from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
-from tickledger.sources.tables import distinct_lines
+from tickledger.sources.tables import distinct_lines, lines_once
 
 LOG, TECH = "log", "tech"
 
 
-def _once(lines: DataFrame, distinct: bool) -> DataFrame:
-    return distinct_lines(lines) if distinct else lines
-
-
 def _semicolons(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(";"), F.lit("")))
 
@@ -59,7 +55,7 @@ def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
     line = F.col("line")
     head = F.substring_index(line, ";", 3)
     has_force = _semicolons(head) >= 2
-    staged = _once(lines, distinct).select(
+    staged = (lines_once(lines) if distinct else lines).select(
         "file",
         "line_no",
         clock_parts(F.substring_index(line, ";", 1)).alias("_clock"),
@@ -102,12 +98,12 @@ def game_clock(lines: DataFrame) -> DataFrame:
     return staged.select("file", "line_no", clock["ig_date"].alias("ig_date"), clock["ig_tick"].alias("ig_tick"))
 
 
-def tech_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
+def tech_headers(lines: DataFrame) -> DataFrame:
     """Every distinct tech line with its research name (null when missing) and text of tokens (body)."""
     line = F.col("line")
     first = F.substring_index(line, ";", 1)
     has_name = F.instr(first, ":") > 0
-    return _once(lines, distinct).select(
+    return distinct_lines(lines).select(
         "file",
         "line_no",
         F.when(has_name, F.substring_index(F.substring_index(first, ":", 2), ":", -1)).alias("research"),
