@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tickledger.operators.parse import log_headers
+from tickledger.operators.parse import log_headers, rejected_records
 from tickledger.sources.tables import lines_once
 from tests.compare import rows_of_spark
 
@@ -30,3 +30,12 @@ def test_lines_without_copies_stay_where_they_are_read(spark):
 def test_few_and_many_copies_give_each_line_once(spark):
     lines, delivered = _delivered(spark)
     assert rows_of_spark(lines_once(delivered)) == rows_of_spark(lines_once(delivered, most=0)) == rows_of_spark(lines)
+
+
+def test_rejects_are_found_where_lines_are_read(spark):
+    _, delivered = _delivered(spark)
+    unreadable = delivered.withColumn("line", F.lit("no clock"))
+    no_dumps = spark.createDataFrame([], "file string, line_no bigint, line string")
+    found = rejected_records(unreadable, no_dumps).select("file", "line_no", "reason", F.spark_partition_id()).collect()
+    assert sorted(r[1] for r in found) == list(range(4000)) and {r[2] for r in found} == {"bad_clock"}
+    assert len({(r[0], r[3]) for r in found if r[1] % 100}) == len({r[3] for r in found if r[1] % 100}) == 4
