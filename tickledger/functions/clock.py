@@ -7,9 +7,8 @@ ticks, so ``ig_tick = h*216000 + m*3600 + s*60``; ``ig_date`` is ``h:m:s`` as
 plain integers. Parts may have any length. A clock whose tick does not fit a
 bigint is unreadable, as is one of another form; both give nulls.
 
-The check is one regular expression, so a filter on validity reads nothing
-else; the numbers come from one split, since the expression has already
-fixed where the separators are.
+The check is one regular expression; the numbers come from one split, since the
+expression has already fixed where the separators are.
 """
 
 from pyspark.sql import Column
@@ -25,24 +24,45 @@ _PART = f"{WS}*[+-]?[0-9]+{WS}*"
 CLOCK_RE = f"^{_PART}:{_PART}:{_PART}[.]{_PART}\\z"
 
 
-def clock_parts(clock_field: Column) -> Column:
-    """array(h, m, s) as whole decimals when the clock is readable, else null."""
-    body = F.left(clock_field, F.length(clock_field) - F.lit(2))
-    fields = F.split(body, "[:.]", -1)
-    parts = F.array(*(F.get(fields, i).try_cast("decimal(38,0)") for i in range(3)))
-    return F.when(F.coalesce(body.rlike(CLOCK_RE), F.lit(False)) & _tick(parts).isNotNull(), parts)
+# Parts of up to so many characters give a tick that fits a bigint.
+_SHORT = 13
+
 
+def _numbers(parts: Column, number_type: str) -> list[Column]:
+    return [F.get(parts, i).try_cast(number_type) for i in range(3)]
 
-def _tick(parts: Column) -> Column:
-    """Game tick of array(h, m, s); null if it does not fit a bigint, though parts of it may not fit."""
-    h, m, s = (F.try_multiply(F.get(parts, i), F.lit(n).cast("decimal(6,0)")) for i, n in enumerate((TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND)))
+
+def _long_tick(parts: Column) -> Column:
+    """Game tick of parts of any length; null if it does not fit a bigint, though parts of it may not fit."""
+    factors = (TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND)
+    h, m, s = (F.try_multiply(p, F.lit(n).cast("decimal(6,0)")) for p, n in zip(_numbers(parts, "decimal(38,0)"), factors))
     return F.try_add(F.try_add(h, m), s).try_cast("bigint")
 
 
+def _are_short(parts: Column) -> Column:
+    """Nearly all clocks are short; they are worked out in whole numbers, which is much faster than in decimals."""
+    return F.greatest(*(F.length(F.get(parts, i)) for i in range(3))) <= _SHORT
+
+
+def clock_parts(clock_field: Column) -> Column:
+    """array(h, m, s) as texts when the clock is readable, else null."""
+    body = F.left(clock_field, F.length(clock_field) - F.lit(2))
+    # A text is split at one character without a regular expression.
+    parts = F.split(F.replace(body, F.lit("."), F.lit(":")), ":", -1)
+    # Besides three numbers of one character at least, there are three separators.
+    short = F.length(body) <= _SHORT + 6
+    return F.when(F.coalesce(body.rlike(CLOCK_RE), F.lit(False)) & (short | _long_tick(parts).isNotNull()), parts)
+
+
 def clock_of_parts(parts: Column) -> Column:
     """struct(ig_date string, ig_tick bigint) from clock_parts; nulls when unreadable."""
-    h, m, s = (F.get(parts, i) for i in range(3))
+    h, m, s = _numbers(parts, "bigint")
+    short_tick = F.try_add(F.try_add(F.try_multiply(h, F.lit(TICKS_PER_HOUR)), F.try_multiply(m, F.lit(TICKS_PER_MINUTE))), F.try_multiply(s, F.lit(TICKS_PER_SECOND)))
+
+    def text(number_type: str) -> Column:
+        return F.concat_ws(":", *(n.cast("string") for n in _numbers(parts, number_type)))
+
     return F.struct(
-        F.when(parts.isNotNull(), F.concat_ws(":", h.cast("string"), m.cast("string"), s.cast("string"))).alias("ig_date"),
-        _tick(parts).alias("ig_tick"),
+        F.when(_are_short(parts), text("bigint")).when(parts.isNotNull(), text("decimal(38,0)")).alias("ig_date"),
+        F.when(_are_short(parts), short_tick).otherwise(_long_tick(parts)).alias("ig_tick"),
     )

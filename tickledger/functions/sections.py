@@ -17,6 +17,10 @@ from tickledger.functions.vocabulary import Vocabulary
 # Kinds of token after the section state machine has seen it.
 KINDS = MARKER, EMPTY, TYPE, NO_TYPE, SUBTYPE, PAYLOAD = "marker", "empty", "type", "no_type", "subtype", "payload"
 
+# Stands for all tokens that give no fact of a log: no_type, payloads without subtype or with two colons
+# and more, and an empty first token, by which callers pass on lines that they reject as a whole.
+REJECTS = "rejects"
+
 # Lines tagged at a time; bounds the rows of one output batch.
 LINES_AT_ONCE = 4096
 
@@ -27,10 +31,10 @@ def _carried(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(at >= first, codes[at], -1)
 
 
-def tagger(vocab: Vocabulary, kinds: list[str] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def tagger(vocab: Vocabulary, kinds: list[str] | str | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for mapInArrow: one row per token of the last column (a line's tokens, joined by ';').
 
-    The other columns are kept; pos, token, kind, data_type and data_subtype follow. kinds: return only these.
+    The other columns are kept; pos, token, kind, data_type and data_subtype follow. kinds: return only these, or only REJECTS.
     """
     names = sorted({*vocab.subtypes, *vocab.markers, *(s for subs in vocab.subtypes.values() for s in subs), *(n for pair in vocab.markers.values() for n in pair)})
     code = {name: i for i, name in enumerate(names)}
@@ -41,7 +45,7 @@ def tagger(vocab: Vocabulary, kinds: list[str] | None) -> Callable[[Iterator[pa.
         fits[code[name], [code[s] for s in subs]] = True
     for name, (data_type, data_subtype) in vocab.markers.items():
         sets_type[code[name]], marks[code[name]] = code[data_type], code[data_subtype]
-    wanted = np.isin(KINDS, KINDS if kinds is None else kinds)
+    wanted = np.isin(KINDS, KINDS if kinds is None else [EMPTY, NO_TYPE, PAYLOAD] if kinds == REJECTS else kinds)
 
     def tag(batch: pa.RecordBatch) -> pa.RecordBatch:
         lists = pc.split_pattern(batch.column(batch.num_columns - 1), ";")
@@ -54,7 +58,11 @@ def tagger(vocab: Vocabulary, kinds: list[str] | None) -> Callable[[Iterator[pa.
         in_subtype = _carried(sets_subtype, first)
         empty = pc.equal(pc.binary_length(tokens), 0).to_numpy(zero_copy_only=False)
         kind = np.select([marks[word] >= 0, empty, sets_type[word] >= 0, in_type < 0, sets_subtype >= 0], range(5), 5)
-        keep = np.flatnonzero(wanted[kind])
+        keep = wanted[kind]
+        if kinds == REJECTS:
+            colons = pc.count_substring(tokens, ":").to_numpy(zero_copy_only=False)
+            keep &= np.where(empty, np.arange(len(line)) == first, (kind != KINDS.index(PAYLOAD)) | (in_subtype < 0) | (colons >= 2))
+        keep = np.flatnonzero(keep)
         text = lambda values, at: pa.array(values, pa.string()).take(pa.array(at, mask=at < 0))
         return pa.RecordBatch.from_arrays(
             [

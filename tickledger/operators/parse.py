@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickledger.functions.clock import clock_of_parts, clock_parts
-from tickledger.functions.sections import NO_TYPE, PAYLOAD, tagger
+from tickledger.functions.sections import NO_TYPE, PAYLOAD, REJECTS, tagger
 from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+from tickledger.schema import FACT_COLUMNS
+from tickledger.session import broadcast_if_small
 from tickledger.sources.tables import distinct_lines, lines_once
 
 LOG, TECH = "log", "tech"
@@ -44,20 +46,23 @@ def _tokens(body: Column) -> Column:
     return F.when(body.isNotNull(), F.split(body, ";", -1)).otherwise(F.array().cast("array<string>"))
 
 
-def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
+def log_headers(lines: DataFrame, distinct: bool = True, more: list[str] | None = None) -> DataFrame:
     """Every distinct log line with its clock, force, text of tokens (body) and whole-line reject reason.
 
     The header fields are cut with ``substring_index``; the clock is read
     in a projection of its own so that later columns reuse it. With
     ``distinct=False`` the lines are taken as already de-duplicated (a stream
-    after its own de-duplication, or one micro-batch of it).
+    after its own de-duplication, or one micro-batch of it) and may have
+    further columns to keep (more).
     """
+    more = more or []
     line = F.col("line")
     head = F.substring_index(line, ";", 3)
     has_force = _semicolons(head) >= 2
     staged = (lines_once(lines) if distinct else lines).select(
         "file",
         "line_no",
+        *more,
         clock_parts(F.substring_index(line, ";", 1)).alias("_clock"),
         F.when(has_force, F.substring_index(head, ";", -1)).alias("force"),
         F.when(_semicolons(line) >= 3, _after(line, 3)).alias("body"),
@@ -66,6 +71,7 @@ def log_headers(lines: DataFrame, distinct: bool = True) -> DataFrame:
     return staged.select(
         "file",
         "line_no",
+        *more,
         "force",
         clock["ig_date"].alias("ig_date"),
         clock["ig_tick"].alias("ig_tick"),
@@ -120,6 +126,14 @@ def _explode_tagged(df: DataFrame, keep: list[str], kinds: list[str] | None, voc
     return kept.mapInArrow(tagger(vocab, kinds), schema)
 
 
+def _valid_bodies(headers: DataFrame) -> DataFrame:
+    """Log headers whose rejected lines have no tokens.
+
+    A filter would be moved to where lines are read, and their clocks would be worked out twice.
+    """
+    return headers.withColumn("body", F.when(F.col("line_reject").isNull(), F.col("body")))
+
+
 def migrate_legacy_sections(
     log_lines: DataFrame, tech_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
@@ -151,7 +165,7 @@ def tagged_log_tokens(
     notes (file, line_no, ...): further columns of lines for their tokens; lines without notes are left out.
     They are joined to whole lines, which are far fewer than tokens.
     """
-    valid = log_headers(lines, distinct).filter(F.col("line_reject").isNull())
+    valid = _valid_bodies(log_headers(lines, distinct))
     keep = ["file", "line_no", "force", "ig_date", "ig_tick"]
     if notes is not None:
         valid, keep = valid.join(notes, ["file", "line_no"]), keep + notes.columns[2:]
@@ -176,22 +190,19 @@ def colon_count(token: Column) -> Column:
     return F.length(token) - F.length(F.replace(token, F.lit(":"), F.lit("")))
 
 
+def _named_values(payloads: DataFrame) -> DataFrame:
+    """Log payload rows with a subtype and at most one ':', with their data_name and value."""
+    n = colon_count(F.col("token"))
+    return payloads.filter(F.col("data_subtype").isNotNull() & (n <= 1)).withColumns({
+        "data_name": F.when(n == 0, F.col("data_type")).otherwise(F.substring_index("token", ":", 1)),
+        "value": F.when(n == 0, F.col("token")).otherwise(F.substring_index("token", ":", -1)),
+    })
+
+
 def facts_from_log_payloads(payloads: DataFrame, more: list[str] | None = None) -> DataFrame:
     """Log payload rows (with a subtype and at most one ':') turned into name and value."""
-    n = colon_count(F.col("token"))
-    return payloads.filter(F.col("data_subtype").isNotNull() & (n <= 1)).select(
-        "file",
-        "line_no",
-        "pos",
-        "force",
-        "ig_date",
-        "ig_tick",
-        "data_type",
-        "data_subtype",
-        F.when(n == 0, F.col("data_type")).otherwise(F.substring_index("token", ":", 1)).alias("data_name"),
-        F.when(n == 0, F.col("token")).otherwise(F.substring_index("token", ":", -1)).alias("value"),
-        *(more or []),
-    )
+    columns = ["file", "line_no", "pos", "force", "ig_date", "ig_tick", "data_type", "data_subtype", "data_name", "value"]
+    return _named_values(payloads).select(*columns, *(more or []))
 
 
 def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True, notes: DataFrame | None = None) -> DataFrame:
@@ -203,6 +214,13 @@ def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct
     return facts_from_log_payloads(payloads, None if notes is None else notes.columns[2:])
 
 
+def facts_of_loads(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """The facts of distinct lines that have the game_name and date of their load, as the fact table holds them."""
+    keep = ["game_name", "date", "force", "ig_date", "ig_tick"]
+    payloads = _explode_tagged(_valid_bodies(log_headers(lines, False, keep[:2])), keep, [PAYLOAD], vocab)
+    return _named_values(payloads).select(*FACT_COLUMNS)
+
+
 def entries_from_tech_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.select(
         "file",
@@ -223,20 +241,6 @@ def tech_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Data
 REJECT_COLUMNS = ["source", "file", "line_no", "pos", "token", "reason"]
 
 
-def log_token_rejects(tokens: DataFrame) -> DataFrame:
-    """Rejects among tagged log tokens (kinds no_type and payload)."""
-    n = colon_count(F.col("token"))
-    reason = (
-        F.when(F.col("kind") == F.lit(NO_TYPE), F.lit("no_type"))
-        .when((F.col("kind") == F.lit(PAYLOAD)) & F.col("data_subtype").isNull(), F.lit("no_subtype"))
-        .when((F.col("kind") == F.lit(PAYLOAD)) & (n >= 2), F.lit("too_many_colons"))
-    )
-    return (
-        tokens.select(F.lit(LOG).alias("source"), "file", "line_no", "pos", "token", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
-
-
 def log_outcomes(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
     """Every fact and every reject of log lines, in one pass over the tagged tokens.
 
@@ -268,33 +272,26 @@ def log_outcomes(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, disti
 
 
 def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
-    """Whole-line and token rejects of log lines."""
-    return log_outcomes(lines, vocab, distinct).where("reason is not null").select(*REJECT_COLUMNS)
-
+    """Whole-line and token rejects of log lines, in one pass.
 
-def log_facts_and_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True):
-    """(facts, rejects) of log lines from one tagged-token table.
-
-    The caller may persist the returned ``tokens`` so that both outputs are
-    derived from a single parse of each line.
+    A rejected line is given one empty token (which no rule acts on), so it flows through
+    the same tagging as the others and leaves as one row with its line reason and no position.
     """
     headers = log_headers(lines, distinct)
-    tokens = _explode_tagged(
-        headers.filter(F.col("line_reject").isNull()),
-        ["file", "line_no", "force", "ig_date", "ig_tick"],
-        [NO_TYPE, PAYLOAD],
-        vocab,
+    prepared = headers.select(
+        "file", "line_no", "line_reject", F.when(F.col("line_reject").isNull(), F.col("body")).otherwise(F.lit("")).alias("body")
     )
-    whole = headers.filter(F.col("line_reject").isNotNull()).select(
-        F.lit(LOG).alias("source"),
-        "file",
-        "line_no",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("token"),
-        F.col("line_reject").alias("reason"),
+    tokens = _explode_tagged(prepared, ["file", "line_no", "line_reject"], REJECTS, vocab)
+    whole = F.col("line_reject").isNotNull()
+    reason = (
+        F.when(whole, F.col("line_reject"))
+        .when(F.col("kind") == NO_TYPE, F.lit("no_type"))
+        .when((F.col("kind") == PAYLOAD) & F.col("data_subtype").isNull(), F.lit("no_subtype"))
+        .when(F.col("kind") == PAYLOAD, F.lit("too_many_colons"))
     )
-    facts = facts_from_log_payloads(tokens.filter(F.col("kind") == F.lit(PAYLOAD)))
-    return tokens, facts, whole.unionByName(log_token_rejects(tokens))
+    return tokens.select(
+        F.lit(LOG).alias("source"), "file", "line_no", F.when(~whole, F.col("pos")).alias("pos"), F.when(~whole, F.col("token")).alias("token"), reason.alias("reason")
+    ).where("reason is not null")
 
 
 def tech_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -323,16 +320,13 @@ def last_valid_records(lines: DataFrame) -> DataFrame:
     """Per log file, the force and clock of its valid record with the highest line_no.
 
     That is the last line in file order, not the highest tick, and it counts
-    even when it gave no fact. Copies of a line agree, so lines are neither
-    de-duplicated nor shuffled: each task sends one row per file.
+    even when it gave no fact. The highest number is found first, so that only
+    one line per file is taken apart and no task sorts its lines; copies of a line agree.
     """
-    last = F.max_by(F.struct("force", "ig_date", "ig_tick"), F.col("line_no"))
-    return (
-        log_records(heads_of(lines), distinct=False)
-        .groupBy("file")
-        .agg(last.alias("last"))
-        .select("file", "last.force", "last.ig_date", "last.ig_tick")
-    )
+    heads = heads_of(lines)
+    valid = log_headers(heads, distinct=False).where("line_reject is null").groupBy("file").agg(F.max("line_no").alias("line_no"))
+    last = heads.join(broadcast_if_small(valid), ["file", "line_no"]).groupBy("file", "line_no").agg(F.any_value("line").alias("line"))
+    return log_headers(last, distinct=False).select("file", "force", "ig_date", "ig_tick")
 
 
 # Reference SQL (DuckDB, over tables named log_lines and tech_lines) stating

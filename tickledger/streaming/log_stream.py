@@ -1,12 +1,10 @@
 """Structured Streaming over delivered history-log lines.
 
 The collector lands log lines as Parquet files in a folder; each query tails
-that folder. Redelivered copies of a line are dropped by a streaming
-de-duplication on ``(file, line_no)``, whose state holds one small key per
-line, spread over the state store partitions; it has no watermark, because a
-copy may arrive at any later time and late lines are never dropped. Use the
-RocksDB state store provider for large logs so that this state lives on
-disk rather than on the JVM heap.
+that folder. Redelivered copies of a line are dropped by ``(file, line_no)``; what
+is remembered of the lines is one bit each, in one bit map for each stretch of a file.
+There is no watermark, because a copy may arrive at any later time and late lines are
+never dropped.
 
 Exactly-once output:
 
@@ -17,10 +15,9 @@ Exactly-once output:
 * running counters are written the same way as per-batch partial
   aggregates and merged when read, which needs no second stateful operator
   and keeps every partial table as small as its keys;
-* flow pairs come from a stream-stream join whose file sink is exactly-once.
+* flow pairs come from lines kept by stretches of game time; their file sink is exactly-once.
 
-Parsing is the batch code: the token loop is a per-row expression, so it runs
-unchanged on a stream.
+Parsing is the batch code, which runs unchanged on a stream.
 """
 
 from __future__ import annotations
@@ -31,22 +28,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tickledger.functions.clock import TICKS_PER_HOUR
 from tickledger.functions.numbers import number, number_sql
-from tickledger.functions.vocabulary import FLOW_FAMILIES
 from tickledger.operators.parse import (
     LOG_FACTS_SQL,
     LOG_RECORDS_SQL,
     REJECTED_RECORDS_SQL,
     log_facts,
-    log_facts_and_rejects,
+    log_headers,
     log_records,
     log_rejects,
 )
 from tickledger.schema import LOG_LINES_SCHEMA
+from tickledger.session import stored
+from tickledger.streaming.line_state import LINE_BITS, STATE_SCHEMA, first_deliveries, new_pairs
 
 ARRIVAL_WINDOW = "10 minutes"
 
+#: Game time whose lines are paired together: ten hours, a few thousand lines of a usual log.
+PAIRING_TICKS = 10 * TICKS_PER_HOUR
+PAIRS_SCHEMA = "file string, family string, force string, ig_tick bigint, ig_date string, data_name string, input string, output string"
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -68,7 +72,8 @@ def log_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def distinct_line_stream(lines: DataFrame) -> DataFrame:
     """Each (file, line_no) once, however often and however late it is delivered."""
-    return lines.dropDuplicates(["file", "line_no"])
+    stretches = lines.withColumn("stretch", F.shiftright("line_no", LINE_BITS)).groupBy("file", "stretch")
+    return stretches.applyInPandasWithState(first_deliveries, lines.schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def _start(stream: DataFrame, checkpoint: str, once: bool, sink: Callable) -> StreamingQuery:
@@ -129,13 +134,10 @@ def start_log_ingest(
     lines = distinct_line_stream(log_line_stream(spark, source, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tokens, facts, rejects = log_facts_and_rejects(batch, distinct=False)
-        tokens.persist()
-        try:
-            _write_batch(batch.sparkSession, facts, f"{out}/facts/batch_id={batch_id}")
-            _write_batch(batch.sparkSession, rejects, f"{out}/rejects/batch_id={batch_id}")
-        finally:
-            tokens.unpersist()
+        # Both outputs read the new lines, which are far smaller than their facts.
+        new = stored(batch)
+        _write_batch(batch.sparkSession, log_facts(new, distinct=False), f"{out}/facts/batch_id={batch_id}")
+        _write_batch(batch.sparkSession, log_rejects(new, distinct=False), f"{out}/rejects/batch_id={batch_id}")
 
     return _start(lines, checkpoint, once, lambda w: w.foreachBatch(write).start())
 
@@ -236,29 +238,19 @@ def arrival_counts(spark: SparkSession, out: str) -> DataFrame:
 def flow_pair_stream(lines: DataFrame) -> DataFrame:
     """Every INPUT fact paired with every OUTPUT fact of the same file, force, tick, family and name.
 
-    A stream-stream inner join without watermark: each pair is emitted once,
-    in the micro-batch where its later fact arrives.
+    Each pair is emitted once, in the micro-batch where its later fact arrives. Lines are
+    grouped by stretches of game time, within which all their pairs lie; lines delivered
+    again belong to the same stretch and are dropped there.
     """
-    facts = log_facts(lines, distinct=False).filter(F.col("data_type").isin(list(FLOW_FAMILIES)))
-    keys = ["file", "force", "ig_tick", "data_type", "data_name"]
-    ins = facts.filter(F.col("data_subtype") == "INPUT").select(*keys, "ig_date", F.col("value").alias("input"))
-    outs = facts.filter(F.col("data_subtype") == "OUTPUT").select(*keys, F.col("value").alias("output"))
-    return ins.join(outs, keys, "inner").select(
-        "file",
-        F.col("data_type").alias("family"),
-        "force",
-        "ig_tick",
-        "ig_date",
-        "data_name",
-        "input",
-        "output",
-        (number(F.col("input")) - number(F.col("output"))).alias("stock"),
-    )
+    valid = log_headers(lines, distinct=False).where("line_reject is null").drop("line_reject")
+    stretches = valid.withColumn("stretch", F.floor(F.col("ig_tick") / F.lit(PAIRING_TICKS))).groupBy("file", "stretch")
+    pairs = stretches.applyInPandasWithState(new_pairs, PAIRS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return pairs.withColumn("stock", number(F.col("input")) - number(F.col("output")))
 
 
 def start_flow_balance(spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Live flow pairs of the arriving log, appended to a Parquet table."""
-    pairs = flow_pair_stream(distinct_line_stream(log_line_stream(spark, source)))
+    pairs = flow_pair_stream(log_line_stream(spark, source))
     return _start(pairs, checkpoint, once, lambda w: w.format("parquet").option("path", out).outputMode("append").start())
 
 
