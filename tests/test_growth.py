@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tickledger.sources.tables import _repeated
 from tickledger.streaming import log_stream
 
 
@@ -31,3 +33,9 @@ def test_log_ingest_keeps_bits_of_lines(spark, scratch):
     _landed(spark, f"{scratch}/in")
     assert _kept(log_stream.start_log_ingest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state", once=True)) == 1
     assert log_stream.read_batches(spark, f"{scratch}/out", "facts", log_stream.FACTS_SCHEMA).count() == 4000
+
+
+def test_repeated_keys_are_found_over_batches():
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys, pa.int64())], ["_key"]) for keys in ([3, 1, 2], [2, -5], [2, 1])]
+    assert [b.column(0).to_pylist() for b in _repeated(iter(batches))] == [[1, 2]]
+    assert list(_repeated(iter([]))) == []
