@@ -5,8 +5,13 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tickledger.operators import parse
+from tickledger.plans import ingest
 from tickledger.sources.tables import _repeated
 from tickledger.streaming import log_stream
+from tests.test_golden import log_table, request_table, tech_table
+
+LINE = ["0:0:1.0: ;stats;player;SOLID;INPUT;iron:1"]
 
 
 def _landed(spark, folder, n=2000):
@@ -39,3 +44,18 @@ def test_repeated_keys_are_found_over_batches():
     batches = [pa.RecordBatch.from_arrays([pa.array(keys, pa.int64())], ["_key"]) for keys in ([3, 1, 2], [2, -5], [2, 1])]
     assert [b.column(0).to_pylist() for b in _repeated(iter(batches))] == [[1, 2]]
     assert list(_repeated(iter([]))) == []
+
+
+def test_loads_shuffle_lines_and_not_their_facts(spark):
+    requests = request_table(spark, [(1, "demo", "2026-01-01 00:00:00", "saves/demo/history.log", "tech/demo.txt")])
+    plan = ingest.plan_loads(requests, log_table(spark, LINE), tech_table(spark, ["research:optics;UNLOCKED;SOLID;lamp"]))
+    tree = plan.facts._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("MapInArrow") < tree.index("RepartitionByExpression")
+
+
+def test_first_faults_and_last_records_sort_no_lines(spark):
+    rejects = spark.createDataFrame([("log", "a", n, p, "t", "no_type") for n in (3, 2) for p in (5, 4)], "source string, file string, line_no bigint, pos int, token string, reason string")
+    faults = ingest.first_faults(rejects)
+    assert "LeftSemi" in faults._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r.fault) for r in faults.collect()] == [(2, 4, "t", "no_type")]
+    assert "max_by" not in parse.last_valid_records(log_table(spark, LINE))._jdf.queryExecution().optimizedPlan().toString()

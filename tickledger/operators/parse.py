@@ -241,36 +241,6 @@ def tech_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Data
 REJECT_COLUMNS = ["source", "file", "line_no", "pos", "token", "reason"]
 
 
-def log_outcomes(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
-    """Every fact and every reject of log lines, in one pass over the tagged tokens.
-
-    reason is null for a fact. A rejected line is given one empty token (which no rule
-    acts on), so it flows through the same tagging as the others and leaves as one row with
-    its line reason and no position.
-    """
-    headers = log_headers(lines, distinct)
-    prepared = headers.select(
-        "file", "line_no", "force", "ig_date", "ig_tick", "line_reject",
-        F.when(F.col("line_reject").isNull(), F.col("body")).otherwise(F.lit("")).alias("body"),
-    )
-    tokens = _explode_tagged(prepared, ["file", "line_no", "force", "ig_date", "ig_tick", "line_reject"], None, vocab)
-    n, payload, whole = colon_count(F.col("token")), F.col("kind") == PAYLOAD, F.col("line_reject").isNotNull()
-    token_reason = (
-        F.when(F.col("kind") == NO_TYPE, F.lit("no_type"))
-        .when(payload & F.col("data_subtype").isNull(), F.lit("no_subtype"))
-        .when(payload & (n >= 2), F.lit("too_many_colons"))
-    )
-    return tokens.where(whole | payload | (F.col("kind") == NO_TYPE)).select(
-        F.lit(LOG).alias("source"), "file", "line_no",
-        F.when(~whole, F.col("pos")).alias("pos"),
-        "force", "ig_date", "ig_tick", "data_type", "data_subtype",
-        F.when(n == 0, F.col("data_type")).otherwise(F.substring_index("token", ":", 1)).alias("data_name"),
-        F.when(n == 0, F.col("token")).otherwise(F.substring_index("token", ":", -1)).alias("value"),
-        F.when(~whole, F.col("token")).alias("token"),
-        F.when(whole, F.col("line_reject")).otherwise(token_reason).alias("reason"),
-    )
-
-
 def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
     """Whole-line and token rejects of log lines, in one pass.
 

@@ -7,10 +7,10 @@ load. Log facts come from the distinct lines of the log; tech entries take
 the force and clock of the log's last valid line.
 
 Every request is loaded by the same plan: the parsed facts of each file are
-computed once and joined to the requests that name the file. Requests are a
-small table (about one and a half per game), broadcast after a size check,
-so the fact side is never shuffled for the join and a huge log file costs no
-more than its share of tasks.
+joined to the requests that name the file. Requests are a small table (about one
+and a half per game), broadcast after a size check. Lines are brought together by
+load before they are taken apart, since their facts take several times the space,
+and a huge log file is split over many tasks.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from tickledger.operators.parse import (
     REJECTED_RECORDS_SQL,
     TECH_FACTS_SQL,
     REJECT_COLUMNS,
+    facts_of_loads,
     last_valid_records,
-    log_outcomes,
+    log_rejects,
     tech_facts,
     tech_rejects,
 )
@@ -38,6 +39,7 @@ from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from tickledger.schema import FACT_COLUMNS, LOAD_REQUESTS_SCHEMA
 from tickledger.session import broadcast_if_small, stored
 from tickledger.sources import store, textfiles
+from tickledger.sources.tables import lines_once
 
 STRICT, SKIP = "fail", "skip"
 
@@ -153,8 +155,11 @@ def _fails(status: Column) -> Column:
 
 def first_faults(rejects: DataFrame) -> DataFrame:
     """(source, file, fault): each file's first reject that stops a strict run, by line and position."""
+    faults, place = rejects.where("reason <> 'no_subtype'"), ["source", "file", "line_no"]
+    # The line is found first: a minimum of whole rejects would sort them all.
+    first = broadcast_if_small(faults.groupBy("source", "file").agg(F.min("line_no").alias("line_no")))
     fault = F.min(F.struct("line_no", "pos", "token", "reason"))
-    return rejects.where("reason <> 'no_subtype'").groupBy("source", "file").agg(fault.alias("fault"))
+    return faults.join(first, place, "left_semi").groupBy("source", "file").agg(fault.alias("fault"))
 
 
 def failures_of(status: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -193,35 +198,35 @@ def plan_loads(
 ) -> LoadPlan:
     """Facts of every loadable request (rejects skipped), their rejects, and the requests with faults.
 
-    The header of each line is read for the small per-file summary. Then each line is parsed
-    once, and its facts and rejects are stored together; all outputs come from there.
-    Requests are joined to facts by file through a broadcast of the loadable
-    requests, so the facts are never shuffled for it. files: see file_summary.
+    The header of each line is read for the small per-file summary, and rejects are stored,
+    since several outputs need them. Facts are not stored on the way: lines are joined to a
+    broadcast of the loadable requests, shuffled once by load, and taken apart where the
+    facts are written. files: see file_summary.
     """
     logs = requested_lines(log_lines, requests.select("log_file"))
     techs = requested_lines(tech_lines, requests.select("tech_file"))
     status = stored(request_status(requests, file_summary(logs, techs, vocab, files)))
     ok = broadcast_if_small(status.filter(~_fails(F.col("status"))))
 
-    parsed = stored(log_outcomes(logs, vocab))
-    logged = parsed.where("reason is null").drop("source", "line_no", "pos", "token", "reason")
-    log_part = ok.join(logged, ok["log_file"] == logged["file"]).select(*FACT_COLUMNS)
+    lines = lines_once(logs)
+    of_loads = lines.join(ok.select("game_name", "date", F.col("log_file").alias("file")), "file")
+    log_part = facts_of_loads(store.near_loads(of_loads, logs.count()), vocab)
 
     entries = tech_facts(techs, vocab).withColumnRenamed("file", "tech_file")
     stamped = ok.filter(F.col("last").isNotNull()).select(
         "date", "game_name", "tech_file", "last.force", "last.ig_date", "last.ig_tick"
     )
-    tech_part = stamped.join(entries, "tech_file").select(*FACT_COLUMNS)
+    tech_part = store.together(stamped.join(entries, "tech_file").select(*FACT_COLUMNS))
 
     loaded = ok.select("request_id", "game_name", "date", "log_file", "tech_file")
-    log_rejects = parsed.where("reason is not null").select(*REJECT_COLUMNS)
+    line_rejects = stored(log_rejects(lines, vocab, distinct=False).select(*REJECT_COLUMNS))
     dump_rejects = stored(tech_rejects(techs, vocab).select(*REJECT_COLUMNS))
-    log_rej = log_rejects.join(loaded.withColumnRenamed("log_file", "file").drop("tech_file"), "file")
+    log_rej = line_rejects.join(loaded.withColumnRenamed("log_file", "file").drop("tech_file"), "file")
     tech_rej = dump_rejects.join(loaded.withColumnRenamed("tech_file", "file").drop("log_file"), "file")
     return LoadPlan(
         facts=log_part.unionByName(tech_part),
         rejects=log_rej.unionByName(tech_rej),
-        failures=failures_of(status, log_rejects.unionByName(dump_rejects)),
+        failures=failures_of(status, line_rejects.unionByName(dump_rejects)),
         loads=ok.select("game_name", "date").distinct(),
     )
 
@@ -428,7 +433,7 @@ def load_into(
     failed = plan.failures.where("skip_reason is not null")
     failed = store.write_failures(failed, rejects_table)
     if not plan.loads.isEmpty():
-        store.write_run(plan.facts, fact_table, plan.rejects, rejects_table, plan.loads, once)
+        store.write_run(plan.facts, fact_table, plan.rejects, rejects_table, plan.loads, once, placed=True)
     return failed
 
 

@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from tickledger.schema import FACT_COLUMNS, FACT_SCHEMA
 
 PARTITION_COLUMNS = ["game_name", "date"]
+# Log lines of one load that are written by one task; they give some ten times as many facts.
+LINES_AT_ONCE = 100_000
 RUNS_SCHEMA = "run string, game_name string, date string, n_rows bigint"
 
 
@@ -104,16 +106,28 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return read_runs(spark, path, FACT_SCHEMA.fields).select(*FACT_COLUMNS)
 
 
-def write_rows(rows: DataFrame, table: str, sort_by: list[str]) -> str:
+def together(rows: DataFrame) -> DataFrame:
+    """Rows of one load brought together, with large loads split."""
+    return rows.hint("rebalance", *PARTITION_COLUMNS)
+
+
+def near_loads(lines: DataFrame, n_lines: int) -> DataFrame:
+    """The same for log lines with game_name and date, of which there are about n_lines, before facts are made of them."""
+    block = F.floor(F.col("line_no") / F.lit(LINES_AT_ONCE))
+    return lines.repartition(n_lines // LINES_AT_ONCE + 1, *PARTITION_COLUMNS, block)
+
+
+def write_rows(rows: DataFrame, table: str, sort_by: list[str], placed: bool = False) -> str:
     """Write rows with game_name and date as a new run, not yet committed; returns its id.
 
     Rows of one load come together, large loads are split, and rows are sorted, so that
     Parquet min/max statistics let filters on these columns skip row groups. Each run
     writes a folder of its own: two jobs that write into one folder delete each other's files.
+    placed: rows of one load are together already.
     """
     run = uuid.uuid4().hex
-    together = rows.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, *sort_by)
-    together.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{table}/run={run}")
+    ordered = (rows if placed else together(rows)).sortWithinPartitions(*PARTITION_COLUMNS, *sort_by)
+    ordered.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{table}/run={run}")
     return run
 
 
@@ -146,14 +160,15 @@ def commit(spark: SparkSession, table: str, run: str, loads: DataFrame | None =
 
 
 def write_run(
-    facts: DataFrame, table: str, rejects: DataFrame | None = None, rejects_table: str | None = None, loads: DataFrame | None = None, once: bool = False
+    facts: DataFrame, table: str, rejects: DataFrame | None = None, rejects_table: str | None = None, loads: DataFrame | None = None, once: bool = False,
+    placed: bool = False,
 ) -> None:
     """Write facts and rejects as one run and commit it.
 
     loads (game_name, date) are those the run covers; name them where a load may
-    have rejects only. once: see commit.
+    have rejects only. once: see commit. placed: see write_rows.
     """
-    run = write_rows(facts.select(*FACT_COLUMNS), table, ["data_type", "data_subtype"])
+    run = write_rows(facts.select(*FACT_COLUMNS), table, ["data_type", "data_subtype"], placed)
     if rejects is not None:
         rejects.write.partitionBy("source").parquet(f"{rejects_table}/run={run}")
     commit(facts.sparkSession, table, run, loads, once)
