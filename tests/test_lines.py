@@ -39,3 +39,10 @@ def test_rejects_are_found_where_lines_are_read(spark):
     found = rejected_records(unreadable, no_dumps).select("file", "line_no", "reason", F.spark_partition_id()).collect()
     assert sorted(r[1] for r in found) == list(range(4000)) and {r[2] for r in found} == {"bad_clock"}
     assert len({(r[0], r[3]) for r in found if r[1] % 100}) == len({r[3] for r in found if r[1] % 100}) == 4
+
+
+def test_texts_of_copies_are_not_sorted_where_they_are_read(spark):
+    _, delivered = _delivered(spark)
+    plan = lines_once(delivered)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    collapsed = next(n for n, step in enumerate(plan) if "Aggregate" in step)
+    assert "RepartitionByExpression" in plan[collapsed + 1]
