@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tickledger.operators.parse import log_headers, rejected_records
+from tickledger.operators.quality import log_file_stats
 from tickledger.sources.tables import lines_once
 from tests.compare import rows_of_spark
 
@@ -46,3 +47,10 @@ def test_texts_of_copies_are_not_sorted_where_they_are_read(spark):
     plan = lines_once(delivered)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     collapsed = next(n for n, step in enumerate(plan) if "Aggregate" in step)
     assert "RepartitionByExpression" in plan[collapsed + 1]
+
+
+def test_file_counts_keep_no_table_of_lines(spark):
+    lines, delivered = _delivered(spark)
+    stats = log_file_stats(delivered)
+    assert "count(distinct" not in stats._jdf.queryExecution().analyzed().toString()
+    assert {tuple(r) for r in stats.collect()} == {(f"f{n}", 1000, 20, 1000, 1000, 0, 0) for n in range(4)}

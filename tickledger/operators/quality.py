@@ -31,6 +31,7 @@ from tickledger.operators.parse import (
     tech_headers,
     tagged_log_tokens,
 )
+from tickledger.sources.tables import lines_once
 
 GAME_HOUR_TICKS = 216_000
 
@@ -126,16 +127,18 @@ def reload_tagged_facts(log_lines: DataFrame, width: int = LINE_BLOCK) -> DataFr
 
 
 def log_file_stats(log_lines: DataFrame) -> DataFrame:
-    """Per log file: distinct lines, redeliveries, valid records, facts, line and token rejects."""
-    delivered = log_lines.groupBy("file").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct("line_no").alias("log_lines")
-    )
-    headers = log_headers(heads_of(log_lines))
-    per_line = headers.groupBy("file").agg(
+    """Per log file: distinct lines, redeliveries, valid records, facts, line and token rejects.
+
+    Copies are found once for all counts; counting distinct line numbers would keep a table of every line.
+    """
+    delivered = log_lines.groupBy("file").agg(F.count(F.lit(1)).alias("_rows"))
+    lines = lines_once(log_lines)
+    per_line = log_headers(heads_of(lines), distinct=False).groupBy("file").agg(
+        F.count("line_no").alias("log_lines"),
         F.count_if(F.col("line_reject").isNull()).alias("valid_records"),
         F.count_if(F.col("line_reject").isNotNull()).alias("line_rejects"),
     )
-    tokens = tagged_log_tokens(log_lines, [NO_TYPE, PAYLOAD])
+    tokens = tagged_log_tokens(lines, [NO_TYPE, PAYLOAD], distinct=False)
     is_fact = (F.col("kind") == PAYLOAD) & F.col("data_subtype").isNotNull() & (colon_count(F.col("token")) <= 1)
     per_token = tokens.groupBy("file").agg(
         F.count_if(is_fact).alias("log_facts"), F.count_if(~is_fact).alias("token_rejects")
