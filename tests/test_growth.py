@@ -59,3 +59,11 @@ def test_first_faults_and_last_records_sort_no_lines(spark):
     assert "LeftSemi" in faults._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r.fault) for r in faults.collect()] == [(2, 4, "t", "no_type")]
     assert "max_by" not in parse.last_valid_records(log_table(spark, LINE))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_loads_read_the_clocks_of_lines_once(spark):
+    requests = request_table(spark, [(1, "demo", "2026-01-01 00:00:00", "saves/demo/history.log", "tech/demo.txt")])
+    plan = ingest.plan_loads(requests, log_table(spark, LINE), tech_table(spark, ["research:optics;UNLOCKED;SOLID;lamp"]))
+    assert "RLIKE" not in plan.facts._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r)[1:] for r in plan.facts.collect()} == {
+        ("demo", "player", "0:0:1", 60, "SOLID", "INPUT", "iron", "1"), ("demo", "player", "0:0:1", 60, "SOLID", "None", "optics", "lamp")}

@@ -214,10 +214,9 @@ def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct
     return facts_from_log_payloads(payloads, None if notes is None else notes.columns[2:])
 
 
-def facts_of_loads(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """The facts of distinct lines that have the game_name and date of their load, as the fact table holds them."""
-    keep = ["game_name", "date", "force", "ig_date", "ig_tick"]
-    payloads = _explode_tagged(_valid_bodies(log_headers(lines, False, keep[:2])), keep, [PAYLOAD], vocab)
+def facts_of_loads(headers: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """The facts of valid log headers that have the game_name and date of their load, as the fact table holds them."""
+    payloads = _explode_tagged(headers, ["game_name", "date", "force", "ig_date", "ig_tick"], [PAYLOAD], vocab)
     return _named_values(payloads).select(*FACT_COLUMNS)
 
 
@@ -242,12 +241,16 @@ REJECT_COLUMNS = ["source", "file", "line_no", "pos", "token", "reason"]
 
 
 def log_rejects(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct: bool = True) -> DataFrame:
-    """Whole-line and token rejects of log lines, in one pass.
+    """Whole-line and token rejects of log lines."""
+    return rejects_of_headers(log_headers(lines, distinct), vocab)
+
+
+def rejects_of_headers(headers: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Whole-line and token rejects of log headers, in one pass.
 
     A rejected line is given one empty token (which no rule acts on), so it flows through
     the same tagging as the others and leaves as one row with its line reason and no position.
     """
-    headers = log_headers(lines, distinct)
     prepared = headers.select(
         "file", "line_no", "line_reject", F.when(F.col("line_reject").isNull(), F.col("body")).otherwise(F.lit("")).alias("body")
     )
@@ -299,6 +302,12 @@ def last_valid_records(lines: DataFrame) -> DataFrame:
     return log_headers(last, distinct=False).select("file", "force", "ig_date", "ig_tick")
 
 
+def last_valid_headers(headers: DataFrame) -> DataFrame:
+    """The rows of last_valid_records from the headers of distinct lines, where these are stored."""
+    valid = headers.where("line_reject is null").groupBy("file").agg(F.max("line_no").alias("line_no"))
+    return headers.join(broadcast_if_small(valid), ["file", "line_no"]).select("file", "force", "ig_date", "ig_tick")
+
+
 # Reference SQL (DuckDB, over tables named log_lines and tech_lines) stating
 # the same parsing rules the other way round: tokens unnested, then the
 # section carried forward by last_value(... IGNORE NULLS) windows.

@@ -30,8 +30,10 @@ from tickledger.operators.parse import (
     TECH_FACTS_SQL,
     REJECT_COLUMNS,
     facts_of_loads,
+    last_valid_headers,
     last_valid_records,
-    log_rejects,
+    log_headers,
+    rejects_of_headers,
     tech_facts,
     tech_rejects,
 )
@@ -39,7 +41,6 @@ from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from tickledger.schema import FACT_COLUMNS, LOAD_REQUESTS_SCHEMA
 from tickledger.session import broadcast_if_small, stored
 from tickledger.sources import store, textfiles
-from tickledger.sources.tables import lines_once
 
 STRICT, SKIP = "fail", "skip"
 
@@ -69,17 +70,18 @@ def requested_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_summary(
-    log_lines: DataFrame, tech_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, files: DataFrame | None = None
+    log_lines: DataFrame, last: DataFrame, tech_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, files: DataFrame | None = None
 ) -> DataFrame:
     """One row per delivered file: whether it is a log or a dump, whether a dump has entries,
     and the force and clock of a log's last valid line (null without one).
 
+    last: the last valid record of each log, as last_valid_records gives it.
     files (file): those that exist, where files may be empty; by default a file exists if it has lines.
     The summary is small (one row per file) and every load decision reads it, so it
     is checkpointed once instead of being recomputed by each consumer.
     """
     logs = (log_lines if files is None else files).select("file").distinct().select("file", F.lit(True).alias("is_log"))
-    stamps = last_valid_records(log_lines).select("file", F.struct("force", "ig_date", "ig_tick").alias("last"))
+    stamps = last.select("file", F.struct("force", "ig_date", "ig_tick").alias("last"))
     dumps = (tech_lines if files is None else files).select("file").distinct().select("file", F.lit(True).alias("is_tech"))
     with_entries = tech_facts(tech_lines, vocab).select("file").distinct().select("file", F.lit(True).alias("has_entries"))
     summary = (
@@ -124,7 +126,7 @@ def requested_summary(requests: DataFrame, log_lines: DataFrame, tech_lines: Dat
     """The checkpointed file summary of the files the requests name."""
     logs = requested_lines(log_lines, requests.select("log_file"))
     techs = requested_lines(tech_lines, requests.select("tech_file"))
-    return file_summary(logs, techs)
+    return file_summary(logs, last_valid_records(logs), techs)
 
 
 def validate_load_requests(
@@ -198,19 +200,20 @@ def plan_loads(
 ) -> LoadPlan:
     """Facts of every loadable request (rejects skipped), their rejects, and the requests with faults.
 
-    The header of each line is read for the small per-file summary, and rejects are stored,
-    since several outputs need them. Facts are not stored on the way: lines are joined to a
-    broadcast of the loadable requests, shuffled once by load, and taken apart where the
-    facts are written. files: see file_summary.
+    The clock and force of each line are read once and stored with its other tokens, since the
+    per-file summary, the rejects and the facts need them. Facts are not stored on the way: lines
+    are joined to a broadcast of the loadable requests, shuffled once by load, and taken apart
+    where the facts are written. files: see file_summary.
     """
     logs = requested_lines(log_lines, requests.select("log_file"))
     techs = requested_lines(tech_lines, requests.select("tech_file"))
-    status = stored(request_status(requests, file_summary(logs, techs, vocab, files)))
+    headers = stored(log_headers(logs))
+    status = stored(request_status(requests, file_summary(headers, last_valid_headers(headers), techs, vocab, files)))
     ok = broadcast_if_small(status.filter(~_fails(F.col("status"))))
 
-    lines = lines_once(logs)
-    of_loads = lines.join(ok.select("game_name", "date", F.col("log_file").alias("file")), "file")
-    log_part = facts_of_loads(store.near_loads(of_loads, logs.count()), vocab)
+    valid = headers.where("line_reject is null").drop("line_reject")
+    of_loads = valid.join(ok.select("game_name", "date", F.col("log_file").alias("file")), "file")
+    log_part = facts_of_loads(store.near_loads(of_loads, headers.count()), vocab)
 
     entries = tech_facts(techs, vocab).withColumnRenamed("file", "tech_file")
     stamped = ok.filter(F.col("last").isNotNull()).select(
@@ -219,7 +222,7 @@ def plan_loads(
     tech_part = store.together(stamped.join(entries, "tech_file").select(*FACT_COLUMNS))
 
     loaded = ok.select("request_id", "game_name", "date", "log_file", "tech_file")
-    line_rejects = stored(log_rejects(lines, vocab, distinct=False).select(*REJECT_COLUMNS))
+    line_rejects = stored(rejects_of_headers(headers, vocab).select(*REJECT_COLUMNS))
     dump_rejects = stored(tech_rejects(techs, vocab).select(*REJECT_COLUMNS))
     log_rej = line_rejects.join(loaded.withColumnRenamed("log_file", "file").drop("tech_file"), "file")
     tech_rej = dump_rejects.join(loaded.withColumnRenamed("tech_file", "file").drop("log_file"), "file")
