@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 
-from tickledger.functions.sections import tagger
+from tickledger.functions.sections import FACTS, tagger
 from tickledger.functions.vocabulary import DEFAULT_VOCABULARY
 from tickledger.operators import parse, quality
 
@@ -38,3 +38,13 @@ def test_section_ends_with_its_line():
         (4, 0, "OUTPUT", "no_type", None, None),
         (4, 4, "c:3", "payload", "FLUID", "OUTPUT"),
     ]
+
+
+def test_facts_come_by_section_for_each_load():
+    bodies = ["SOLID;OUTPUT;iron:1;INPUT;iron:2;3;a:b:c", "SOLID;INPUT;coal:4", "SOLID;INPUT;wood:5;lost"]
+    lines = pa.RecordBatch.from_pydict({"game_name": ["a", "a", "b"], "date": ["1", "1", "1"], "body": bodies})
+    facts = [row for batch in tagger(DEFAULT_VOCABULARY, FACTS)(iter([lines])) for row in batch.to_pylist()]
+    assert [tuple(f[c] for c in ("game_name", "data_subtype", "data_name", "value")) for f in facts] == [
+        ("a", "INPUT", "iron", "2"), ("a", "INPUT", "SOLID", "3"), ("a", "INPUT", "coal", "4"), ("a", "OUTPUT", "iron", "1"),
+        ("b", "INPUT", "wood", "5"), ("b", "INPUT", "SOLID", "lost"),
+    ]

@@ -20,6 +20,8 @@ KINDS = MARKER, EMPTY, TYPE, NO_TYPE, SUBTYPE, PAYLOAD = "marker", "empty", "typ
 # Stands for all tokens that give no fact of a log: no_type, payloads without subtype or with two colons
 # and more, and an empty first token, by which callers pass on lines that they reject as a whole.
 REJECTS = "rejects"
+# Stands for the payloads that give a fact of a log: those with a subtype and at most one colon.
+FACTS = "facts"
 
 # Lines tagged at a time; bounds the rows of one output batch.
 LINES_AT_ONCE = 4096
@@ -35,6 +37,8 @@ def tagger(vocab: Vocabulary, kinds: list[str] | str | None) -> Callable[[Iterat
     """A function for mapInArrow: one row per token of the last column (a line's tokens, joined by ';').
 
     The other columns are kept; pos, token, kind, data_type and data_subtype follow. kinds: return only these, or only REJECTS.
+    With FACTS, data_type, data_subtype, data_name and value follow instead. These rows come by section for
+    each run of lines that agree in the first two columns, so that sorting them for storage takes few comparisons.
     """
     names = sorted({*vocab.subtypes, *vocab.markers, *(s for subs in vocab.subtypes.values() for s in subs), *(n for pair in vocab.markers.values() for n in pair)})
     code = {name: i for i, name in enumerate(names)}
@@ -45,7 +49,27 @@ def tagger(vocab: Vocabulary, kinds: list[str] | str | None) -> Callable[[Iterat
         fits[code[name], [code[s] for s in subs]] = True
     for name, (data_type, data_subtype) in vocab.markers.items():
         sets_type[code[name]], marks[code[name]] = code[data_type], code[data_subtype]
-    wanted = np.isin(KINDS, KINDS if kinds is None else [EMPTY, NO_TYPE, PAYLOAD] if kinds == REJECTS else kinds)
+    wanted = np.isin(KINDS, KINDS if kinds is None else [EMPTY, NO_TYPE, PAYLOAD] if kinds == REJECTS else [PAYLOAD] if kinds == FACTS else kinds)
+    text = lambda values, at: pa.array(values, pa.string()).take(pa.array(at, mask=at < 0))
+
+    def facts(batch: pa.RecordBatch, tokens: pa.Array, line: np.ndarray, in_type: np.ndarray, in_subtype: np.ndarray) -> pa.RecordBatch:
+        group = np.cumsum(np.any([np.diff(c.dictionary_encode().indices.to_numpy(), prepend=0) != 0 for c in batch.columns[:2]], axis=0))
+        order = np.lexsort((in_subtype, in_type, group[line]))
+        parts = pc.split_pattern(tokens.take(pa.array(order)), ":")
+        n, part = pc.list_value_length(parts).to_numpy(), parts.flatten()
+        start, fits = np.cumsum(n) - n, n <= 2
+        order, start, n = order[fits], start[fits], n[fits]
+        data_type = text(names, in_type[order])
+        return pa.RecordBatch.from_arrays(
+            [
+                *(c.take(pa.array(line[order])) for c in batch.columns[:-1]),
+                data_type,
+                text(names, in_subtype[order]),
+                pc.if_else(pa.array(n == 1), data_type, part.take(pa.array(start))),
+                part.take(pa.array(start + n - 1)),
+            ],
+            [*batch.schema.names[:-1], "data_type", "data_subtype", "data_name", "value"],
+        )
 
     def tag(batch: pa.RecordBatch) -> pa.RecordBatch:
         lists = pc.split_pattern(batch.column(batch.num_columns - 1), ";")
@@ -62,8 +86,10 @@ def tagger(vocab: Vocabulary, kinds: list[str] | str | None) -> Callable[[Iterat
         if kinds == REJECTS:
             colons = pc.count_substring(tokens, ":").to_numpy(zero_copy_only=False)
             keep &= np.where(empty, np.arange(len(line)) == first, (kind != KINDS.index(PAYLOAD)) | (in_subtype < 0) | (colons >= 2))
+        if kinds == FACTS:
+            keep = np.flatnonzero(keep & (in_subtype >= 0))
+            return facts(batch, tokens.take(pa.array(keep)), line[keep], in_type[keep], in_subtype[keep])
         keep = np.flatnonzero(keep)
-        text = lambda values, at: pa.array(values, pa.string()).take(pa.array(at, mask=at < 0))
         return pa.RecordBatch.from_arrays(
             [
                 *(c.take(pa.array(line[keep])) for c in batch.columns[:-1]),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickledger.functions.clock import clock_of_parts, clock_parts
-from tickledger.functions.sections import NO_TYPE, PAYLOAD, REJECTS, tagger
+from tickledger.functions.sections import FACTS, NO_TYPE, PAYLOAD, REJECTS, tagger
 from tickledger.functions.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from tickledger.schema import FACT_COLUMNS
 from tickledger.session import broadcast_if_small
@@ -216,8 +216,9 @@ def log_facts(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, distinct
 
 def facts_of_loads(headers: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The facts of valid log headers that have the game_name and date of their load, as the fact table holds them."""
-    payloads = _explode_tagged(headers, ["game_name", "date", "force", "ig_date", "ig_tick"], [PAYLOAD], vocab)
-    return _named_values(payloads).select(*FACT_COLUMNS)
+    by_load = headers.select("game_name", "date", "force", "ig_date", "ig_tick", "body").sortWithinPartitions("game_name", "date")
+    added = [T.StructField(c, T.StringType()) for c in ("data_type", "data_subtype", "data_name", "value")]
+    return by_load.mapInArrow(tagger(vocab, FACTS), T.StructType(by_load.schema.fields[:-1] + added)).select(*FACT_COLUMNS)
 
 
 def entries_from_tech_payloads(payloads: DataFrame) -> DataFrame:
